@@ -39,16 +39,17 @@ def _strict_parts(line: Column):
 def parse_counts_strict(lines: DataFrame, key_name: str = "keyword") -> DataFrame:
     """``key, total`` per used line; an unparsable count fails the job.
 
-    The check sits in the projected value itself, so column pruning can never
-    drop it.
+    The check is part of the row filter, not of a projected column, so it runs
+    for every used line even when a caller keeps only the key (column pruning
+    would drop an unused projection, but never a filter).
     """
     line = F.col("line")
     used, key, count_text = _strict_parts(line)
     parsed = strict_int(count_text)
-    total = F.when(parsed.isNotNull(), parsed).otherwise(
+    checked = F.when(parsed.isNotNull(), F.lit(True)).otherwise(
         F.raise_error(F.concat(F.lit("unparsable count in line: "), line))
     )
-    return lines.where(used).select(key.alias(key_name), total.cast("bigint").alias("total"))
+    return lines.where(used & checked).select(key.alias(key_name), parsed.cast("bigint").alias("total"))
 
 
 def strict_rejects(lines: DataFrame) -> DataFrame:
