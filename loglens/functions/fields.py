@@ -29,3 +29,17 @@ def second_field(line: Column) -> Column:
 def unwrap(field: Column) -> Column:
     """Drop the first and last character, whatever they are: ``[new`` -> ``ne``."""
     return field.substr(F.lit(2), F.length(field) - F.lit(2))
+
+
+def leading_fields(line: Column, *, two: bool = True) -> Column:
+    """A generator yielding one row with ``_f1`` (and ``_f2``) for the line.
+
+    Use it as ``df.select("*", leading_fields(line))``. Running the parse in a
+    generator evaluates each regular expression once per line: the optimizer
+    cannot copy generated columns into the filters and projections above, as it
+    does with ordinary aliases (which would re-run the regex in each of them).
+    """
+    cols = [first_field(line).alias("_f1")]
+    if two:
+        cols.append(second_field(line).alias("_f2"))
+    return F.inline(F.array(F.struct(*cols)))

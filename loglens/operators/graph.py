@@ -41,16 +41,16 @@ def link_in_degrees(graph: DataFrame) -> DataFrame:
 def dangling_targets(graph: DataFrame) -> DataFrame:
     """``node, links``: link targets with no adjacency row of their own.
 
-    Links are counted per target first (partial aggregation absorbs hubs), then
-    the much smaller per-target table is anti-joined with the sources.
+    One aggregation over links and sources together, with no join: each link
+    adds 1 to its target and each adjacency row marks its src as a source.
+    Partial aggregation collapses hub targets per task before the shuffle.
     """
-    received = (
-        graph.select(F.explode("dsts").alias("node"))
-        .groupBy("node")
-        .agg(F.count(F.lit(1)).alias("links"))
+    links = graph.select(F.explode("dsts").alias("node"), F.lit(1).alias("link"), F.lit(False).alias("is_src"))
+    sources = graph.select(F.col("src").alias("node"), F.lit(0).alias("link"), F.lit(True).alias("is_src"))
+    per_node = links.unionByName(sources).groupBy("node").agg(
+        F.sum("link").cast("bigint").alias("links"), F.max("is_src").alias("has_row")
     )
-    sources = graph.select(F.col("src").alias("node"))
-    return received.join(sources, "node", "left_anti")
+    return per_node.where(~F.col("has_row") & (F.col("links") > 0)).select("node", "links")
 
 
 def _rank_round(edges: DataFrame, ranks: DataFrame, damping: float) -> DataFrame:

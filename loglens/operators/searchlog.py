@@ -17,27 +17,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.fields import first_field, second_field, unwrap
+from loglens.functions.fields import leading_fields, unwrap
 from loglens.functions.strings import utf16_length
 
 NO_FIELDS, MISSING_KEYWORD, SHORT_KEYWORD = "no_fields", "missing_keyword", "short_keyword"
 
 
-def _reason(line, f1, f2):
-    return (
-        F.when(line == "", F.lit(None).cast("string"))
+def parse_search_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``actor``, ``keyword``, ``status`` (``good``, ``empty`` or a reject reason)."""
+    line = F.col(line_col)
+    parsed = lines.select("*", leading_fields(line))
+    f1, f2 = F.col("_f1"), F.col("_f2")
+    status = (
+        F.when(line == "", F.lit("empty"))
         .when(f1 == "", F.lit(NO_FIELDS))
         .when(f2 == "", F.lit(MISSING_KEYWORD))
         .when(F.length(f2) < 3, F.lit(SHORT_KEYWORD))
+        .otherwise(F.lit("good"))
     )
-
-
-def parse_search_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``actor``, ``keyword``, ``status`` (``good``, ``empty`` or a reject reason)."""
-    line = F.col(line_col)
-    f1, f2 = first_field(line), second_field(line)
-    status = F.when(line == "", F.lit("empty")).otherwise(F.coalesce(_reason(line, f1, f2), F.lit("good")))
-    return lines.select("*", f1.alias("actor"), unwrap(f2).alias("keyword"), status.alias("status"))
+    return parsed.select(*lines.columns, f1.alias("actor"), unwrap(f2).alias("keyword"), status.alias("status"))
 
 
 def good_searches(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -10,15 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.fields import first_field
+from loglens.functions.fields import leading_fields
 
 
 def parse_time_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``time`` and ``status`` (``good``, ``empty`` or ``no_fields``)."""
     line = F.col(line_col)
-    label = first_field(line)
+    parsed = lines.select("*", leading_fields(line, two=False))
+    label = F.col("_f1")
     status = F.when(line == "", "empty").when(label == "", "no_fields").otherwise("good")
-    return lines.select("*", label.alias("time"), status.alias("status"))
+    return parsed.select(*lines.columns, label.alias("time"), status.alias("status"))
 
 
 def good_time_lines(lines: DataFrame) -> DataFrame:

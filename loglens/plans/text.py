@@ -11,11 +11,11 @@ from loglens.operators.ranking import top_words
 from loglens.operators.sketches import approx_distinct
 from loglens.session import new_work_dir
 from loglens.sources.sinks import read_sequence_file, write_sequence_file, write_tuple_text
-from loglens.sources.tables import read_table
+from loglens.sources.tables import read_table, spread
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "text_lines")
+    return spread(read_table(spark, tables_dir, "text_lines"))
 
 
 def run_word_count_space(lines: DataFrame, out_dir: str) -> None:

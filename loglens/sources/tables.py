@@ -18,6 +18,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin rows over the cluster's cores when the scan yields fewer splits than cores.
+
+    Tokenizing is CPU-heavy per row; a small input stored as one row group would
+    otherwise be parsed by a single task. Large inputs already scan as many
+    splits and are returned unchanged, so this adds no shuffle at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def stream_table(
     spark: SparkSession,
     tables_dir: str,
