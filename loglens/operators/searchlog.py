@@ -86,3 +86,18 @@ def average_keyword_length(searches: DataFrame, label: str = "20160731") -> Data
         .groupBy(F.lit(label).alias("label"))
         .agg(F.avg(utf16_length(F.col("keyword"))).alias("avg_length"))
     )
+
+
+def log_day(file_name_col: str = "file_name"):
+    """The ``dt=YYYY-MM-DD`` folder of a log file path ('' when there is none)."""
+    return F.regexp_extract(F.col(file_name_col), r"(?:^|/)dt=([^/]+)/", 1)
+
+
+def daily_keyword_counts(searches: DataFrame) -> DataFrame:
+    """Distinct actors per (day, keyword), the day taken from the log file's folder."""
+    return (
+        searches.select(log_day().alias("day"), "actor", "keyword")
+        .distinct()
+        .groupBy("day", "keyword")
+        .agg(F.count(F.lit(1)).alias("total"))
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loglens.operators import searchlog as S
 from loglens.operators.merge import replace_matching
-from loglens.operators.ranking import top_k_distinct_counts, top_words
+from loglens.operators.ranking import top_k_distinct_counts, top_n_per_group, top_words
 from loglens.operators.sketches import approx_distinct, approx_distinct_per_group, heavy_hitters
 from loglens.session import new_work_dir
 from loglens.sources.sinks import (
@@ -151,3 +151,15 @@ def approx_distinct_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Tabs never occur inside a field, so the tab-joined pair is an exact encoding.
     pairs = _good(spark, tables_dir).select(F.concat_ws("\t", "actor", "keyword").alias("pair"))
     return approx_distinct(pairs, "pair", lg_k=16, alias="pairs")
+
+
+def daily_hot_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Per log day, the k keywords with the most distinct actors; ties by keyword descending."""
+    counts = S.daily_keyword_counts(_good(spark, tables_dir))
+    return top_n_per_group(counts, ["day"], [F.desc("total"), F.desc("keyword")], k)
+
+
+def heavy_actors(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Actors issuing at least ``min_share`` of all good searches (bots, crawlers), with their share."""
+    actors = _good(spark, tables_dir).select("actor")
+    return heavy_hitters(actors, "actor", min_share=min_share, support=min_share / 2)

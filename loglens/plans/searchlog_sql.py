@@ -52,3 +52,19 @@ SELECT keyword AS word, CAST(total AS INTEGER) AS total FROM hot
 """
 
 INGESTED_SEARCHES_SQL = "WITH " + SEARCH_FIELDS + "SELECT file_name, byte_offset, actor, keyword FROM good"
+
+DAILY_HOT_KEYWORDS_SQL = "WITH " + SEARCH_FIELDS + """,
+daily AS (
+  SELECT day, keyword, count(*) AS total FROM (
+    SELECT DISTINCT regexp_extract(file_name, '(?:^|/)dt=([^/]+)/', 1) AS day, actor, keyword FROM good)
+  GROUP BY day, keyword)
+SELECT day, keyword, total FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY total DESC, keyword DESC) AS rn FROM daily)
+WHERE rn <= 10
+"""
+
+HEAVY_ACTORS_SQL = "WITH " + SEARCH_FIELDS + """,
+per_actor AS (SELECT actor, count(*) AS n FROM good GROUP BY actor)
+SELECT actor, n / (SELECT count(*) FROM good) AS share FROM per_actor
+WHERE n * 100 >= (SELECT count(*) FROM good)
+"""

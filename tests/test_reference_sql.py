@@ -26,6 +26,8 @@ CASES = {
     "hot_keywords_report": (searchlog.hot_keywords_report, searchlog_sql.HOT_KEYWORDS_ONE_PER_TOTAL_SQL, True),
     "hot_keywords_keep_ties": (searchlog.hot_keywords_keep_ties, searchlog_sql.HOT_KEYWORDS_KEEP_TIES_SQL, True),
     "upsert_hot_keywords": (searchlog.upsert_hot_keywords, searchlog_sql.KEY_WORD_AFTER_UPSERT_SQL, False),
+    "daily_hot_keywords": (searchlog.daily_hot_keywords, searchlog_sql.DAILY_HOT_KEYWORDS_SQL, False),
+    "heavy_actors": (searchlog.heavy_actors, searchlog_sql.HEAVY_ACTORS_SQL, False),
     "ingest_search_log": (streams.ingest_search_log, searchlog_sql.INGESTED_SEARCHES_SQL, False),
     "stream_distinct_searches": (streams.stream_distinct_searches, streams_sql.STREAM_DISTINCT_SEARCHES_SQL, False),
     "stream_keyword_counts": (streams.stream_keyword_counts, streams_sql.STREAM_KEYWORD_COUNTS_SQL, False),
