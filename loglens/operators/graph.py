@@ -54,6 +54,9 @@ def dangling_targets(graph: DataFrame) -> DataFrame:
 
 
 def _rank_round(edges: DataFrame, ranks: DataFrame, damping: float) -> DataFrame:
+    # Hash the rank side (one row per node) and stream the edges past it: the
+    # edges keep their source partitioning and are never sorted or shuffled.
+    ranks = ranks.hint("shuffle_hash")
     contributions = edges.join(ranks, edges["src"] == ranks["node"]).select(
         "dst", (F.col("rank") / F.col("out_degree")).alias("contribution")
     )
@@ -72,9 +75,11 @@ def pagerank(
     """``node, rank`` after a fixed number of rounds.
 
     The edge table is the loop invariant: it is hash-partitioned by source once
-    and persisted, so each round shuffles only the (much smaller) rank table to
-    meet it and the contributions are summed with map-side partial aggregation
-    (hub targets collapse per task). Every ``checkpoint_every`` rounds the ranks
+    and persisted. Each round joins it with a shuffled hash join built on the
+    rank table, whose partitioning by node comes straight from the previous
+    round's aggregation, so neither side is re-shuffled for the join and the
+    edges are never sorted; the contributions are summed with map-side partial
+    aggregation (hub targets collapse per task). Every ``checkpoint_every`` rounds the ranks
     are checkpointed to the session's reliable checkpoint folder, which keeps
     the plan and lineage bounded and lets a lost executor resume from there.
     """
