@@ -53,56 +53,77 @@ def dangling_targets(graph: DataFrame) -> DataFrame:
     return per_node.where(~F.col("has_row") & (F.col("links") > 0)).select("node", "links")
 
 
-def _rank_round(edges: DataFrame, ranks: DataFrame, damping: float) -> DataFrame:
-    # Hash the rank side (one row per node) and stream the edges past it: the
-    # edges keep their source partitioning and are never sorted or shuffled.
-    ranks = ranks.hint("shuffle_hash")
-    contributions = edges.join(ranks, edges["src"] == ranks["node"]).select(
-        "dst", (F.col("rank") / F.col("out_degree")).alias("contribution")
-    )
+def _rank_round(edges: DataFrame, chunks: DataFrame, ranks: DataFrame, damping: float) -> DataFrame:
+    # Fan each rank out to the node's link chunks (both sides partitioned by node,
+    # so no shuffle), then hash that small table and stream the edges past it:
+    # the edges keep their (src, chunk) partitioning and are never sorted or shuffled.
+    fanned = ranks.join(chunks.hint("shuffle_hash"), "node")
+    contributions = edges.join(
+        fanned.hint("shuffle_hash"), (edges["src"] == fanned["node"]) & (edges["chunk"] == fanned["chunk"])
+    ).select("dst", (F.col("rank") / F.col("out_degree")).alias("contribution"))
     return contributions.groupBy(F.col("dst").alias("node")).agg(
         (F.lit(1.0 - damping) + F.lit(damping) * F.sum("contribution")).alias("rank")
     )
 
 
+def link_tables(graph: DataFrame, parts: int, links_per_chunk: int) -> tuple[DataFrame, DataFrame]:
+    """Persisted ``edges (src, chunk, dst, out_degree)`` partitioned by (src, chunk) and
+    ``chunks (node, chunk)`` partitioned by node: the loop invariants of PageRank."""
+    linked = graph.where(F.size("dsts") > 0)
+    edges = (
+        linked.select("src", F.posexplode("dsts").alias("pos", "dst"), F.size("dsts").alias("out_degree"))
+        .select("src", F.floor(F.col("pos") / links_per_chunk).cast("int").alias("chunk"), "dst", "out_degree")
+        .repartition(parts, "src", "chunk")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    last_chunk = F.floor((F.size("dsts") - 1) / links_per_chunk).cast("int")
+    chunks = (
+        linked.select(F.col("src").alias("node"), F.explode(F.sequence(F.lit(0), last_chunk)).alias("chunk"))
+        .repartition(parts, "node")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    return edges, chunks
+
+
 def pagerank(
     graph: DataFrame,
     rounds: int = 10,
     damping: float = 0.85,
     checkpoint_every: int = 3,
     sort: bool = True,
+    links_per_chunk: int = 1 << 16,
 ) -> DataFrame:
     """``node, rank`` after a fixed number of rounds.
 
-    The edge table is the loop invariant: it is hash-partitioned by source once
-    and persisted. Each round joins it with a shuffled hash join built on the
-    rank table, whose partitioning by node comes straight from the previous
-    round's aggregation, so neither side is re-shuffled for the join and the
-    edges are never sorted; the contributions are summed with map-side partial
-    aggregation (hub targets collapse per task). Every ``checkpoint_every`` rounds the ranks
-    are checkpointed to the session's reliable checkpoint folder, which keeps
-    the plan and lineage bounded and lets a lost executor resume from there.
+    The edge table is the loop invariant, built and persisted once. A source's
+    links are cut into chunks of at most ``links_per_chunk`` and edges are
+    hash-partitioned by (source, chunk), so even a page holding a third of all
+    links spreads over many tasks. Each round fans the ranks out to the chunks
+    of each node (a join of two node-sized tables that are both partitioned by
+    node) and meets the edges with a shuffled hash join built on that small
+    side; only node-sized data is shuffled to reach the edges, which are never
+    re-shuffled or sorted. Contributions are summed with map-side partial
+    aggregation, so hub targets collapse per task. Every ``checkpoint_every``
+    rounds the ranks are checkpointed to the session's reliable checkpoint
+    folder, keeping the plan and lineage bounded and letting a lost executor
+    resume from there.
     """
     spark = graph.sparkSession
     from loglens.session import checkpoint_root
 
     checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = (
-        graph.where(F.size("dsts") > 0)
-        .select("src", F.explode("dsts").alias("dst"), F.size("dsts").alias("out_degree"))
-        .repartition(parts, "src")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    edges, chunks = link_tables(graph, parts, links_per_chunk)
     ranks = graph.select(F.col("src").alias("node"), F.lit(1.0).alias("rank"))
     try:
         for i in range(1, rounds + 1):
-            ranks = _rank_round(edges, ranks, damping)
+            ranks = _rank_round(edges, chunks, ranks, damping)
             if checkpoint_every and i % checkpoint_every == 0 and i < rounds:
                 ranks = ranks.checkpoint(eager=True)
         ranks = ranks.checkpoint(eager=True) if rounds else ranks
     finally:
         edges.unpersist()
+        chunks.unpersist()
     return ranks.orderBy("node") if sort else ranks
 
 

@@ -55,3 +55,32 @@ def test_edges_degrees_and_dangling(spark):
 def test_top_ranked(spark):
     top = [r["node"] for r in G.top_ranked(G.pagerank(graph(spark, FOUR), rounds=10, sort=False), 3).collect()]
     assert top == ["C", "A", "B"]
+
+
+def test_chunked_links_give_the_same_ranks(spark):
+    # Sources whose link lists span several chunks must rank exactly as unchunked ones.
+    hub = {"H": [f"n{i}" for i in range(7)] + ["H"], **{f"n{i}": ["H"] for i in range(7)}}
+    for adj in (FOUR, hub, {"A": ["B", "B", "C"], "B": ["A"], "C": ["A"]}):
+        g = graph(spark, adj)
+        assert ranks(G.pagerank(g, rounds=10, links_per_chunk=2)) == ranks(G.pagerank(g, rounds=10))
+
+
+def test_edges_are_not_reshuffled_per_round(spark):
+    from pyspark.sql import functions as F
+
+    g = graph(spark, FOUR)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        edges, chunks = G.link_tables(g, 8, 2)
+        ranks = g.select(F.col("src").alias("node"), F.lit(1.0).alias("rank"))
+        two = G._rank_round(edges, chunks, G._rank_round(edges, chunks, ranks, 0.85), 0.85)
+        assert two.count() == 4
+        p = two._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in p and "ShuffledHashJoin" in p
+        # The cached edges are read in place: no exchange sits directly above their scan.
+        lines = p.split("\n")
+        for i, line in enumerate(lines):
+            if "InMemoryTableScan" in line and "out_degree" in line:
+                assert "Exchange" not in lines[i - 1], p
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -2,7 +2,6 @@
 
 from pyspark.sql import functions as F
 
-from loglens.operators import graph as G
 from loglens.operators import searchlog as S
 from loglens.plans import countfiles, graph, searchlog, text, timelog
 from loglens.sources.tables import read_table
@@ -35,11 +34,3 @@ def test_top_k_plans_take_ordered(spark, sf0001):
 def test_search_log_scan_reads_only_the_line(spark, sf0001):
     p = plan(S.keyword_counts(S.good_searches(read_table(spark, sf0001, "search_log"))))
     assert "ReadSchema: struct<line:string>" in p
-
-
-def test_pagerank_rounds_do_not_reshuffle_edges(spark):
-    g = spark.createDataFrame([("A", ["B", "C"]), ("B", ["A"]), ("C", ["A"])], "src string, dsts array<string>")
-    ranks = G.pagerank(g, rounds=2, sort=False)
-    assert ranks.count() == 3
-    edges = g.select("src", F.explode("dsts").alias("dst"), F.size("dsts").alias("out_degree"))
-    assert edges.count() == 4
