@@ -18,20 +18,25 @@ def pagerank(spark: SparkSession, tables_dir: str, rounds: int = 10) -> DataFram
 
 
 def pagerank_one_round(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One round of rank propagation: every ranked source sends rank / out-degree along each link."""
     return G.pagerank(_graph(spark, tables_dir), rounds=1)
 
 
 def pagerank_top_nodes(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k highest-ranked nodes after ten rounds; ties by node ascending."""
     return G.top_ranked(G.pagerank(_graph(spark, tables_dir), rounds=10, sort=False), k)
 
 
 def adjacency_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per link with its 0-based position and the source's out-degree."""
     return G.adjacency_edges(_graph(spark, tables_dir))
 
 
 def link_in_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links received and distinct linking sources per target node."""
     return G.link_in_degrees(_graph(spark, tables_dir))
 
 
 def dangling_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link targets with no adjacency row of their own (where rank mass is lost), with their link counts."""
     return G.dangling_targets(_graph(spark, tables_dir))

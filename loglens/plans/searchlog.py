@@ -128,11 +128,12 @@ def upsert_hot_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     so the switch is atomic and rerunning leaves the contents unchanged.
     """
     existing = read_table(spark, tables_dir, "key_word")
-    new_rows = hot_keywords(_log(spark, tables_dir)).select(
+    k = 100
+    new_rows = hot_keywords(_log(spark, tables_dir), k).select(
         F.col("keyword").alias("word"), F.col("total").cast("int").alias("total")
     )
     table = f"{new_work_dir(spark, 'upsert_hot_keywords')}/key_word"
-    replace_versioned_table(spark, replace_matching(existing, new_rows, "word"), table)
+    replace_versioned_table(spark, replace_matching(existing, new_rows, "word", new_rows_bound=k), table)
     return read_versioned_table(spark, table)
 
 

@@ -70,14 +70,17 @@ def word_count_word(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_count_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of tokens split at runs of white space (leading white space gives one empty token)."""
     return X.word_counts(_lines(spark, tables_dir), "whitespace")
 
 
 def word_count_whitespace_char(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of tokens split at each single white-space character (runs give empty tokens)."""
     return X.word_counts(_lines(spark, tables_dir), "whitespace_char")
 
 
 def word_count_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of trimmed, lower-cased, non-blank white-space tokens."""
     return X.word_counts(_lines(spark, tables_dir), "normalized")
 
 
@@ -92,10 +95,12 @@ def text_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_count_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Case-insensitive ASCII word-run counts per document."""
     return X.word_counts_per_file(_lines(spark, tables_dir), "word")
 
 
 def render_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ASCII word-run counts rendered as ``(word,total)`` and ``word : total`` display lines."""
     return X.render_counts(X.word_counts(_lines(spark, tables_dir), "word"))
 
 
@@ -105,20 +110,25 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tokens_space(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per single-space token of each line, with its position."""
     return X.token_rows(_lines(spark, tables_dir), "space")
 
 
 def tokens_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per white-space-run token of each line, with its position."""
     return X.token_rows(_lines(spark, tables_dir), "whitespace")
 
 
 def tokens_whitespace_char(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per token split at single white-space characters, with its position."""
     return X.token_rows(_lines(spark, tables_dir), "whitespace_char")
 
 
 def tokens_word(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per lower-cased ASCII word run of each line, with its position."""
     return X.token_rows(_lines(spark, tables_dir), "word")
 
 
 def tokens_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per trimmed, lower-cased, non-blank white-space token, with its position."""
     return X.token_rows(_lines(spark, tables_dir), "normalized")
