@@ -53,23 +53,39 @@ def dangling_targets(graph: DataFrame) -> DataFrame:
     return per_node.where(~F.col("has_row") & (F.col("links") > 0)).select("node", "links")
 
 
-def _rank_round(edges: DataFrame, chunks: DataFrame, ranks: DataFrame, damping: float) -> DataFrame:
-    # Fan each rank out to the node's link chunks (both sides partitioned by node,
-    # so no shuffle), then hash that small table and stream the edges past it:
-    # the edges keep their (src, chunk) partitioning and are never sorted or shuffled.
-    fanned = ranks.join(chunks.hint("shuffle_hash"), "node")
-    contributions = edges.join(
-        fanned.hint("shuffle_hash"), (edges["src"] == fanned["node"]) & (edges["chunk"] == fanned["chunk"])
-    ).select("dst", (F.col("rank") / F.col("out_degree")).alias("contribution"))
+def _rank_round(edges: DataFrame, chunks: DataFrame | None, ranks: DataFrame, damping: float) -> DataFrame:
+    # The rank side is node-sized: hash it and stream the edges past it, so the
+    # edges keep their partitioning and are never sorted or shuffled. With
+    # chunked sources, each rank is first fanned out to the node's chunks (both
+    # tables are partitioned by node, so that join needs no shuffle).
+    if chunks is None:
+        side = ranks.hint("shuffle_hash")
+        cond = edges["src"] == side["node"]
+    else:
+        side = ranks.join(chunks.hint("shuffle_hash"), "node").hint("shuffle_hash")
+        cond = (edges["src"] == side["node"]) & (edges["chunk"] == side["chunk"])
+    contributions = edges.join(side, cond).select("dst", (F.col("rank") / F.col("out_degree")).alias("contribution"))
     return contributions.groupBy(F.col("dst").alias("node")).agg(
         (F.lit(1.0 - damping) + F.lit(damping) * F.sum("contribution")).alias("rank")
     )
 
 
-def link_tables(graph: DataFrame, parts: int, links_per_chunk: int) -> tuple[DataFrame, DataFrame]:
-    """Persisted ``edges (src, chunk, dst, out_degree)`` partitioned by (src, chunk) and
-    ``chunks (node, chunk)`` partitioned by node: the loop invariants of PageRank."""
+def link_tables(graph: DataFrame, parts: int, links_per_chunk: int | None) -> tuple[DataFrame, DataFrame | None]:
+    """The persisted loop invariants of PageRank.
+
+    Without ``links_per_chunk``: ``edges (src, dst, out_degree)`` partitioned by
+    src, and no chunk table. With it: ``edges (src, chunk, dst, out_degree)``
+    partitioned by (src, chunk), where a chunk holds at most that many of a
+    source's links, and ``chunks (node, chunk)`` partitioned by node.
+    """
     linked = graph.where(F.size("dsts") > 0)
+    if links_per_chunk is None:
+        edges = (
+            linked.select("src", F.explode("dsts").alias("dst"), F.size("dsts").alias("out_degree"))
+            .repartition(parts, "src")
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        return edges, None
     edges = (
         linked.select("src", F.posexplode("dsts").alias("pos", "dst"), F.size("dsts").alias("out_degree"))
         .select("src", F.floor(F.col("pos") / links_per_chunk).cast("int").alias("chunk"), "dst", "out_degree")
@@ -95,25 +111,31 @@ def pagerank(
 ) -> DataFrame:
     """``node, rank`` after a fixed number of rounds.
 
-    The edge table is the loop invariant, built and persisted once. A source's
-    links are cut into chunks of at most ``links_per_chunk`` and edges are
-    hash-partitioned by (source, chunk), so even a page holding a third of all
-    links spreads over many tasks. Each round fans the ranks out to the chunks
-    of each node (a join of two node-sized tables that are both partitioned by
-    node) and meets the edges with a shuffled hash join built on that small
-    side; only node-sized data is shuffled to reach the edges, which are never
+    The edge table is the loop invariant, built and persisted once,
+    hash-partitioned by source. Each round meets it with a shuffled hash join
+    built on the node-sized rank table, whose partitioning by node comes
+    straight from the previous round's aggregation: the edges are never
     re-shuffled or sorted. Contributions are summed with map-side partial
-    aggregation, so hub targets collapse per task. Every ``checkpoint_every``
-    rounds the ranks are checkpointed to the session's reliable checkpoint
-    folder, keeping the plan and lineage bounded and letting a lost executor
-    resume from there.
+    aggregation, so hub targets collapse per task.
+
+    Sources with more than ``links_per_chunk`` links would make one task carry
+    all of their edges, so the largest out-degree is read first (one aggregate
+    over the list sizes). If some source exceeds it, links are cut into chunks
+    of at most that many, edges are partitioned by (source, chunk) and each
+    round fans the ranks out to the chunks before the join; a page holding a
+    third of all links then spreads over many tasks.
+
+    Every ``checkpoint_every`` rounds the ranks are checkpointed to the
+    session's reliable checkpoint folder, keeping the plan and lineage bounded
+    and letting a lost executor resume from there.
     """
     spark = graph.sparkSession
     from loglens.session import checkpoint_root
 
     checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges, chunks = link_tables(graph, parts, links_per_chunk)
+    max_degree = graph.agg(F.max(F.size("dsts"))).first()[0] or 0
+    edges, chunks = link_tables(graph, parts, links_per_chunk if max_degree > links_per_chunk else None)
     ranks = graph.select(F.col("src").alias("node"), F.lit(1.0).alias("rank"))
     try:
         for i in range(1, rounds + 1):
@@ -123,7 +145,8 @@ def pagerank(
         ranks = ranks.checkpoint(eager=True) if rounds else ranks
     finally:
         edges.unpersist()
-        chunks.unpersist()
+        if chunks is not None:
+            chunks.unpersist()
     return ranks.orderBy("node") if sort else ranks
 
 
