@@ -53,23 +53,34 @@ def dangling_targets(graph: DataFrame) -> DataFrame:
     return per_node.where(~F.col("has_row") & (F.col("links") > 0)).select("node", "links")
 
 
-def _rank_round(edges: DataFrame, chunks: DataFrame | None, ranks: DataFrame, damping: float) -> DataFrame:
-    # The rank side is node-sized: hash it and stream the edges past it, so the
-    # edges keep their partitioning and are never sorted or shuffled. With
-    # chunked sources, each rank is first fanned out to the node's chunks (both
-    # tables are partitioned by node, so that join needs no shuffle).
+def rank_contributions(edges: DataFrame, ranks: DataFrame, chunks: DataFrame | None = None) -> DataFrame:
+    """``dst, contribution``: each ranked source sends rank / out-degree along each link.
+
+    The rank side is node-sized: it is hashed and the edges stream past it, so
+    the edges keep their partitioning and are never sorted or shuffled. With
+    chunked sources, each rank is first fanned out to the node's chunks (both
+    tables are partitioned by node, so that join needs no shuffle).
+    """
     if chunks is None:
         side = ranks.hint("shuffle_hash")
         cond = edges["src"] == side["node"]
     else:
         side = ranks.join(chunks.hint("shuffle_hash"), "node").hint("shuffle_hash")
         cond = (edges["src"] == side["node"]) & (edges["chunk"] == side["chunk"])
-    contributions = edges.join(side, cond).select("dst", (F.col("rank") / F.col("out_degree")).alias("contribution"))
+    return edges.join(side, cond).select("dst", (F.col("rank") / F.col("out_degree")).alias("contribution"))
+
+
+def rank_step(contributions: DataFrame, damping: float = 0.85) -> DataFrame:
+    """``node, rank``: ``(1 - d) + d * sum`` for exactly the nodes that received something."""
     return contributions.groupBy(F.col("dst").alias("node")).agg(
         (F.lit(1.0 - damping) + F.lit(damping) * F.sum("contribution")).alias("rank")
     )
 
 
+def _rank_round(edges: DataFrame, chunks: DataFrame | None, ranks: DataFrame, damping: float) -> DataFrame:
+    return rank_step(rank_contributions(edges, ranks, chunks), damping)
+
+
 def link_tables(graph: DataFrame, parts: int, links_per_chunk: int | None) -> tuple[DataFrame, DataFrame | None]:
     """The persisted loop invariants of PageRank.
 

@@ -38,9 +38,23 @@ def parse_search_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return parsed.select(*lines.columns, f1.alias("actor"), unwrap(f2).alias("keyword"), status.alias("status"))
 
 
-def good_searches(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Rows of good lines with ``actor`` and ``keyword`` (input columns kept)."""
-    return parse_search_log(lines, line_col).where(F.col("status") == "good").drop("status")
+def good_searches(lines: DataFrame, line_col: str = "line", on_error: str = "drop") -> DataFrame:
+    """Rows of good lines with ``actor`` and ``keyword`` (input columns kept).
+
+    ``on_error="drop"`` leaves bad lines out (list them with
+    ``search_log_rejects``); ``"fail"`` stops the job at the first bad line.
+    The check is part of the filter, so it cannot be pruned away.
+    """
+    status = F.col("status")
+    if on_error == "drop":
+        keep = status == "good"
+    elif on_error == "fail":
+        keep = F.when(status.isin("good", "empty"), status == "good").otherwise(
+            F.raise_error(F.concat(F.lit("unparsable search log line ("), status, F.lit("): "), F.col(line_col)))
+        )
+    else:
+        raise ValueError("on_error must be 'drop' or 'fail'")
+    return parse_search_log(lines, line_col).where(keep).drop("status")
 
 
 def search_log_rejects(lines: DataFrame) -> DataFrame:

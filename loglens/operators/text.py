@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.render import colon_line, tuple_line
+from loglens.functions.render import STYLES, colon_line, tuple_line
 from loglens.functions.tokens import TOKENIZERS, tokenizer
 
 
@@ -67,3 +67,10 @@ def render_counts(counts: DataFrame) -> DataFrame:
         tuple_line(F.col("word"), F.col("total")).alias("tuple_line"),
         colon_line(F.col("word"), F.col("total")).alias("colon_line"),
     )
+
+
+def render(counts: DataFrame, style: str = "tuple", word: str = "word", total: str = "total") -> DataFrame:
+    """One ``line`` per count row in a display style: ``tuple``, ``colon``, ``record`` or ``log``."""
+    if style not in STYLES:
+        raise ValueError(f"unknown style {style!r}; choose one of {sorted(STYLES)}")
+    return counts.select(STYLES[style](F.col(word), F.col(total)).alias("line"))

@@ -77,3 +77,13 @@ def test_search_and_actor_counts(spark):
     assert dict(S.actor_keyword_counts(good).collect()) == {"u1": 2, "u2": 3, "u3": 2, "u4": 1, "u5": 1}
     total = S.keyword_search_counts(good).agg(F.sum("searches")).first()[0]
     assert total == len(GOLDEN)
+
+
+def test_fail_mode_stops_on_a_bad_line(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    ok = lines(spark, ["u1\t[tea]", ""])
+    assert S.good_searches(ok, on_error="fail").count() == 1
+    with pytest.raises(PySparkException, match="missing_keyword"):
+        S.good_searches(lines(spark, ["u1\t[tea]", "u6"]), on_error="fail").select("actor").collect()
