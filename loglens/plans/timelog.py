@@ -43,7 +43,8 @@ def time_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def time_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts per label appended to a time-count table; returns the appended rows."""
     out = new_work_dir(spark, "time_report")
-    return run_time_report(spark, _log(spark, tables_dir), f"{out}/count_time", out)
+    appended = run_time_report(spark, _log(spark, tables_dir), f"{out}/count_time", out)
+    return appended.select("time", F.col("total").cast("bigint"))
 
 
 def busiest_times(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

@@ -9,8 +9,6 @@ counts AS (SELECT time, count(*) AS total FROM labels WHERE time <> '' GROUP BY
 
 TIME_LABEL_COUNTS_SQL = "WITH " + TIME_LABELS + "SELECT time, total FROM counts"
 
-TIME_LABEL_COUNTS_AS_INT_SQL = "WITH " + TIME_LABELS + "SELECT time, CAST(total AS INTEGER) AS total FROM counts"
-
 BUSIEST_TIME_LABELS_SQL = "WITH " + TIME_LABELS + "SELECT time, total FROM counts ORDER BY total DESC, time DESC LIMIT 10"
 
 COUNT_TIME_AFTER_UPSERT_SQL = "WITH " + TIME_LABELS + """

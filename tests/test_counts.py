@@ -2,7 +2,6 @@
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from loglens.operators import countfiles as C
 from loglens.operators import timelog as T
@@ -72,4 +71,3 @@ def test_folder_filter_reaches_the_scan(spark, sf0001):
 
     plan = read_table(spark, sf0001, "count_lines").where(C.under("hot/"))._jdf.queryExecution().executedPlan().toString()
     assert "StringStartsWith(file_name,hot/)" in plan
-    assert F is not None

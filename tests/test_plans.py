@@ -1,6 +1,5 @@
 """Plan shapes: no Python evaluation, bounded top-k, pushed filters and pruned columns."""
 
-from pyspark.sql import functions as F
 
 from loglens.operators import searchlog as S
 from loglens.plans import countfiles, graph, searchlog, text, timelog

@@ -65,7 +65,7 @@ CASES = {
     "tokens_word": (text.tokens_word, text_sql.WORD_TOKEN_ROWS_SQL, False),
     "tokens_normalized": (text.tokens_normalized, text_sql.NORMALIZED_TOKEN_ROWS_SQL, False),
     "time_counts": (timelog.time_counts, timelog_sql.TIME_LABEL_COUNTS_SQL, False),
-    "time_report": (timelog.time_report, timelog_sql.TIME_LABEL_COUNTS_AS_INT_SQL, False),
+    "time_report": (timelog.time_report, timelog_sql.TIME_LABEL_COUNTS_SQL, False),
     "busiest_times": (timelog.busiest_times, timelog_sql.BUSIEST_TIME_LABELS_SQL, True),
     "upsert_time_counts": (timelog.upsert_time_counts, timelog_sql.COUNT_TIME_AFTER_UPSERT_SQL, False),
     "hot_keywords_from_counts": (countfiles.hot_keywords_from_counts, cf_sql.STRICT_TOP_COUNTS_SQL, True),
