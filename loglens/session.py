@@ -23,10 +23,26 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "loglens", **conf: str) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+# Streaming state kept in RocksDB (off the JVM heap, incremental checkpoints):
+# for running counts over a large vocabulary or many seen (actor, keyword) pairs.
+LARGE_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def build_session(
+    master: str = "local[*]", app_name: str = "loglens", large_state: bool = False, **conf: str
+) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``large_state=True`` keeps streaming state in RocksDB; use it on clusters
+    where running counts or de-duplication state outgrow executor memory.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in {**DEFAULT_CONF, **conf}.items():
+    for key, value in {**DEFAULT_CONF, **(LARGE_STATE_CONF if large_state else {}), **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -63,11 +63,13 @@ def start_interval_counts(
     start_name: str = "window_start",
     top_n: int | None = None,
     trigger: dict | None = None,
+    print_rows: int = 0,
 ) -> StreamingQuery:
     """Write each micro-batch's partial interval counts under ``out_dir/partials``.
 
     With ``top_n`` each batch also writes its intervals' most frequent words
-    under ``out_dir/top`` (the per-batch report a live job prints).
+    under ``out_dir/top``; with ``print_rows`` it also prints the first rows of
+    that report (a bounded preview, as a live job shows each batch).
     """
 
     def emit(batch: DataFrame, batch_id: int) -> None:
@@ -75,7 +77,10 @@ def start_interval_counts(
         try:
             write_batch(counts, f"{out_dir}/partials", batch_id)
             if top_n:
-                write_batch(top_per_interval(counts, start_name, top_n), f"{out_dir}/top", batch_id)
+                top = top_per_interval(counts, start_name, top_n)
+                write_batch(top, f"{out_dir}/top", batch_id)
+                if print_rows:
+                    top.orderBy(start_name, F.desc("total"), F.desc("word")).show(print_rows, truncate=False)
         finally:
             counts.unpersist()
 
