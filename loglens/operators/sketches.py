@@ -1,9 +1,9 @@
 """Approximate statistics in bounded memory.
 
-* distinct counts use HyperLogLog sketches (``hll_sketch_agg``). Each task
-  builds one small sketch per group and only sketches are shuffled and merged,
-  instead of every distinct value. The sketch stores exact hash coupons while a
-  group is small, so small counts come out exact.
+* distinct counts use sketches: HyperLogLog (``hll_sketch_agg``) for one
+  global count, theta sketches (``theta_sketch_agg``) per group. Each task
+  builds one sketch per group and only sketches are shuffled and merged,
+  instead of every distinct value.
 * heavy hitters use a frequent-items pass whose state is bounded by
   ``1 / support`` candidates, then count only those candidates exactly.
 """
@@ -20,8 +20,17 @@ def approx_distinct(df: DataFrame, col: str, lg_k: int = 14, alias: str = "estim
 
 
 def approx_distinct_per_group(df: DataFrame, group: str, col: str, lg_k: int = 12, alias: str = "estimate") -> DataFrame:
-    """Per group: estimated number of distinct values of ``col`` (as double)."""
-    return df.groupBy(group).agg(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double").alias(alias))
+    """Per group: estimated number of distinct values of ``col`` (as double).
+
+    Uses a theta sketch with ``2**lg_k`` nominal entries: it holds the 64-bit
+    hashes themselves until a group passes that size, so smaller groups are
+    counted exactly, and larger ones have a relative standard error of about
+    ``1 / sqrt(2**lg_k)``. Small groups also keep small sketches, which suits
+    many groups of mostly modest size.
+    """
+    return df.groupBy(group).agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg(col, lg_k)).cast("double").alias(alias)
+    )
 
 
 def heavy_hitters(df: DataFrame, col: str, min_share: float = 0.01, support: float = 0.005) -> DataFrame:

@@ -138,7 +138,7 @@ def upsert_hot_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_keyword_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct actors per keyword (HLL sketch, exact for small counts)."""
+    """Estimated distinct actors per keyword (theta sketch, exact below 4,096 actors)."""
     return approx_distinct_per_group(_good(spark, tables_dir), "keyword", "actor", lg_k=12, alias="actors")
 
 

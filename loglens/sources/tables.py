@@ -25,8 +25,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     otherwise be parsed by a single task. Large inputs already scan as many
     splits and are returned unchanged, so this adds no shuffle at scale.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying RDDs keep the scan as it is.
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def stream_table(

@@ -10,7 +10,7 @@ from loglens.sources.tables import read_table
 
 
 def test_small_groups_are_exact_and_large_ones_close(spark):
-    sizes = list(range(1, 101)) + [500, 3000, 20000]
+    sizes = list(range(1, 101)) + [500, 3000, 4095, 20000, 60000]
     df = spark.createDataFrame([(n,) for n in sizes], "n int").select(
         F.concat(F.lit("k"), F.col("n").cast("string")).alias("keyword"),
         F.explode(F.sequence(F.lit(1), F.col("n"))).alias("i"),
@@ -18,7 +18,7 @@ def test_small_groups_are_exact_and_large_ones_close(spark):
     est = dict(approx_distinct_per_group(df, "keyword", "actor", lg_k=12).collect())
     for n in sizes:
         e = est[f"k{n}"]
-        if n <= 100:
+        if n < 4096:
             assert e == n
         else:
             assert abs(e - n) <= 0.10 * n
