@@ -10,7 +10,7 @@ from loglens.operators import text as X
 from loglens.operators.ranking import top_words
 from loglens.operators.sketches import approx_distinct
 from loglens.session import new_work_dir
-from loglens.sources.sinks import read_sequence_file, write_sequence_file, write_tuple_text
+from loglens.sources.sinks import read_latest_text, read_sequence_file, write_sequence_file, write_tuple_text
 from loglens.sources.tables import read_table, spread
 
 
@@ -36,14 +36,14 @@ def run_word_count_word(lines: DataFrame, out_dir: str) -> None:
 def run_top_words(lines: DataFrame, kind: str, out_dir: str, k: int = 10) -> DataFrame:
     """Top k words rendered as ``(total,word)`` lines; returns the ranked rows."""
     top = top_words(X.word_counts(lines, kind), k)
-    top.select(tuple_line(F.col("total"), F.col("word")).alias("value")).coalesce(1).write.mode("overwrite").text(out_dir)
+    top.select(tuple_line(F.col("total"), F.col("word")).alias("value")).coalesce(1).write.mode("errorifexists").text(out_dir)
     return top
 
 
 def _read_tuple_text(spark: SparkSession, path: str) -> DataFrame:
     # "(word,total)": the total follows the last comma; the word may hold commas.
     body = F.expr("substr(value, 2, length(value) - 2)")
-    return spark.read.text(path).select(
+    return read_latest_text(spark, path).select(
         F.regexp_extract(body, r"^(.*),(-?[0-9]+)$", 1).alias("word"),
         F.regexp_extract(body, r"^(.*),(-?[0-9]+)$", 2).cast("bigint").alias("total"),
     )

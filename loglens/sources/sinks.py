@@ -6,6 +6,7 @@ a password or a fixed path.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +27,19 @@ def write_delimited(df: DataFrame, path: str, sort_by: list[str] | None = None)
     out.select(tab_line(*[F.col(c) for c in df.columns]).alias("value")).write.mode("errorifexists").text(path)
 
 
-def write_tuple_text(df: DataFrame, path: str, first: str, second: str) -> None:
-    """Write ``(first,second)`` lines, replacing earlier output in ``path``."""
-    df.select(tuple_line(F.col(first), F.col(second)).alias("value")).write.mode("overwrite").text(path)
+def write_tuple_text(df: DataFrame, path: str, first: str, second: str) -> str:
+    """Write ``(first,second)`` lines as the newest version of the output folder ``path``.
+
+    Each run commits a new ``v-N`` folder and readers (``read_latest_text``)
+    take the newest committed one, so a run replaces earlier output without
+    deleting anything; a failed run leaves the previous output current.
+    """
+    return write_next_version(df.select(tuple_line(F.col(first), F.col(second)).alias("value")), path, "text")
+
+
+def read_latest_text(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the newest committed version written by ``write_tuple_text``."""
+    return spark.read.text(latest_version_path(spark, path))
 
 
 def read_delimited(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
@@ -83,11 +94,12 @@ def append_jdbc(df: DataFrame, target: JdbcTable, column_types: str | None = Non
 def replace_jdbc(spark: SparkSession, df: DataFrame, target: JdbcTable) -> None:
     """Replace the table contents in one database transaction.
 
-    Rows are first loaded in parallel into a staging table; one transaction on
-    the driver then swaps them in, so readers see either the old or the new rows.
+    Rows are first loaded in parallel into a staging table made for this run;
+    one transaction on the driver then swaps them in, so readers see either the
+    old or the new rows, and the staging table is dropped afterwards.
     """
-    staging = f"{target.table}_staging"
-    df.write.mode("overwrite").jdbc(target.url, staging, properties=target.properties)
+    staging = f"{target.table}_staging_{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").jdbc(target.url, staging, properties=target.properties)
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in target.properties.items():
@@ -132,28 +144,36 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(found)
 
 
-def read_versioned_table(spark: SparkSession, root: str) -> DataFrame:
-    """Read the newest committed version of a versioned table folder."""
+def latest_version_path(spark: SparkSession, root: str) -> str:
     versions = _versions(spark, root)
     if not versions:
         raise FileNotFoundError(f"no committed version under {root}")
-    return spark.read.parquet(f"{root.rstrip('/')}/v-{versions[-1]:08d}")
+    return f"{root.rstrip('/')}/v-{versions[-1]:08d}"
 
 
-def replace_versioned_table(spark: SparkSession, df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next version of the table folder ``root``.
+def write_next_version(df: DataFrame, root: str, fmt: str = "parquet") -> str:
+    """Commit ``df`` as the next ``v-N`` folder under ``root``; returns its path.
 
-    The write commits with Spark's output committer, which marks the version
-    folder ``_SUCCESS`` last, so readers switch from the old contents to the new
-    in one step and a failed write leaves the old version current.
+    Spark's output committer writes the ``_SUCCESS`` marker last, so readers
+    switch from the old contents to the new in one step and a failed write
+    leaves the old version current. Nothing is deleted.
     """
-    versions = _versions(spark, root)
-    nxt = (versions[-1] + 1) if versions else 1
-    path = f"{root.rstrip('/')}/v-{nxt:08d}"
-    df.write.mode("errorifexists").parquet(path)
+    versions = _versions(spark=df.sparkSession, root=root)
+    path = f"{root.rstrip('/')}/v-{(versions[-1] + 1) if versions else 1:08d}"
+    df.write.mode("errorifexists").format(fmt).save(path)
     return path
 
 
+def read_versioned_table(spark: SparkSession, root: str) -> DataFrame:
+    """Read the newest committed version of a versioned table folder."""
+    return spark.read.parquet(latest_version_path(spark, root))
+
+
+def replace_versioned_table(spark: SparkSession, df: DataFrame, root: str) -> str:
+    """Replace a table's contents by committing ``df`` as its next version."""
+    return write_next_version(df, root, "parquet")
+
+
 def write_topic(df: DataFrame, brokers: str, topic: str, options: dict | None = None) -> None:
     """Publish ``key, value`` rows as UTF-8 string messages to a Kafka topic.
 

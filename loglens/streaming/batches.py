@@ -1,9 +1,11 @@
-"""Idempotent per-micro-batch outputs.
+"""Exactly-once per-micro-batch outputs.
 
 A ``foreachBatch`` function may run again for the same ``batch_id`` after a
-failure. Writing each batch's rows to its own ``batch_id=N`` folder with
-overwrite makes the replay replace, not duplicate, so the output is exactly
-once together with the query's checkpointed source offsets.
+failure; the replayed batch has the same input. Each batch writes its rows to
+its own ``batch_id=N`` folder, and a batch whose folder already holds a
+committed write (Spark's ``_SUCCESS`` marker, written last) is skipped, so a
+replay neither duplicates nor deletes anything. Together with the query's
+checkpointed source offsets this makes the output exactly once.
 """
 
 from __future__ import annotations
@@ -15,7 +17,10 @@ from loglens.sources.sinks import path_exists
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    target = f"{path}/batch_id={batch_id}"
+    if path_exists(df.sparkSession, f"{target}/_SUCCESS"):
+        return
+    df.write.mode("append").parquet(target)
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -20,8 +20,21 @@ def test_delimited_round_trip_and_rerun_fails(spark, tmp_path):
 def test_tuple_text_replaces(spark, tmp_path):
     path = str(tmp_path / "out")
     sinks.write_tuple_text(spark.createDataFrame([("x,y", 3)], "word string, total bigint"), path, "word", "total")
+    assert [r[0] for r in sinks.read_latest_text(spark, path).collect()] == ["(x,y,3)"]
     sinks.write_tuple_text(spark.createDataFrame([("z", 4)], "word string, total bigint"), path, "word", "total")
-    assert [r[0] for r in spark.read.text(path).collect()] == ["(z,4)"]
+    assert [r[0] for r in sinks.read_latest_text(spark, path).collect()] == ["(z,4)"]
+
+
+def test_batch_outputs_are_written_once(spark, tmp_path):
+    from loglens.streaming.batches import read_batches, write_batch
+
+    path = str(tmp_path / "batches")
+    write_batch(spark.createDataFrame([("a", 1)], "word string, total bigint"), path, 0)
+    # A replay of batch 0 (same input) is skipped; batch 1 is new.
+    write_batch(spark.createDataFrame([("a", 1)], "word string, total bigint"), path, 0)
+    write_batch(spark.createDataFrame([("b", 2)], "word string, total bigint"), path, 1)
+    got = sorted(tuple(r) for r in read_batches(spark, path, "word string, total bigint").collect())
+    assert got == [("a", 1, 0), ("b", 2, 1)]
 
 
 def test_sequence_file_round_trip_and_range_check(spark, tmp_path):
