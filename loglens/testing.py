@@ -1,4 +1,4 @@
-"""Comparing job results with reference SQL run by DuckDB over the same tables."""
+"""Comparing job results with SQL stating the expected result, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 

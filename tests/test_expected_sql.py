@@ -85,12 +85,12 @@ def check(spark, tables, name):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_expected_sql(spark, sf001, name):
     check(spark, sf001, name)
 
 
 @pytest.mark.parametrize("name", sorted(n for n in CASES if CASES[n][0].__module__ != streams.__name__))
-def test_matches_reference_sql_on_dirty_tables(spark, data_root, name):
+def test_matches_expected_sql_on_dirty_tables(spark, data_root, name):
     tables = os.path.join(data_root, "odd")
     if not os.path.isdir(tables):
         pytest.skip("no dirty copy of the tables here")
