@@ -27,10 +27,22 @@ def _dirs(spark: SparkSession, job: str) -> tuple[str, str]:
 # --- line stream -----------------------------------------------------------
 
 
-def _interval_job(spark, tables_dir, job, time_col, size, kind, start_name="window_start", top_n=None):
+def _interval_job(spark, tables_dir, job, time_col, size, kind, start_name="window_start", top_n=None, closed_after=None,
+                  table="socket_lines", text_col="line"):
+    """Run the exact per-interval counts; with ``closed_after`` also the live closed-window output.
+
+    The live output is Spark's watermark aggregation in append mode: each window
+    is written once, when the watermark (latest time seen minus ``closed_after``)
+    passes its end, under ``out/closed``. Rows later than that are left out of
+    that early output but still counted in the exact result from the partials.
+    """
     out, ck = _dirs(spark, job)
-    stream = stream_table(spark, tables_dir, "socket_lines")
-    run_to_end(W.start_interval_counts(stream, out, ck, time_col, size, kind, "line", start_name, top_n))
+    queries = [W.start_interval_counts(stream_table(spark, tables_dir, table), out, ck, time_col, size, kind, text_col,
+                                       start_name, top_n)]
+    if closed_after is not None:
+        queries.append(W.start_event_time_windows(stream_table(spark, tables_dir, table), out, ck + "-closed", time_col,
+                                                  size, closed_after, kind, text_col))
+    run_to_end(*queries)
     return out
 
 
@@ -48,19 +60,22 @@ def socket_batch_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def socket_window_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-character white-space tokens per 5-second tumbling window of arrival time."""
-    out = _interval_job(spark, tables_dir, "socket_window_word_counts", "received_at", "5 seconds", "whitespace_char")
+    out = _interval_job(spark, tables_dir, "socket_window_word_counts", "received_at", "5 seconds", "whitespace_char",
+                        closed_after="10 seconds")
     return W.interval_counts_result(spark, out)
 
 
 def socket_window_word_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-character white-space tokens per one-hour tumbling window of arrival time."""
-    out = _interval_job(spark, tables_dir, "socket_window_word_counts_hourly", "received_at", "1 hour", "whitespace_char")
+    out = _interval_job(spark, tables_dir, "socket_window_word_counts_hourly", "received_at", "1 hour", "whitespace_char",
+                        closed_after="10 seconds")
     return W.interval_counts_result(spark, out)
 
 
 def sent_time_window_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per 5-second window of the sender's event time, late rows included."""
-    out = _interval_job(spark, tables_dir, "sent_time_window_word_counts", "sent_at", "5 seconds", "whitespace_char")
+    out = _interval_job(spark, tables_dir, "sent_time_window_word_counts", "sent_at", "5 seconds", "whitespace_char",
+                        closed_after="2 minutes")
     return W.interval_counts_result(spark, out)
 
 
@@ -157,9 +172,8 @@ def topic_running_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def topic_window_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-character white-space tokens per 5-second window of broker time, every message counted."""
-    out, ck = _dirs(spark, "topic_window_word_counts")
-    stream = stream_table(spark, tables_dir, "topic_messages")
-    run_to_end(W.start_interval_counts(stream, out, ck, "ts", "5 seconds", "whitespace_char", "value"))
+    out = _interval_job(spark, tables_dir, "topic_window_word_counts", "ts", "5 seconds", "whitespace_char",
+                        closed_after="1 minute", table="topic_messages", text_col="value")
     return W.interval_counts_result(spark, out)
 
 
