@@ -47,6 +47,26 @@ def build_session(
     return builder.getOrCreate()
 
 
+def scale_conf(input_bytes: int, total_cores: int, partition_bytes: int = 128 << 20) -> dict[str, str]:
+    """Settings sizing a cluster run over ``input_bytes`` of input tables.
+
+    The widest shuffles here (distinct pairs, exploded tokens) move at most
+    about as many bytes as the lines they come from, so the shuffle starts
+    with one partition per ``partition_bytes`` of input (at least two per
+    core) and adaptive execution coalesces the ones that turn out small and
+    splits skewed ones. Scan splits are the same size, so every task's input
+    and output fit in executor memory with room to spare.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up where it is missing.
 

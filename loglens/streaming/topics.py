@@ -43,7 +43,8 @@ def start_topic_batch_counts(
             counts = tokens.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("total"))
             write_batch(counts, f"{out_dir}/counts", batch_id)
             totals = msgs.groupBy("batch_start").agg(
-                F.sum(F.coalesce(F.size("tokens"), F.lit(0))).cast("bigint").alias("tokens")
+                # A null value has no tokens (spelled out: legacy sessions size a null array as -1).
+                F.sum(F.when(F.col("tokens").isNull(), F.lit(0)).otherwise(F.size("tokens"))).cast("bigint").alias("tokens")
             )
             write_batch(totals, f"{out_dir}/totals", batch_id)
             preview = top_n_per_group(tokens, ["batch_start"], [F.col(c) for c in PREVIEW_ORDER], preview_rows)

@@ -33,3 +33,11 @@ def test_top_k_plans_take_ordered(spark, sf0001):
 def test_search_log_scan_reads_only_the_line(spark, sf0001):
     p = plan(S.keyword_counts(S.good_searches(read_table(spark, sf0001, "search_log"))))
     assert "ReadSchema: struct<line:string>" in p
+
+
+def test_scale_conf_sizes_partitions_from_input():
+    from loglens.session import scale_conf
+
+    big = scale_conf(100 * 2**40, total_cores=4000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 819200
+    assert int(scale_conf(10 * 2**20, total_cores=8)["spark.sql.shuffle.partitions"]) == 16
