@@ -50,14 +50,16 @@ def build_session(
 def scale_conf(input_bytes: int, total_cores: int, partition_bytes: int = 128 << 20) -> dict[str, str]:
     """Settings sizing a cluster run over ``input_bytes`` of input tables.
 
-    The widest shuffles here (distinct pairs, exploded tokens) move at most
-    about as many bytes as the lines they come from, so the shuffle starts
-    with one partition per ``partition_bytes`` of input (at least two per
-    core) and adaptive execution coalesces the ones that turn out small and
-    splits skewed ones. Scan splits are the same size, so every task's input
-    and output fit in executor memory with room to spare.
+    Scan splits are ``partition_bytes`` each. The shuffles move pruned columns
+    after map-side partial aggregation, typically well under a quarter of the
+    raw line bytes, so the shuffle starts with one partition per
+    ``partition_bytes`` of a quarter of the input, at least two per core and at
+    most a hundred per core (more would multiply shuffle blocks for little
+    gain). Adaptive execution then coalesces partitions that turn out small and
+    splits skewed ones, so every task fits in executor memory.
     """
-    partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    wanted = input_bytes // 4 // partition_bytes
+    partitions = max(2 * total_cores, min(wanted, 100 * total_cores))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),

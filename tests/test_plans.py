@@ -39,5 +39,5 @@ def test_scale_conf_sizes_partitions_from_input():
     from loglens.session import scale_conf
 
     big = scale_conf(100 * 2**40, total_cores=4000)
-    assert int(big["spark.sql.shuffle.partitions"]) == 819200
+    assert int(big["spark.sql.shuffle.partitions"]) == 204800
     assert int(scale_conf(10 * 2**20, total_cores=8)["spark.sql.shuffle.partitions"]) == 16
