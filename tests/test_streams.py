@@ -185,3 +185,27 @@ def test_running_counts_of_five_sentences(spark, tmp_path):
     counts = dict(W.latest_counts(spark, out).collect())
     assert sum(counts.values()) == 32 and len(counts) == 27
     assert (counts["the"], counts["and"], counts["seven"]) == (4, 2, 2)
+
+
+# A scheduler log line followed by the message number, for numbers 1000 to 9999.
+MESSAGE_TEMPLATE = "INFO JobScheduler: Finished job streaming job 1493090727000 ms.0 from job set of time 1493090727000 ms"
+
+
+def test_numbered_messages_token_counts(spark, tmp_path):
+    src = str(tmp_path / "in")
+    msgs = spark.range(1000, 10000).select(
+        F.lit("t").alias("topic"),
+        F.lit(0).alias("partition"),
+        F.col("id").alias("offset"),
+        F.col("id").cast("string").alias("key"),
+        F.concat(F.lit(MESSAGE_TEMPLATE), F.col("id").cast("string")).alias("value"),
+        (F.lit(T0).cast("timestamp") + F.make_interval(secs=F.col("id") - 1000)).alias("ts"),
+    )
+    msgs.coalesce(2).write.parquet(src)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    run_to_end(W.start_running_counts(stream_files(spark, src, MSG_SCHEMA), out, ck, "space", "value"))
+    counts = dict(W.latest_counts(spark, out).collect())
+    assert sum(counts.values()) == 135_000 and len(counts) == 9_011 and counts["job"] == 27_000
+    batch_out, batch_ck = str(tmp_path / "b"), str(tmp_path / "bck")
+    run_to_end(TP.start_topic_batch_counts(stream_files(spark, src, MSG_SCHEMA), batch_out, batch_ck))
+    assert TP.topic_batch_totals_result(spark, batch_out).agg(F.sum("tokens")).first()[0] == 135_000
