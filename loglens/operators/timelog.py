@@ -37,3 +37,23 @@ def time_log_rejects(lines: DataFrame) -> DataFrame:
 def time_counts(timed: DataFrame) -> DataFrame:
     """Lines per label, repeats included: ``time, total``."""
     return timed.groupBy("time").agg(F.count(F.lit(1)).alias("total"))
+
+
+# A clock label: hour with or without its leading zero, minutes, seconds, optional fraction.
+CLOCK_LABEL = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?\z"
+
+
+def hourly_volume(timed: DataFrame) -> DataFrame:
+    """``hour, searches, labels`` per hour of day, for labels that read as clock times.
+
+    ``8:05:09``, ``08:05:09`` and ``08:05:09.120`` all fall in hour 8; labels
+    that are not clock times are left out (``time_counts`` still lists them).
+    """
+    label = F.col("time")
+    hour = F.when(label.rlike(CLOCK_LABEL), F.regexp_extract(label, CLOCK_LABEL, 1).cast("int"))
+    return (
+        timed.select(hour.alias("hour"), "time")
+        .where(F.col("hour").isNotNull())
+        .groupBy("hour")
+        .agg(F.count(F.lit(1)).alias("searches"), F.count_distinct("time").alias("labels"))
+    )

@@ -62,3 +62,8 @@ def upsert_time_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = f"{new_work_dir(spark, 'upsert_time_counts')}/count_time"
     replace_versioned_table(spark, replace_matching(existing, new_rows, "time"), table)
     return read_versioned_table(spark, table)
+
+
+def hourly_search_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searches and distinct time labels per hour of day, labels read as clock times."""
+    return T.hourly_volume(T.good_time_lines(_log(spark, tables_dir)))

@@ -16,3 +16,16 @@ SELECT time, total FROM count_time WHERE time IS NULL OR time NOT IN (SELECT tim
 UNION ALL
 SELECT time, CAST(total AS INTEGER) FROM counts
 """
+
+# Clock labels: hour with or without its leading zero, minutes, seconds, optional fraction.
+_CLOCK = "'^([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\\.[0-9]+)?$'"
+
+HOURLY_SEARCH_VOLUME_SQL = f"""
+WITH labels AS (
+  SELECT regexp_extract(line, '^[ \\t\\n\\r\\f]*([^ \\t\\n\\r\\f]*)', 1) AS time
+  FROM time_log WHERE line <> ''),
+clock AS (
+  SELECT time, CAST(regexp_extract(time, {_CLOCK}, 1) AS INTEGER) AS hour
+  FROM labels WHERE regexp_matches(time, {_CLOCK}))
+SELECT hour, count(*) AS searches, count(DISTINCT time) AS labels FROM clock GROUP BY hour
+"""

@@ -71,3 +71,10 @@ def test_folder_filter_reaches_the_scan(spark, sf0001):
 
     plan = read_table(spark, sf0001, "count_lines").where(C.under("hot/"))._jdf.queryExecution().executedPlan().toString()
     assert "StringStartsWith(file_name,hot/)" in plan
+
+
+def test_hourly_volume_reads_clock_labels(spark):
+    items = ["08:05:09 a", "8:05:09 b", "08:05:09.120 c", "23:59:59 d", "24:00:00 e", "8:5:9 f", "noon g"]
+    df = lines(spark, items, "timelog/x")
+    got = sorted(tuple(r) for r in T.hourly_volume(T.good_time_lines(df)).collect())
+    assert got == [(8, 3, 3), (23, 1, 1)]

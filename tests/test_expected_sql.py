@@ -68,6 +68,7 @@ CASES = {
     "time_report": (timelog.time_report, timelog_sql.TIME_LABEL_COUNTS_SQL, False),
     "busiest_times": (timelog.busiest_times, timelog_sql.BUSIEST_TIME_LABELS_SQL, True),
     "upsert_time_counts": (timelog.upsert_time_counts, timelog_sql.COUNT_TIME_AFTER_UPSERT_SQL, False),
+    "hourly_search_volume": (timelog.hourly_search_volume, timelog_sql.HOURLY_SEARCH_VOLUME_SQL, False),
     "hot_keywords_from_counts": (countfiles.hot_keywords_from_counts, cf_sql.STRICT_TOP_COUNTS_SQL, True),
     "count_file_rejects": (countfiles.count_file_rejects, cf_sql.COUNT_FILE_REJECTS_SQL, False),
     "load_hot_keywords": (countfiles.load_hot_keywords, cf_sql.LENIENT_HOT_KEYWORD_ROWS_SQL, False),
