@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loglens.operators import countfiles as C
 from loglens.operators.ranking import top_k_distinct_counts
 from loglens.session import new_work_dir
-from loglens.sources.sinks import read_delimited, write_delimited
+from loglens.sources.sinks import append_rows, read_delimited, write_delimited
 from loglens.sources.tables import read_table
 
 
@@ -22,13 +22,17 @@ def run_hot_keywords_from_counts(lines: DataFrame, out_dir: str, k: int = 100) -
     write_delimited(top_k_distinct_counts(counts, k, "keyword"), f"{out_dir}/top", sort_by=["total"])
 
 
-def run_load(spark: SparkSession, lines: DataFrame, prefix: str, count_first: bool, key: str, table_dir: str, out_dir: str) -> DataFrame:
-    """Append leniently parsed rows to the table folder, one row per line; short lines aside."""
+def run_load(spark: SparkSession, lines: DataFrame, prefix: str, count_first: bool, key: str, table, out_dir: str) -> DataFrame:
+    """Append leniently parsed rows to ``table`` (a folder or a ``JdbcTable``), one row per line.
+
+    Lines with fewer than two fields go aside under ``out_dir/rejects``; a
+    rerun appends again.
+    """
     scoped = lines.where(C.under(prefix))
     rows = C.parse_counts_lenient(scoped, count_first, key)
     path = f"{out_dir}/loaded"
     rows.write.mode("errorifexists").parquet(path)
-    spark.read.parquet(path).write.mode("append").parquet(table_dir)
+    append_rows(spark.read.parquet(path), table, f"{key} VARCHAR(1024), total INT")
     C.lenient_rejects(scoped).write.mode("errorifexists").parquet(f"{out_dir}/rejects")
     return spark.read.parquet(path)
 

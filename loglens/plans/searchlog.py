@@ -11,8 +11,11 @@ from loglens.operators.ranking import top_k_distinct_counts, top_n_per_group, to
 from loglens.operators.sketches import approx_distinct, approx_distinct_per_group, heavy_hitters
 from loglens.session import new_work_dir
 from loglens.sources.sinks import (
+    append_rows,
     read_delimited,
+    read_rows,
     read_versioned_table,
+    replace_rows,
     replace_versioned_table,
     write_delimited,
 )
@@ -52,15 +55,17 @@ def hot_keywords(lines: DataFrame, k: int = 100) -> DataFrame:
     return top_k_distinct_counts(S.keyword_counts(S.good_searches(lines)), k, "keyword")
 
 
-def run_hot_keywords_report(spark: SparkSession, lines: DataFrame, table_dir: str, out_dir: str, k: int = 100) -> DataFrame:
-    """Append ``key_word(word, total int)`` rows to the table folder; rejects aside.
+def run_hot_keywords_report(spark: SparkSession, lines: DataFrame, table, out_dir: str, k: int = 100) -> DataFrame:
+    """Append ``key_word(word, total int)`` rows to ``table`` (a folder or a ``JdbcTable``).
 
-    A rerun appends again (no upsert). Returns the rows appended.
+    Bad lines go aside under ``out_dir/rejects``. A rerun appends again (no
+    upsert). The rows are computed once, kept under ``out_dir/appended`` and
+    returned from there.
     """
     rows = hot_keywords(lines, k).select(F.col("keyword").alias("word"), F.col("total").cast("int").alias("total"))
     path = f"{out_dir}/appended"
     rows.write.mode("errorifexists").parquet(path)
-    spark.read.parquet(path).write.mode("append").parquet(table_dir)
+    append_rows(spark.read.parquet(path), table, "word VARCHAR(1024), total INT")
     S.search_log_rejects(lines).write.mode("errorifexists").parquet(f"{out_dir}/rejects")
     return spark.read.parquet(path)
 
@@ -121,19 +126,28 @@ def hot_keywords_keep_ties(spark: SparkSession, tables_dir: str, k: int = 100) -
     return top_words(counts, k, key="keyword").select("keyword", "total")
 
 
+def run_upsert_hot_keywords(spark: SparkSession, lines: DataFrame, table, k: int = 100) -> None:
+    """Merge the hot-keyword result into ``table`` (a versioned folder or a ``JdbcTable``).
+
+    Existing rows of the new words are replaced, all others kept; the merged
+    contents are computed and committed before the switch, which is atomic
+    (a new folder version, or one database transaction).
+    """
+    new_rows = hot_keywords(lines, k).select(F.col("keyword").alias("word"), F.col("total").cast("int").alias("total"))
+    merged = replace_matching(read_rows(spark, table), new_rows, "word", new_rows_bound=k)
+    replace_rows(spark, merged, table)
+
+
 def upsert_hot_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace key_word rows of the words in the hot-keyword result, keep the rest.
 
-    The merged table is written as a new committed version of the table folder,
-    so the switch is atomic and rerunning leaves the contents unchanged.
+    The given key_word table is copied into a versioned table folder, merged
+    there as its next committed version, so the switch is atomic and rerunning
+    leaves the contents unchanged.
     """
-    existing = read_table(spark, tables_dir, "key_word")
-    k = 100
-    new_rows = hot_keywords(_log(spark, tables_dir), k).select(
-        F.col("keyword").alias("word"), F.col("total").cast("int").alias("total")
-    )
     table = f"{new_work_dir(spark, 'upsert_hot_keywords')}/key_word"
-    replace_versioned_table(spark, replace_matching(existing, new_rows, "word", new_rows_bound=k), table)
+    replace_versioned_table(spark, read_table(spark, tables_dir, "key_word"), table)
+    run_upsert_hot_keywords(spark, _log(spark, tables_dir), table)
     return read_versioned_table(spark, table)
 
 

@@ -9,7 +9,15 @@ from loglens.operators import timelog as T
 from loglens.operators.merge import replace_matching
 from loglens.operators.ranking import top_k
 from loglens.session import new_work_dir
-from loglens.sources.sinks import read_delimited, read_versioned_table, replace_versioned_table, write_delimited
+from loglens.sources.sinks import (
+    append_rows,
+    read_delimited,
+    read_rows,
+    read_versioned_table,
+    replace_rows,
+    replace_versioned_table,
+    write_delimited,
+)
 from loglens.sources.tables import read_table
 
 
@@ -23,12 +31,15 @@ def run_time_counts(lines: DataFrame, out_dir: str) -> None:
     T.time_log_rejects(lines).write.mode("errorifexists").parquet(f"{out_dir}/rejects")
 
 
-def run_time_report(spark: SparkSession, lines: DataFrame, table_dir: str, out_dir: str) -> DataFrame:
-    """Append ``count_time(time, total int)`` rows to the table folder; rerun appends again."""
+def run_time_report(spark: SparkSession, lines: DataFrame, table, out_dir: str) -> DataFrame:
+    """Append ``count_time(time, total int)`` rows to ``table`` (a folder or a ``JdbcTable``).
+
+    Bad lines go aside under ``out_dir/rejects``; a rerun appends again.
+    """
     rows = T.time_counts(T.good_time_lines(lines)).select("time", F.col("total").cast("int").alias("total"))
     path = f"{out_dir}/appended"
     rows.write.mode("errorifexists").parquet(path)
-    spark.read.parquet(path).write.mode("append").parquet(table_dir)
+    append_rows(spark.read.parquet(path), table, "time VARCHAR(64), total INT")
     T.time_log_rejects(lines).write.mode("errorifexists").parquet(f"{out_dir}/rejects")
     return spark.read.parquet(path)
 
@@ -53,14 +64,17 @@ def busiest_times(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFram
     return top_k(counts, [F.desc("total"), F.desc("time")], k).select("time", "total")
 
 
+def run_upsert_time_counts(spark: SparkSession, lines: DataFrame, table) -> None:
+    """Merge new per-label counts into ``table`` (a versioned folder or a ``JdbcTable``) atomically."""
+    new_rows = T.time_counts(T.good_time_lines(lines)).select("time", F.col("total").cast("int").alias("total"))
+    replace_rows(spark, replace_matching(read_rows(spark, table), new_rows, "time"), table)
+
+
 def upsert_time_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace count_time rows of the labels in the new counts, keep the rest, atomically."""
-    existing = read_table(spark, tables_dir, "count_time")
-    new_rows = T.time_counts(T.good_time_lines(_log(spark, tables_dir))).select(
-        "time", F.col("total").cast("int").alias("total")
-    )
     table = f"{new_work_dir(spark, 'upsert_time_counts')}/count_time"
-    replace_versioned_table(spark, replace_matching(existing, new_rows, "time"), table)
+    replace_versioned_table(spark, read_table(spark, tables_dir, "count_time"), table)
+    run_upsert_time_counts(spark, _log(spark, tables_dir), table)
     return read_versioned_table(spark, table)
 
 

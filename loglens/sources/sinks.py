@@ -174,6 +174,32 @@ def replace_versioned_table(spark: SparkSession, df: DataFrame, root: str) -> st
     return write_next_version(df, root, "parquet")
 
 
+def append_rows(df: DataFrame, target: "str | JdbcTable", column_types: str | None = None) -> None:
+    """Append rows to a database table (``JdbcTable``) or a Parquet table folder (path).
+
+    There is no upsert: running the same load twice appends the rows twice.
+    """
+    if isinstance(target, JdbcTable):
+        append_jdbc(df, target, column_types)
+    else:
+        df.write.mode("append").parquet(target)
+
+
+def read_rows(spark: SparkSession, target: "str | JdbcTable") -> DataFrame:
+    """Current rows of a database table or of a versioned Parquet table folder."""
+    if isinstance(target, JdbcTable):
+        return spark.read.jdbc(target.url, target.table, properties=target.properties)
+    return read_versioned_table(spark, target)
+
+
+def replace_rows(spark: SparkSession, df: DataFrame, target: "str | JdbcTable") -> None:
+    """Replace the contents of a database table (one transaction) or a table folder (new version)."""
+    if isinstance(target, JdbcTable):
+        replace_jdbc(spark, df, target)
+    else:
+        replace_versioned_table(spark, df, target)
+
+
 def write_topic(df: DataFrame, brokers: str, topic: str, options: dict | None = None) -> None:
     """Publish ``key, value`` rows as UTF-8 string messages to a Kafka topic.
 

@@ -63,3 +63,17 @@ def test_versioned_table_replace_is_idempotent(spark, tmp_path):
     twice = ordered(tuple(r) for r in sinks.read_versioned_table(spark, root).collect())
     assert once == twice
     assert once == ordered([("a", 9), ("b", None), (None, 5), ("c", 3), ("d", 4)])
+
+
+def test_upsert_job_rerun_leaves_table_unchanged(spark, sf0001, tmp_path):
+    from loglens.plans.searchlog import run_upsert_hot_keywords
+    from loglens.sources.tables import read_table
+
+    table = str(tmp_path / "key_word")
+    sinks.replace_versioned_table(spark, read_table(spark, sf0001, "key_word"), table)
+    log = read_table(spark, sf0001, "search_log")
+    run_upsert_hot_keywords(spark, log, table)
+    once = sorted(map(str, sinks.read_versioned_table(spark, table).collect()))
+    run_upsert_hot_keywords(spark, log, table)
+    twice = sorted(map(str, sinks.read_versioned_table(spark, table).collect()))
+    assert once == twice and len(once) > 0
