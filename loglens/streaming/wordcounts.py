@@ -2,7 +2,7 @@
 
 * ``start_interval_counts``: counts per (time interval, word), the interval
   being a per-second "batch" or a tumbling window of any size over any
-  timestamp column. Each micro-batch writes its partial counts idempotently;
+  timestamp column. Each micro-batch writes its partial counts exactly once;
   the result sums partials, so a row counts wherever and whenever it arrives,
   late or out of order, and the last interval is never held back.
 * ``start_event_time_windows``: Spark's own windowed aggregation with a
