@@ -162,5 +162,10 @@ def pagerank(
 
 
 def top_ranked(ranks: DataFrame, k: int = 10) -> DataFrame:
-    """The k highest ranks; ties by node ascending."""
-    return ranks.orderBy(F.desc("rank"), F.asc("node")).limit(k)
+    """The k highest ranks; ties by node ascending.
+
+    Equal ranks reached by summing in a different order can differ in their
+    last bits, so ranks are compared at 10 decimals (every rank is at least
+    1 - d, so that is well within a relative 1e-9) and such ties go by node.
+    """
+    return ranks.orderBy(F.round("rank", 10).desc(), F.asc("node")).limit(k).select("node", "rank")

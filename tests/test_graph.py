@@ -84,3 +84,10 @@ def test_edges_are_not_reshuffled_per_round(spark):
                 assert "Exchange" not in lines[i - 1], p
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_top_ranked_breaks_near_ties_by_node(spark):
+    ranks = spark.createDataFrame(
+        [("b", 1.0000000000000002), ("a", 1.0), ("c", 2.0), ("d", 0.5)], "node string, rank double"
+    )
+    assert [r["node"] for r in G.top_ranked(ranks, 3).collect()] == ["c", "a", "b"]
