@@ -32,4 +32,4 @@ def _rounds(n: int) -> str:
 # Ten chained rounds of rank propagation.
 PAGERANK_TEN_ROUNDS_SQL = _rounds(10) + "SELECT node, rank FROM r10 ORDER BY node"
 PAGERANK_ONE_ROUND_SQL = _rounds(1) + "SELECT node, rank FROM r1 ORDER BY node"
-PAGERANK_TOP_TEN_SQL = _rounds(10) + "SELECT node, rank FROM r10 ORDER BY rank DESC, node ASC LIMIT 10"
+PAGERANK_TOP_TEN_SQL = _rounds(10) + "SELECT node, rank FROM r10 ORDER BY round(rank, 10) DESC, node ASC LIMIT 10"
