@@ -209,3 +209,28 @@ def test_numbered_messages_token_counts(spark, tmp_path):
     batch_out, batch_ck = str(tmp_path / "b"), str(tmp_path / "bck")
     run_to_end(TP.start_topic_batch_counts(stream_files(spark, src, MSG_SCHEMA), batch_out, batch_ck))
     assert TP.topic_batch_totals_result(spark, batch_out).agg(F.sum("tokens")).first()[0] == 135_000
+
+
+def test_event_time_windows_resume_without_duplicates(spark, tmp_path):
+    src = str(tmp_path / "in")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    stage(spark, src, BATCHES[:2])
+    run_to_end(W.start_event_time_windows(source(spark, src), out, ck, "sent_at", "5 seconds", "0 seconds"))
+    stage(spark, src, BATCHES[2:])
+    run_to_end(W.start_event_time_windows(source(spark, src), out, ck, "sent_at", "5 seconds", "0 seconds"))
+    closed = as_counts(W.event_time_windows_result(spark, out, ck, drain_open=False))
+    assert closed == [(0, "a", 2), (0, "b", 2), (5, "a", 1), (10, "c", 1)]
+
+
+def test_topic_replay_resumes_once_per_message(spark, tmp_path):
+    src = str(tmp_path / "in")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    first = [("t", 0, i, str(i), f"m{i}", T0 + dt.timedelta(seconds=i)) for i in range(3)]
+    second = [("t", 0, i, None if i == 4 else str(i), f"m{i}", T0 + dt.timedelta(seconds=i)) for i in range(3, 6)]
+    spark.createDataFrame(first, MSG_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    run_to_end(TP.start_replay(stream_files(spark, src, MSG_SCHEMA), out, ck))
+    time.sleep(0.05)
+    spark.createDataFrame(second, MSG_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    run_to_end(TP.start_replay(stream_files(spark, src, MSG_SCHEMA), out, ck))
+    got = sorted(tuple(r) for r in TP.replay_result(spark, out).collect())
+    assert [r[2] for r in got] == [0, 1, 2, 3, 4, 5] and got[4][3] is None
