@@ -77,3 +77,21 @@ def test_upsert_job_rerun_leaves_table_unchanged(spark, sf0001, tmp_path):
     run_upsert_hot_keywords(spark, log, table)
     twice = sorted(map(str, sinks.read_versioned_table(spark, table).collect()))
     assert once == twice and len(once) > 0
+
+
+def test_read_lines_keeps_empty_lines(spark, tmp_path):
+    from loglens.operators import searchlog as S
+    from loglens.sources.lines import read_lines
+
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    (folder / "a.log").write_bytes(b"u1\t[tea]\r\n\r\nu2 [milk]\nu3\t[x]\n")
+    (folder / "b.log").write_bytes(b"u4\t[new york]\ru5")
+    lines = read_lines(spark, str(folder))
+    got = sorted((r["file_name"].rsplit("/", 1)[-1], r["line"]) for r in lines.collect())
+    assert got == [
+        ("a.log", ""), ("a.log", "u1\t[tea]"), ("a.log", "u2 [milk]"), ("a.log", "u3\t[x]"),
+        ("b.log", "u4\t[new york]"), ("b.log", "u5"),
+    ]
+    pairs = sorted(tuple(r) for r in S.distinct_searches(S.good_searches(lines)).collect())
+    assert pairs == [("u1", "tea"), ("u2", "milk"), ("u3", "x"), ("u4", "ne")]
