@@ -43,3 +43,10 @@ def leading_fields(line: Column, *, two: bool = True) -> Column:
     if two:
         cols.append(second_field(line).alias("_f2"))
     return F.inline(F.array(F.struct(*cols)))
+
+
+def position_columns(df) -> list[Column]:
+    """``file_name, byte_offset`` of each line, null where the input does not carry them
+    (e.g. lines read straight from text files have a file name but no offset)."""
+    wanted = (("file_name", "string"), ("byte_offset", "bigint"))
+    return [F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c) for c, t in wanted]

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.fields import leading_fields, unwrap
+from loglens.functions.fields import leading_fields, position_columns, unwrap
 from loglens.functions.strings import utf16_length
 
 NO_FIELDS, MISSING_KEYWORD, SHORT_KEYWORD = "no_fields", "missing_keyword", "short_keyword"
@@ -59,10 +59,9 @@ def good_searches(lines: DataFrame, line_col: str = "line", on_error: str = "dro
 
 def search_log_rejects(lines: DataFrame) -> DataFrame:
     """Every non-empty line the parser cannot take: ``file_name, byte_offset, line, reason``."""
-    return (
-        parse_search_log(lines)
-        .where(~F.col("status").isin("good", "empty"))
-        .select("file_name", "byte_offset", "line", F.col("status").alias("reason"))
+    parsed = parse_search_log(lines)
+    return parsed.where(~F.col("status").isin("good", "empty")).select(
+        *position_columns(parsed), "line", F.col("status").alias("reason")
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.fields import leading_fields
+from loglens.functions.fields import leading_fields, position_columns
 
 
 def parse_time_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -27,10 +27,9 @@ def good_time_lines(lines: DataFrame) -> DataFrame:
 
 
 def time_log_rejects(lines: DataFrame) -> DataFrame:
-    return (
-        parse_time_log(lines)
-        .where(F.col("status") == "no_fields")
-        .select("file_name", "byte_offset", "line", F.col("status").alias("reason"))
+    parsed = parse_time_log(lines)
+    return parsed.where(F.col("status") == "no_fields").select(
+        *position_columns(parsed), "line", F.col("status").alias("reason")
     )
 
 

@@ -95,3 +95,5 @@ def test_read_lines_keeps_empty_lines(spark, tmp_path):
     ]
     pairs = sorted(tuple(r) for r in S.distinct_searches(S.good_searches(lines)).collect())
     assert pairs == [("u1", "tea"), ("u2", "milk"), ("u3", "x"), ("u4", "ne")]
+    rejects = [(r["file_name"].rsplit("/", 1)[-1], r["byte_offset"], r["reason"]) for r in S.search_log_rejects(lines).collect()]
+    assert rejects == [("b.log", None, "missing_keyword")]
