@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loglens.functions.fields import position_columns
 from loglens.operators import searchlog as S
 from loglens.operators import timelog as T
 from loglens.operators.ranking import top_k
@@ -20,9 +21,6 @@ from loglens.streaming.batches import latest_batch, read_batches, write_batch
 from loglens.streaming.runner import start
 from loglens.streaming.wordcounts import latest_counts
 
-REJECT_COLUMNS = ["file_name", "byte_offset", "line", "reason"]
-
-
 def start_ingest(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Land good lines as ``file_name, byte_offset, actor, keyword`` rows and bad lines aside.
 
@@ -33,10 +31,11 @@ def start_ingest(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict
     def emit(batch: DataFrame, batch_id: int) -> None:
         parsed = S.parse_search_log(batch).persist()
         try:
-            good = parsed.where(F.col("status") == "good").select("file_name", "byte_offset", "actor", "keyword")
+            position = position_columns(parsed)
+            good = parsed.where(F.col("status") == "good").select(*position, "actor", "keyword")
             write_batch(good, f"{out_dir}/rows", batch_id)
             bad = parsed.where(~F.col("status").isin("good", "empty"))
-            write_batch(bad.select(*REJECT_COLUMNS[:3], F.col("status").alias("reason")), f"{out_dir}/rejects", batch_id)
+            write_batch(bad.select(*position, "line", F.col("status").alias("reason")), f"{out_dir}/rejects", batch_id)
         finally:
             parsed.unpersist()
 
