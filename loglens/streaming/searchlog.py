@@ -96,14 +96,27 @@ def keyword_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_hot_keywords(stream: DataFrame, out_dir: str, checkpoint: str, k: int = 100, trigger: dict | None = None) -> StreamingQuery:
     """Re-emit the top k keywords by distinct actors after each batch.
 
-    The running totals are a complete-mode aggregate; each batch ranks them with
-    a bounded top-k (per-task k best, then merged) and writes the list.
+    Totals only grow, so the k-th place never falls and a keyword can enter
+    the list only in a batch that changed its total. Each batch therefore
+    ranks just the previous list together with the totals that batch changed
+    (update mode), instead of every keyword's state: the work per batch is
+    bounded by the batch, not by the vocabulary.
     """
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        write_batch(top_k(batch, [F.desc("total"), F.desc("keyword")], k), f"{out_dir}/top", batch_id)
-
-    writer = streaming_keyword_counts(stream).writeStream.outputMode("complete").foreachBatch(emit)
+    top_path = f"{out_dir}/top"
+
+    def emit(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        previous_path = f"{top_path}/batch_id={batch_id - 1}"
+        if batch_id > 0 and path_exists(spark, f"{previous_path}/_SUCCESS"):
+            previous = spark.read.parquet(previous_path).select("keyword", "total")
+        else:
+            previous = spark.createDataFrame([], "keyword string, total bigint")
+        candidates = previous.unionByName(changed.select("keyword", "total")).groupBy("keyword").agg(
+            F.max("total").alias("total")
+        )
+        write_batch(top_k(candidates, [F.desc("total"), F.desc("keyword")], k), top_path, batch_id)
+
+    writer = streaming_keyword_counts(stream).writeStream.outputMode("update").foreachBatch(emit)
     return start(writer, checkpoint, trigger)
 
 

@@ -234,3 +234,23 @@ def test_topic_replay_resumes_once_per_message(spark, tmp_path):
     run_to_end(TP.start_replay(stream_files(spark, src, MSG_SCHEMA), out, ck))
     got = sorted(tuple(r) for r in TP.replay_result(spark, out).collect())
     assert [r[2] for r in got] == [0, 1, 2, 3, 4, 5] and got[4][3] is None
+
+
+
+def test_hot_keyword_list_follows_changed_totals(spark, tmp_path):
+    # Totals grow across batches and overtake each other; the list must always be the exact top 2.
+    batches = [
+        [("f1", 0, "a\t[x]"), ("f1", 1, "b\t[x]"), ("f1", 2, "a\t[y]")],
+        [("f2", 0, "b\t[y]"), ("f2", 1, "c\t[y]"), ("f2", 2, "a\t[z]")],
+        [("f3", 0, "b\t[z]"), ("f3", 1, "c\t[z]"), ("f3", 2, "d\t[z]"), ("f3", 3, "e\t[w]")],
+    ]
+    src = str(tmp_path / "in")
+    stage_log(spark, src, batches)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    run_to_end(SS.start_hot_keywords(stream_files(spark, src, LOG_SCHEMA, max_files_per_trigger=1), out, ck, k=2))
+    tops = spark.read.parquet(f"{out}/top")
+    per_batch = {
+        b: [(r["keyword"], r["total"]) for r in tops.where(F.col("batch_id") == b).orderBy(F.desc("total"), F.desc("keyword")).collect()]
+        for b in range(3)
+    }
+    assert per_batch == {0: [("x", 2), ("y", 1)], 1: [("y", 3), ("x", 2)], 2: [("z", 4), ("y", 3)]}
