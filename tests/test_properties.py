@@ -63,3 +63,31 @@ def test_counts_do_not_depend_on_partitioning(spark, sf001):
     # De-duplication is idempotent and the per-keyword totals add up to the pairs.
     pairs = S.distinct_searches(S.good_searches(log))
     assert pairs.count() == S.distinct_searches(pairs).count() == sum(total for _, total in results[0])
+
+
+LOG_ALPHABET = list("ab[]()x") + [" ", "\t", "\n", "\r", "\x0c", "\x0b", "\xa0", "　", "茶", "😀"]
+
+
+def parse_rule(line):
+    """(status, actor, keyword) by the log rule: fields are runs of non-[ \\t\\n\\r\\f] characters."""
+    if line == "":
+        return ("empty", None, None)
+    fields = [f for f in re.split(r"[ \t\n\r\x0c]+", line) if f]
+    if not fields:
+        return ("no_fields", None, None)
+    if len(fields) == 1:
+        return ("missing_keyword", None, None)
+    if len(fields[1]) < 3:
+        return ("short_keyword", None, None)
+    return ("good", fields[0], fields[1][1:-1])
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(st.text(alphabet=LOG_ALPHABET, max_size=14), min_size=1, max_size=40))
+def test_search_log_parse_matches_the_rule(spark, lines):
+    df = spark.createDataFrame([("f", i, s) for i, s in enumerate(lines)], "file_name string, byte_offset bigint, line string")
+    for row in S.parse_search_log(df).collect():
+        status, actor, keyword = parse_rule(row["line"])
+        assert row["status"] == status, repr(row["line"])
+        if status == "good":
+            assert (row["actor"], row["keyword"]) == (actor, keyword), repr(row["line"])
