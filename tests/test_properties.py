@@ -91,3 +91,40 @@ def test_search_log_parse_matches_the_rule(spark, lines):
         assert row["status"] == status, repr(row["line"])
         if status == "good":
             assert (row["actor"], row["keyword"]) == (actor, keyword), repr(row["line"])
+
+
+COUNT_ALPHABET = list("k9+-0 .") + ["\t", "\x0b", "\x01"]
+CONTROL = "".join(chr(c) for c in range(0x21))
+
+
+def java_int(text):
+    if re.fullmatch(r"[+-]?[0-9]+", text) is None:
+        return None
+    value = int(text)
+    return value if -(2**31) <= value < 2**31 else None
+
+
+def lenient_rule(line, count_first):
+    fields = line.split("\t")
+    while fields and fields[-1] == "":
+        fields.pop()
+    if len(fields) < 2:
+        return None
+    f1, f2 = fields[0].strip(CONTROL), fields[1].strip(CONTROL)
+    count, key = (f1, f2) if count_first else (f2, f1)
+    return (key, java_int(count) or 0)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(st.text(alphabet=COUNT_ALPHABET, max_size=10), min_size=1, max_size=40))
+def test_count_parsers_match_their_rules(spark, lines):
+    from loglens.operators import countfiles as C
+
+    df = spark.createDataFrame([("hot/x", i, s) for i, s in enumerate(lines)], "file_name string, byte_offset bigint, line string")
+    for count_first in (True, False):
+        got = [tuple(r) for r in C.parse_counts_lenient(df.orderBy("byte_offset"), count_first, "key").collect()]
+        want = [t for t in (lenient_rule(s, count_first) for s in lines) if t is not None]
+        assert got == want
+    bad = {r["line"] for r in C.strict_rejects(df).collect()}
+    want_bad = {s for s in lines if s.strip(CONTROL) and "\t" in s and java_int(s.split("\t", 1)[1]) is None}
+    assert bad == want_bad
