@@ -32,7 +32,8 @@ def under(prefix: str) -> Column:
 def _strict_parts(line: Column):
     used = (trim_control(line) != "") & line.contains("\t")
     key = F.substring_index(line, "\t", 1)
-    count_text = F.split(line, "\t", 2).getItem(1)
+    # get() tolerates a missing element (null), where [] raises under ANSI mode.
+    count_text = F.get(F.split(line, "\t", 2), 1)
     return used, key, count_text
 
 
