@@ -58,8 +58,7 @@ def word_count_space(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_words_whitespace(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k most frequent white-space-separated words, rendered as ``(total,word)``."""
-    top = run_top_words(_lines(spark, tables_dir), "whitespace", new_work_dir(spark, "top_words_whitespace"), k)
-    return top
+    return run_top_words(_lines(spark, tables_dir), "whitespace", new_work_dir(spark, "top_words_whitespace"), k)
 
 
 def word_count_word(spark: SparkSession, tables_dir: str) -> DataFrame:
