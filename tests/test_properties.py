@@ -128,3 +128,24 @@ def test_count_parsers_match_their_rules(spark, lines):
     bad = {r["line"] for r in C.strict_rejects(df).collect()}
     want_bad = {s for s in lines if s.strip(CONTROL) and "\t" in s and java_int(s.split("\t", 1)[1]) is None}
     assert bad == want_bad
+
+
+def clock_hour(label):
+    m = re.fullmatch(r"(\d{1,2}):(\d{2}):(\d{2})(\.\d+)?", label)
+    if not m or not m.group(1).isascii() or not m.group(2).isascii() or not m.group(3).isascii():
+        return None
+    h, mi, se = int(m.group(1)), int(m.group(2)), int(m.group(3))
+    return h if h < 24 and mi < 60 and se < 60 else None
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(labels=st.lists(st.text(alphabet=list("0123456789:.x"), min_size=1, max_size=12), min_size=1, max_size=40))
+def test_hourly_volume_matches_clock_rule(spark, labels):
+    from collections import Counter
+
+    from loglens.operators import timelog as T
+
+    df = spark.createDataFrame([("t", i, f"{s} actor") for i, s in enumerate(labels)], "file_name string, byte_offset bigint, line string")
+    got = {r["hour"]: r["searches"] for r in T.hourly_volume(T.good_time_lines(df)).collect()}
+    want = Counter(h for h in map(clock_hour, labels) if h is not None)
+    assert got == dict(want)
