@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -90,6 +90,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """The rows written to a fresh folder as Parquet and read back, which cuts their lineage.
+
+    Unlike ``checkpoint()`` the files are compressed, so this suits large tables.
+    """
+    path = new_work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job (stream checkpoints and outputs)."""
     return f"{checkpoint_root(spark)}/loglens/{job}/{uuid.uuid4().hex}"
