@@ -18,24 +18,4 @@ def tab_line(*cols: Column) -> Column:
     return F.concat_ws("\t", *[c.cast("string") for c in cols])
 
 
-# Display forms printed by stream jobs: a named record and a labelled log line.
-RECORD_NAME = "WordWithCount"
-LOG_LABELS = ("Word:", ",Count:")
-
-
-def record_line(word: Column, total: Column, name: str = RECORD_NAME) -> Column:
-    """``WordWithCount(word,total)``: a record's text form."""
-    return F.concat(F.lit(f"{name}("), word, F.lit(","), total.cast("string"), F.lit(")"))
-
-
-def log_line(word: Column, total: Column) -> Column:
-    """``Word:word,Count:total``: the labelled line a running counter logs."""
-    return F.concat(F.lit(LOG_LABELS[0]), word, F.lit(LOG_LABELS[1]), total.cast("string"))
-
-
-STYLES = {
-    "tuple": lambda w, n: tuple_line(w, n),
-    "colon": colon_line,
-    "record": record_line,
-    "log": log_line,
-}
+STYLES = {"tuple": tuple_line, "colon": colon_line}

@@ -13,9 +13,11 @@ every src starts at 1.0; each round every ranked node with links sends
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.session import checkpoint_root
+
 
 def adjacency_edges(graph: DataFrame) -> DataFrame:
     """``src, pos, dst, out_degree``: one row per link; empty lists give none."""
@@ -53,20 +55,16 @@ def dangling_targets(graph: DataFrame) -> DataFrame:
     return per_node.where(~F.col("has_row") & (F.col("links") > 0)).select("node", "links")
 
 
-def rank_contributions(edges: DataFrame, ranks: DataFrame, chunks: DataFrame | None = None) -> DataFrame:
+def rank_contributions(edges: DataFrame, ranks: DataFrame, chunks: DataFrame) -> DataFrame:
     """``dst, contribution``: each ranked source sends rank / out-degree along each link.
 
-    The rank side is node-sized: it is hashed and the edges stream past it, so
-    the edges keep their partitioning and are never sorted or shuffled. With
-    chunked sources, each rank is first fanned out to the node's chunks (both
-    tables are partitioned by node, so that join needs no shuffle).
+    Each rank is first fanned out to the chunks of the node's links. Both tables
+    are partitioned by node, so that needs no shuffle, and the result is
+    node-sized. The edges are partitioned and sorted for the second join, which
+    is a merge join: it spills where memory is short.
     """
-    if chunks is None:
-        side = ranks.hint("shuffle_hash")
-        cond = edges["src"] == side["node"]
-    else:
-        side = ranks.join(chunks.hint("shuffle_hash"), "node").hint("shuffle_hash")
-        cond = (edges["src"] == side["node"]) & (edges["chunk"] == side["chunk"])
+    side = ranks.join(chunks.hint("merge"), "node").hint("merge")
+    cond = (edges["src"] == side["node"]) & (edges["chunk"] == side["chunk"])
     return edges.join(side, cond).select("dst", (F.col("rank") / F.col("out_degree")).alias("contribution"))
 
 
@@ -77,41 +75,38 @@ def rank_step(contributions: DataFrame, damping: float = 0.85) -> DataFrame:
     )
 
 
-def _rank_round(edges: DataFrame, chunks: DataFrame | None, ranks: DataFrame, damping: float) -> DataFrame:
-    return rank_step(rank_contributions(edges, ranks, chunks), damping)
-
-
-def link_tables(graph: DataFrame, parts: int, links_per_chunk: int | None) -> tuple[DataFrame, DataFrame | None]:
+def link_tables(graph: DataFrame, parts: int, links_per_chunk: int) -> tuple[DataFrame, DataFrame]:
     """The persisted loop invariants of PageRank.
 
-    Without ``links_per_chunk``: ``edges (src, dst, out_degree)`` partitioned by
-    src, and no chunk table. With it: ``edges (src, chunk, dst, out_degree)``
-    partitioned by (src, chunk), where a chunk holds at most that many of a
-    source's links, and ``chunks (node, chunk)`` partitioned by node.
+    ``edges (src, chunk, dst, out_degree)``, partitioned and sorted by (src,
+    chunk), where a chunk holds at most ``links_per_chunk`` of a source's links,
+    and ``chunks (node, chunk)``, partitioned and sorted by node.
     """
     linked = graph.where(F.size("dsts") > 0)
-    if links_per_chunk is None:
-        edges = (
-            linked.select("src", F.explode("dsts").alias("dst"), F.size("dsts").alias("out_degree"))
-            .repartition(parts, "src")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        return edges, None
     edges = (
         linked.select("src", F.posexplode("dsts").alias("pos", "dst"), F.size("dsts").alias("out_degree"))
         .select("src", F.floor(F.col("pos") / links_per_chunk).cast("int").alias("chunk"), "dst", "out_degree")
-        .repartition(parts, "src", "chunk")
+        .repartition(parts, "src", "chunk").sortWithinPartitions("src", "chunk")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     last_chunk = F.floor((F.size("dsts") - 1) / links_per_chunk).cast("int")
     chunks = (
         linked.select(F.col("src").alias("node"), F.explode(F.sequence(F.lit(0), last_chunk)).alias("chunk"))
-        .repartition(parts, "node")
+        .repartition(parts, "node").sortWithinPartitions("node")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     return edges, chunks
 
 
+def one_round(graph: DataFrame, damping: float = 0.85) -> DataFrame:
+    """``node, rank`` after one round from rank 1.0 everywhere, sorted by node.
+
+    Every source sends one over its out-degree, so nothing has to be joined.
+    """
+    sent = adjacency_edges(graph).select("dst", (1 / F.col("out_degree")).alias("contribution"))
+    return rank_step(sent, damping).orderBy("node")
+
+
 def pagerank(
     graph: DataFrame,
     rounds: int = 10,
@@ -122,50 +117,46 @@ def pagerank(
 ) -> DataFrame:
     """``node, rank`` after a fixed number of rounds.
 
-    The edge table is the loop invariant, built and persisted once,
-    hash-partitioned by source. Each round meets it with a shuffled hash join
-    built on the node-sized rank table, whose partitioning by node comes
-    straight from the previous round's aggregation: the edges are never
-    re-shuffled or sorted. Contributions are summed with map-side partial
-    aggregation, so hub targets collapse per task.
-
-    Sources with more than ``links_per_chunk`` links would make one task carry
-    all of their edges, so the largest out-degree is read first (one aggregate
-    over the list sizes). If some source exceeds it, links are cut into chunks
-    of at most that many, edges are partitioned by (source, chunk) and each
-    round fans the ranks out to the chunks before the join; a page holding a
-    third of all links then spreads over many tasks.
+    The edge table is the loop invariant, built and persisted once, partitioned
+    and sorted by source and chunk: every source's links are cut into chunks of
+    at most ``links_per_chunk``, so a page holding a third of all links spreads
+    over many tasks. Each round fans the node-sized rank table out to the chunks
+    and merges it with the edges, which are never shuffled or sorted again.
+    Contributions are summed with map-side partial aggregation, so hub targets
+    collapse per task.
 
     Every ``checkpoint_every`` rounds the ranks are checkpointed to the
     session's reliable checkpoint folder, keeping the plan and lineage bounded
     and letting a lost executor resume from there.
     """
     spark = graph.sparkSession
-    from loglens.session import checkpoint_root
-
     checkpoint_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    max_degree = graph.agg(F.max(F.size("dsts"))).first()[0] or 0
-    edges, chunks = link_tables(graph, parts, links_per_chunk if max_degree > links_per_chunk else None)
+    edges, chunks = link_tables(graph, int(spark.conf.get("spark.sql.shuffle.partitions")), links_per_chunk)
     ranks = graph.select(F.col("src").alias("node"), F.lit(1.0).alias("rank"))
     try:
         for i in range(1, rounds + 1):
-            ranks = _rank_round(edges, chunks, ranks, damping)
+            ranks = rank_step(rank_contributions(edges, ranks, chunks), damping)
             if checkpoint_every and i % checkpoint_every == 0 and i < rounds:
                 ranks = ranks.checkpoint(eager=True)
         ranks = ranks.checkpoint(eager=True) if rounds else ranks
     finally:
         edges.unpersist()
-        if chunks is not None:
-            chunks.unpersist()
+        chunks.unpersist()
     return ranks.orderBy("node") if sort else ranks
 
 
-def top_ranked(ranks: DataFrame, k: int = 10) -> DataFrame:
+def top_ranked(ranks: DataFrame, k: int = 10, tolerance: float = 1e-9) -> DataFrame:
     """The k highest ranks; ties by node ascending.
 
-    Equal ranks reached by summing in a different order can differ in their
-    last bits, so ranks are compared at 10 decimals (every rank is at least
-    1 - d, so that is well within a relative 1e-9) and such ties go by node.
+    Equal ranks summed in a different order can differ in their last bits, so
+    ranks within ``tolerance`` of each other, relative to their size, are tied.
+    Only the distinct rank values down to the k-th are compared one by one.
     """
-    return ranks.orderBy(F.round("rank", 10).desc(), F.asc("node")).limit(k).select("node", "rank")
+    lowest = ranks.orderBy(F.desc("rank")).limit(k).agg(F.min("rank")).first()[0]
+    if lowest is None:
+        return ranks.select("node", "rank")
+    values = ranks.where(F.col("rank") >= lowest * (1 - tolerance)).select("rank").distinct()
+    downwards = Window.orderBy(F.desc("rank"))
+    lower = F.coalesce(F.col("rank") < F.lag("rank").over(downwards) * (1 - tolerance), F.lit(False))
+    placed = values.withColumn("lower", lower.cast("int")).withColumn("place", F.sum("lower").over(downwards))
+    return ranks.join(placed, "rank").orderBy("place", "node").limit(k).select("node", "rank")

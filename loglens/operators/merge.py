@@ -6,20 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def replace_matching(existing: DataFrame, new_rows: DataFrame, key: str, new_rows_bound: int | None = None) -> DataFrame:
+def replace_matching(existing: DataFrame, new_rows: DataFrame, key: str) -> DataFrame:
     """``existing`` minus rows whose ``key`` equals a new key, plus ``new_rows``.
 
     Other existing rows stay as they are, repeats and null values included; a
     null key never matches. Applying it again with the same new rows gives the
-    same table, so a rerun is harmless.
-
-    When the caller knows the new rows are few (``new_rows_bound``, e.g. a
-    top-k result) their keys are broadcast, so the existing table is filtered
-    where it lies, however its keys are skewed; otherwise Spark picks the join
-    by size and adaptive execution splits skewed key ranges.
+    same table, so a rerun is harmless. ``new_rows`` is read twice: store it
+    first if it is costly to compute. Spark picks the join by size.
     """
     keys = new_rows.select(F.col(key).alias("_new_key")).where(F.col("_new_key").isNotNull()).distinct()
-    if new_rows_bound is not None and new_rows_bound <= 100_000:
-        keys = F.broadcast(keys)
     kept = existing.join(keys, existing[key] == keys["_new_key"], "left_anti")
     return kept.unionByName(new_rows.select(*existing.columns))

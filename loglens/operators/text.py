@@ -70,7 +70,7 @@ def render_counts(counts: DataFrame) -> DataFrame:
 
 
 def render(counts: DataFrame, style: str = "tuple", word: str = "word", total: str = "total") -> DataFrame:
-    """One ``line`` per count row in a display style: ``tuple``, ``colon``, ``record`` or ``log``."""
+    """One ``line`` per count row in a display style: ``tuple`` or ``colon``."""
     if style not in STYLES:
         raise ValueError(f"unknown style {style!r}; choose one of {sorted(STYLES)}")
     return counts.select(STYLES[style](F.col(word), F.col(total)).alias("line"))

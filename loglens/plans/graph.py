@@ -19,7 +19,7 @@ def pagerank(spark: SparkSession, tables_dir: str, rounds: int = 10) -> DataFram
 
 def pagerank_one_round(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One round of rank propagation: every ranked source sends rank / out-degree along each link."""
-    return G.pagerank(_graph(spark, tables_dir), rounds=1)
+    return G.one_round(_graph(spark, tables_dir))
 
 
 def pagerank_top_nodes(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

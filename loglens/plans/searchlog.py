@@ -6,19 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators import searchlog as S
-from loglens.operators.merge import replace_matching
 from loglens.operators.ranking import top_k_distinct_counts, top_n_per_group, top_words
 from loglens.operators.sketches import approx_distinct, approx_distinct_per_group, heavy_hitters
-from loglens.session import new_work_dir
-from loglens.sources.sinks import (
-    append_rows,
-    read_delimited,
-    read_rows,
-    read_versioned_table,
-    replace_rows,
-    replace_versioned_table,
-    write_delimited,
-)
+from loglens.session import new_work_dir, stored
+from loglens.sources.sinks import append_once, merge_rows, read_delimited, write_delimited, read_versioned_table, replace_versioned_table
 from loglens.sources.tables import read_table
 
 
@@ -58,16 +49,11 @@ def hot_keywords(lines: DataFrame, k: int = 100) -> DataFrame:
 def run_hot_keywords_report(spark: SparkSession, lines: DataFrame, table, out_dir: str, k: int = 100) -> DataFrame:
     """Append ``key_word(word, total int)`` rows to ``table`` (a folder or a ``JdbcTable``).
 
-    Bad lines go aside under ``out_dir/rejects``. A rerun appends again (no
-    upsert). The rows are computed once, kept under ``out_dir/appended`` and
-    returned from there.
+    Bad lines go aside under ``out_dir/rejects``, in a folder per run. Every run
+    appends its rows (no upsert), as its last step, and returns them.
     """
     rows = hot_keywords(lines, k).select(F.col("keyword").alias("word"), F.col("total").cast("int").alias("total"))
-    path = f"{out_dir}/appended"
-    rows.write.mode("errorifexists").parquet(path)
-    append_rows(spark.read.parquet(path), table, "word VARCHAR(1024), total INT")
-    S.search_log_rejects(lines).write.mode("errorifexists").parquet(f"{out_dir}/rejects")
-    return spark.read.parquet(path)
+    return append_once(rows, S.search_log_rejects(lines), table, out_dir, "word VARCHAR(1024), total INT")
 
 
 # --- registered jobs -------------------------------------------------------
@@ -113,10 +99,10 @@ def average_keyword_length(spark: SparkSession, tables_dir: str, label: str = "2
     )
 
 
-def hot_keywords_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top 100 distinct totals with one keyword each, appended to a keyword table."""
+def hot_keywords_report(spark: SparkSession, tables_dir: str, k: int = 100, table: str | None = None) -> DataFrame:
+    """Top k distinct totals with one keyword each, appended to a keyword table (by default a new one)."""
     out = new_work_dir(spark, "hot_keywords_report")
-    appended = run_hot_keywords_report(spark, _log(spark, tables_dir), f"{out}/key_word", out)
+    appended = run_hot_keywords_report(spark, _log(spark, tables_dir), table or f"{out}/key_word", out, k)
     return appended.select(F.col("total").cast("bigint"), F.col("word").alias("keyword")).orderBy("total")
 
 
@@ -129,13 +115,11 @@ def hot_keywords_keep_ties(spark: SparkSession, tables_dir: str, k: int = 100) -
 def run_upsert_hot_keywords(spark: SparkSession, lines: DataFrame, table, k: int = 100) -> None:
     """Merge the hot-keyword result into ``table`` (a versioned folder or a ``JdbcTable``).
 
-    Existing rows of the new words are replaced, all others kept; the merged
-    contents are computed and committed before the switch, which is atomic
-    (a new folder version, or one database transaction).
+    Existing rows of the new words are replaced, all others kept, in one switch:
+    a new folder version, or one database transaction.
     """
     new_rows = hot_keywords(lines, k).select(F.col("keyword").alias("word"), F.col("total").cast("int").alias("total"))
-    merged = replace_matching(read_rows(spark, table), new_rows, "word", new_rows_bound=k)
-    replace_rows(spark, merged, table)
+    merge_rows(stored(new_rows, "new_hot_keywords"), table, "word")
 
 
 def upsert_hot_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:

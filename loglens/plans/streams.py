@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.session import new_work_dir
-from loglens.sources.tables import read_table, stream_table
+from loglens.session import new_work_dir, stored
+from loglens.sources.sinks import write_topic
+from loglens.sources.tables import read_table, stage_by_time, stream_table
 from loglens.streaming import searchlog as SS
 from loglens.streaming import topics as TP
 from loglens.streaming import wordcounts as W
@@ -27,63 +28,55 @@ def _dirs(spark: SparkSession, job: str) -> tuple[str, str]:
 # --- line stream -----------------------------------------------------------
 
 
-def _interval_job(spark, tables_dir, job, time_col, size, kind, start_name="window_start", top_n=None, closed_after=None,
-                  table="socket_lines", text_col="line"):
-    """Run the exact per-interval counts; with ``closed_after`` also the live closed-window output.
+def _interval_job(spark, tables_dir, job, time_col, size, kind, start_name="window_start", table="socket_lines", text_col="line"):
+    """Count per interval to the end of the input, then write each interval's result once and return it.
 
-    The live output is Spark's watermark aggregation in append mode: each window
-    is written once, when the watermark (latest time seen minus ``closed_after``)
-    passes its end, under ``out/closed``. Rows later than that are left out of
-    that early output but still counted in the exact result from the partials.
+    Every interval is closed when the input ends, so no row is too late.
     """
     out, ck = _dirs(spark, job)
-    queries = [W.start_interval_counts(stream_table(spark, tables_dir, table), out, ck, time_col, size, kind, text_col,
-                                       start_name, top_n)]
-    if closed_after is not None:
-        queries.append(W.start_event_time_windows(stream_table(spark, tables_dir, table), out, ck + "-closed", time_col,
-                                                  size, closed_after, kind, text_col))
-    run_to_end(*queries)
-    return out
+    run_to_end(W.start_interval_counts(stream_table(spark, tables_dir, table), out, ck, time_col, size, kind, text_col, start_name))
+    return stored(W.interval_counts_result(spark, out, start_name), job)
 
 
 def socket_batch_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Single-space tokens counted within each one-second batch of arrival time."""
-    out = _interval_job(spark, tables_dir, "socket_batch_word_counts", "received_at", "1 second", "space", "batch_start", 10)
-    return W.interval_counts_result(spark, out, "batch_start")
+    """Single-space tokens counted within each one-second batch of arrival time; prints each batch's ten most frequent."""
+    counts = _interval_job(spark, tables_dir, "socket_batch_word_counts", "received_at", "1 second", "space", "batch_start")
+    W.print_top(W.top_per_interval(counts, "batch_start", 10), "batch_start")
+    return counts
 
 
 def socket_batch_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most frequent single-space tokens of each one-second batch."""
-    out = _interval_job(spark, tables_dir, "socket_batch_top_words", "received_at", "1 second", "space", "batch_start")
-    return W.top_per_interval(W.interval_counts_result(spark, out, "batch_start"), "batch_start", 10)
+    counts = _interval_job(spark, tables_dir, "socket_batch_top_words", "received_at", "1 second", "space", "batch_start")
+    return W.top_per_interval(counts, "batch_start", 10)
 
 
 def socket_window_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-character white-space tokens per 5-second tumbling window of arrival time."""
-    out = _interval_job(spark, tables_dir, "socket_window_word_counts", "received_at", "5 seconds", "whitespace_char",
-                        closed_after="10 seconds")
-    return W.interval_counts_result(spark, out)
+    return _interval_job(spark, tables_dir, "socket_window_word_counts", "received_at", "5 seconds", "whitespace_char")
 
 
 def socket_window_word_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-character white-space tokens per one-hour tumbling window of arrival time."""
-    out = _interval_job(spark, tables_dir, "socket_window_word_counts_hourly", "received_at", "1 hour", "whitespace_char",
-                        closed_after="10 seconds")
-    return W.interval_counts_result(spark, out)
+    return _interval_job(spark, tables_dir, "socket_window_word_counts_hourly", "received_at", "1 hour", "whitespace_char")
 
 
 def sent_time_window_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per 5-second window of the sender's event time, late rows included."""
-    out = _interval_job(spark, tables_dir, "sent_time_window_word_counts", "sent_at", "5 seconds", "whitespace_char",
-                        closed_after="2 minutes")
-    return W.interval_counts_result(spark, out)
+    return _interval_job(spark, tables_dir, "sent_time_window_word_counts", "sent_at", "5 seconds", "whitespace_char")
+
 
+def event_time_window_word_counts(spark: SparkSession, tables_dir: str, steps: int = 16) -> DataFrame:
+    """Per 5-second window of sender time with a zero-delay watermark: late rows are dropped.
 
-def event_time_window_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per 5-second window of sender time with a zero-delay watermark: late rows are dropped."""
+    The lines are replayed in order of arrival, in ``steps`` micro-batches of
+    equal time. Spark moves the watermark between micro-batches, so a row is
+    dropped if its window had closed before the last one began.
+    """
     out, ck = _dirs(spark, "event_time_window_word_counts")
-    stream = stream_table(spark, tables_dir, "socket_lines")
-    run_to_end(W.start_event_time_windows(stream, out, ck, "sent_at", "5 seconds", "0 seconds"))
+    lines = read_table(spark, tables_dir, "socket_lines")
+    arrivals = stage_by_time(lines, "received_at", f"{out}/arrivals", steps)
+    run_to_end(W.start_event_time_windows(arrivals, out, ck, "sent_at", "5 seconds", "0 seconds"))
     return W.event_time_windows_result(spark, out, ck)
 
 
@@ -172,9 +165,8 @@ def topic_running_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def topic_window_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-character white-space tokens per 5-second window of broker time, every message counted."""
-    out = _interval_job(spark, tables_dir, "topic_window_word_counts", "ts", "5 seconds", "whitespace_char",
-                        closed_after="1 minute", table="topic_messages", text_col="value")
-    return W.interval_counts_result(spark, out)
+    return _interval_job(spark, tables_dir, "topic_window_word_counts", "ts", "5 seconds", "whitespace_char",
+                         table="topic_messages", text_col="value")
 
 
 def replay_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,10 +176,12 @@ def replay_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TP.replay_result(spark, out)
 
 
-def publish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The keyed messages a publish of the line stream sends (one per line).
+def publish_messages(spark: SparkSession, tables_dir: str, brokers: str | None = None, topic: str | None = None) -> DataFrame:
+    """Send one keyed message per line to a topic; returns the messages.
 
-    Publishing itself is ``loglens.sources.sinks.write_topic`` (batch) or
-    ``loglens.sources.streams.publish_stream`` with broker addresses as options.
+    Without brokers and a topic they are only returned.
     """
-    return TP.messages_for_publish(read_table(spark, tables_dir, "socket_lines"))
+    messages = TP.messages_for_publish(read_table(spark, tables_dir, "socket_lines"))
+    if brokers and topic:
+        write_topic(messages, brokers, topic)
+    return messages

@@ -9,23 +9,21 @@ from loglens.functions.render import tuple_line
 from loglens.operators import text as X
 from loglens.operators.ranking import top_words
 from loglens.operators.sketches import approx_distinct
-from loglens.session import new_work_dir
-from loglens.sources.sinks import read_latest_text, read_sequence_file, write_sequence_file, write_tuple_text
-from loglens.sources.tables import read_table, spread
+from loglens.session import new_work_dir, stored
+from loglens.sources.sinks import write_sequence_file, write_tuple_text
+from loglens.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "text_lines"))
+    return read_table(spark, tables_dir, "text_lines")
 
 
-def run_word_count_space(lines: DataFrame, out_dir: str) -> None:
-    """Single-space token counts saved as a SequenceFile (Text, IntWritable) and as ``(word,total)`` lines."""
-    counts = X.word_counts(lines, "space").persist()
-    try:
-        write_sequence_file(counts, f"{out_dir}/counts.seq")
-        write_tuple_text(counts, f"{out_dir}/rendered", "word", "total")
-    finally:
-        counts.unpersist()
+def run_word_count_space(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Single-space token counts saved as a SequenceFile (Text, IntWritable) and as ``(word,total)`` lines; returns them."""
+    counts = stored(X.word_counts(lines, "space"), "word_counts")
+    write_sequence_file(counts, f"{out_dir}/counts.seq")
+    write_tuple_text(counts, f"{out_dir}/rendered", "word", "total")
+    return counts
 
 
 def run_word_count_word(lines: DataFrame, out_dir: str) -> None:
@@ -35,15 +33,15 @@ def run_word_count_word(lines: DataFrame, out_dir: str) -> None:
 
 def run_top_words(lines: DataFrame, kind: str, out_dir: str, k: int = 10) -> DataFrame:
     """Top k words rendered as ``(total,word)`` lines; returns the ranked rows."""
-    top = top_words(X.word_counts(lines, kind), k)
-    top.select(tuple_line(F.col("total"), F.col("word")).alias("value")).coalesce(1).write.mode("errorifexists").text(out_dir)
+    top = stored(top_words(X.word_counts(lines, kind), k).coalesce(1), "top_words").coalesce(1)
+    top.select(tuple_line(F.col("total"), F.col("word")).alias("value")).write.mode("errorifexists").text(out_dir)
     return top
 
 
 def _read_tuple_text(spark: SparkSession, path: str) -> DataFrame:
     # "(word,total)": the total follows the last comma; the word may hold commas.
     body = F.expr("substr(value, 2, length(value) - 2)")
-    return read_latest_text(spark, path).select(
+    return spark.read.text(path).select(
         F.regexp_extract(body, r"^(.*),(-?[0-9]+)$", 1).alias("word"),
         F.regexp_extract(body, r"^(.*),(-?[0-9]+)$", 2).cast("bigint").alias("total"),
     )
@@ -52,8 +50,7 @@ def _read_tuple_text(spark: SparkSession, path: str) -> DataFrame:
 def word_count_space(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of single-space tokens, saved as a key/value SequenceFile."""
     out = new_work_dir(spark, "word_count_space")
-    run_word_count_space(_lines(spark, tables_dir), out)
-    return read_sequence_file(spark, f"{out}/counts.seq")
+    return run_word_count_space(_lines(spark, tables_dir), out)
 
 
 def top_words_whitespace(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

@@ -6,18 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators import timelog as T
-from loglens.operators.merge import replace_matching
 from loglens.operators.ranking import top_k
-from loglens.session import new_work_dir
-from loglens.sources.sinks import (
-    append_rows,
-    read_delimited,
-    read_rows,
-    read_versioned_table,
-    replace_rows,
-    replace_versioned_table,
-    write_delimited,
-)
+from loglens.session import new_work_dir, stored
+from loglens.sources.sinks import append_once, merge_rows, read_delimited, write_delimited, read_versioned_table, replace_versioned_table
 from loglens.sources.tables import read_table
 
 
@@ -34,14 +25,11 @@ def run_time_counts(lines: DataFrame, out_dir: str) -> None:
 def run_time_report(spark: SparkSession, lines: DataFrame, table, out_dir: str) -> DataFrame:
     """Append ``count_time(time, total int)`` rows to ``table`` (a folder or a ``JdbcTable``).
 
-    Bad lines go aside under ``out_dir/rejects``; a rerun appends again.
+    Bad lines go aside under ``out_dir/rejects``, in a folder per run. Every run
+    appends its rows, as its last step, and returns them.
     """
     rows = T.time_counts(T.good_time_lines(lines)).select("time", F.col("total").cast("int").alias("total"))
-    path = f"{out_dir}/appended"
-    rows.write.mode("errorifexists").parquet(path)
-    append_rows(spark.read.parquet(path), table, "time VARCHAR(64), total INT")
-    T.time_log_rejects(lines).write.mode("errorifexists").parquet(f"{out_dir}/rejects")
-    return spark.read.parquet(path)
+    return append_once(rows, T.time_log_rejects(lines), table, out_dir, "time VARCHAR(64), total INT")
 
 
 def time_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,10 +39,10 @@ def time_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_delimited(spark, f"{out}/counts", ["time", "total"]).select("time", F.col("total").cast("bigint"))
 
 
-def time_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts per label appended to a time-count table; returns the appended rows."""
+def time_report(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Counts per label appended to a time-count table (by default a new one); returns the appended rows."""
     out = new_work_dir(spark, "time_report")
-    appended = run_time_report(spark, _log(spark, tables_dir), f"{out}/count_time", out)
+    appended = run_time_report(spark, _log(spark, tables_dir), table or f"{out}/count_time", out)
     return appended.select("time", F.col("total").cast("bigint"))
 
 
@@ -67,7 +55,7 @@ def busiest_times(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFram
 def run_upsert_time_counts(spark: SparkSession, lines: DataFrame, table) -> None:
     """Merge new per-label counts into ``table`` (a versioned folder or a ``JdbcTable``) atomically."""
     new_rows = T.time_counts(T.good_time_lines(lines)).select("time", F.col("total").cast("int").alias("total"))
-    replace_rows(spark, replace_matching(read_rows(spark, table), new_rows, "time"), table)
+    merge_rows(stored(new_rows, "new_time_counts"), table, "time")
 
 
 def upsert_time_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,13 +53,12 @@ def scale_conf(input_bytes: int, total_cores: int, partition_bytes: int = 128 <<
     Scan splits are ``partition_bytes`` each. The shuffles move pruned columns
     after map-side partial aggregation, typically well under a quarter of the
     raw line bytes, so the shuffle starts with one partition per
-    ``partition_bytes`` of a quarter of the input, at least two per core and at
-    most a hundred per core (more would multiply shuffle blocks for little
-    gain). Adaptive execution then coalesces partitions that turn out small and
+    ``partition_bytes`` of a quarter of the input and at least two per core.
+    Adaptive execution then coalesces partitions that turn out small and
     splits skewed ones, so every task fits in executor memory.
     """
     wanted = input_bytes // 4 // partition_bytes
-    partitions = max(2 * total_cores, min(wanted, 100 * total_cores))
+    partitions = max(2 * total_cores, wanted)
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.render import tab_line, tuple_line
+from loglens.operators.merge import replace_matching
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
@@ -27,19 +28,19 @@ def write_delimited(df: DataFrame, path: str, sort_by: list[str] | None = None)
     out.select(tab_line(*[F.col(c) for c in df.columns]).alias("value")).write.mode("errorifexists").text(path)
 
 
-def write_tuple_text(df: DataFrame, path: str, first: str, second: str) -> str:
-    """Write ``(first,second)`` lines as the newest version of the output folder ``path``.
+def write_tuple_text(df: DataFrame, path: str, first: str, second: str) -> None:
+    """Write ``(first,second)`` lines to the text folder ``path`` in place of earlier output.
 
-    Each run commits a new ``v-N`` folder and readers (``read_latest_text``)
-    take the newest committed one, so a run replaces earlier output without
-    deleting anything; a failed run leaves the previous output current.
+    The lines are written beside it first and then take its name, so a failed
+    run leaves the folder as it was. Earlier output isn't deleted: it stays under
+    ``path`` with ``.replaced-`` and an id added.
     """
-    return write_next_version(df.select(tuple_line(F.col(first), F.col(second)).alias("value")), path, "text")
-
-
-def read_latest_text(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the newest committed version written by ``write_tuple_text``."""
-    return spark.read.text(latest_version_path(spark, path))
+    spark, run = df.sparkSession, uuid.uuid4().hex
+    new = f"{path.rstrip('/')}.new-{run}"
+    df.select(tuple_line(F.col(first), F.col(second)).alias("value")).write.mode("errorifexists").text(new)
+    if path_exists(spark, path):
+        _rename(spark, path, f"{path.rstrip('/')}.replaced-{run}")
+    _rename(spark, new, path)
 
 
 def read_delimited(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
@@ -91,31 +92,41 @@ def append_jdbc(df: DataFrame, target: JdbcTable, column_types: str | None = Non
     writer.jdbc(target.url, target.table, properties=target.properties)
 
 
-def replace_jdbc(spark: SparkSession, df: DataFrame, target: JdbcTable) -> None:
-    """Replace the table contents in one database transaction.
+def merge_statements(table: str, staging: str, key: str, columns: list[str]) -> list[str]:
+    """SQL that replaces the rows of ``table`` whose key is in ``staging`` by the staged rows."""
+    names = ", ".join(columns)
+    return [
+        f"DELETE FROM {table} WHERE {key} IN (SELECT {key} FROM {staging})",
+        f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}",
+    ]
+
 
-    Rows are first loaded in parallel into a staging table made for this run;
-    one transaction on the driver then swaps them in, so readers see either the
-    old or the new rows, and the staging table is dropped afterwards.
+def merge_jdbc(new_rows: DataFrame, target: JdbcTable, key: str) -> None:
+    """Replace the table's rows that share a key with ``new_rows``, in one database transaction.
+
+    Only the new rows are loaded, in parallel, into a staging table made for this
+    run, which is dropped whether or not the merge succeeds. Rows that others add
+    meanwhile under other keys stay.
     """
     staging = f"{target.table}_staging_{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").jdbc(target.url, staging, properties=target.properties)
-    jvm = spark.sparkContext._jvm
+    jvm = new_rows.sparkSession.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in target.properties.items():
         props.setProperty(k, str(v))
     conn = jvm.java.sql.DriverManager.getConnection(target.url, props)
     try:
+        new_rows.write.mode("errorifexists").jdbc(target.url, staging, properties=target.properties)
         conn.setAutoCommit(False)
-        stmt = conn.createStatement()
-        stmt.executeUpdate(f"DELETE FROM {target.table}")
-        stmt.executeUpdate(f"INSERT INTO {target.table} SELECT * FROM {staging}")
-        conn.commit()
-        stmt.executeUpdate(f"DROP TABLE {staging}")
-        conn.commit()
-    except Exception:
-        conn.rollback()
-        raise
+        try:
+            for statement in merge_statements(target.table, staging, key, new_rows.columns):
+                conn.createStatement().executeUpdate(statement)
+            conn.commit()
+        except Exception:
+            conn.rollback()
+            raise
+        finally:
+            conn.setAutoCommit(True)
+            conn.createStatement().executeUpdate(f"DROP TABLE {staging}")
     finally:
         conn.close()
 
@@ -131,17 +142,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path)))
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    fs, jvm = _fs(spark, root)
-    root_path = jvm.org.apache.hadoop.fs.Path(root)
-    if not fs.exists(root_path):
-        return []
-    found = []
-    for status in fs.listStatus(root_path):
-        name = status.getPath().getName()
-        if name.startswith("v-") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name[2:]))
-    return sorted(found)
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder; none if it does not exist."""
+    fs, jvm = _fs(spark, folder)
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    return [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """Total size of the files in a folder and below."""
+    fs, jvm = _fs(spark, folder)
+    return fs.getContentSummary(jvm.org.apache.hadoop.fs.Path(folder)).getLength()
+
+
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file, with its folder; fails if it exists."""
+    fs, jvm = _fs(spark, path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(path), False).close()
+
+
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    fs, jvm = _fs(spark, old)
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(old), jvm.org.apache.hadoop.fs.Path(new)):
+        raise OSError(f"could not rename {old} to {new}")
+
+
+def _versions(spark: SparkSession, root: str, committed: bool = True) -> list[int]:
+    found = [name for name in list_names(spark, root) if name.startswith("v-")]
+    return sorted(int(name[2:]) for name in found if not committed or path_exists(spark, f"{root}/{name}/_SUCCESS"))
 
 
 def latest_version_path(spark: SparkSession, root: str) -> str:
@@ -156,9 +184,10 @@ def write_next_version(df: DataFrame, root: str, fmt: str = "parquet") -> str:
 
     Spark's output committer writes the ``_SUCCESS`` marker last, so readers
     switch from the old contents to the new in one step and a failed write
-    leaves the old version current. Nothing is deleted.
+    leaves the old version current. Its folder keeps its number, so the next
+    write goes to a new one. Nothing is deleted.
     """
-    versions = _versions(spark=df.sparkSession, root=root)
+    versions = _versions(df.sparkSession, root, committed=False)
     path = f"{root.rstrip('/')}/v-{(versions[-1] + 1) if versions else 1:08d}"
     df.write.mode("errorifexists").format(fmt).save(path)
     return path
@@ -185,26 +214,36 @@ def append_rows(df: DataFrame, target: "str | JdbcTable", column_types: str | No
         df.write.mode("append").parquet(target)
 
 
-def read_rows(spark: SparkSession, target: "str | JdbcTable") -> DataFrame:
-    """Current rows of a database table or of a versioned Parquet table folder."""
-    if isinstance(target, JdbcTable):
-        return spark.read.jdbc(target.url, target.table, properties=target.properties)
-    return read_versioned_table(spark, target)
+def append_once(rows: DataFrame, rejects: DataFrame, target: "str | JdbcTable", out_dir: str, column_types: str) -> DataFrame:
+    """Compute rows once, set rejects aside, append the rows to ``target`` and return them.
+
+    Appending comes last, so a run that fails has appended nothing and can be
+    repeated. ``out_dir`` gets a ``rejects`` and an ``appended`` folder per run.
+    """
+    run = f"run={uuid.uuid4().hex}"
+    path = f"{out_dir}/appended/{run}"
+    rows.write.mode("errorifexists").parquet(path)
+    rejects.write.mode("errorifexists").parquet(f"{out_dir}/rejects/{run}")
+    computed = rows.sparkSession.read.parquet(path)
+    append_rows(computed, target, column_types)
+    return computed
 
 
-def replace_rows(spark: SparkSession, df: DataFrame, target: "str | JdbcTable") -> None:
-    """Replace the contents of a database table (one transaction) or a table folder (new version)."""
+def merge_rows(new_rows: DataFrame, target: "str | JdbcTable", key: str) -> None:
+    """Replace the rows that share a key with ``new_rows``, in one transaction or as a new version of a table folder."""
     if isinstance(target, JdbcTable):
-        replace_jdbc(spark, df, target)
+        merge_jdbc(new_rows, target, key)
     else:
-        replace_versioned_table(spark, df, target)
+        spark = new_rows.sparkSession
+        replace_versioned_table(spark, replace_matching(read_versioned_table(spark, target), new_rows, key), target)
 
 
 def write_topic(df: DataFrame, brokers: str, topic: str, options: dict | None = None) -> None:
     """Publish ``key, value`` rows as UTF-8 string messages to a Kafka topic.
 
-    Every write waits for all in-sync replicas and uses the idempotent
-    producer, so a retried send does not leave a duplicate.
+    Every write waits for all in-sync replicas. The idempotent producer keeps a
+    retried send from leaving a duplicate; a retried Spark task sends its rows
+    again, so readers should expect repeats of a key and value.
     """
     writer = (
         df.select(F.col("key").cast("string"), F.col("value").cast("string"))

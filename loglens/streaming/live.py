@@ -18,23 +18,21 @@ EVERY_SECOND = {"processingTime": "1 second"}
 EVERY_3_SECONDS = {"processingTime": "3 seconds"}
 
 
-def socket_second_counts(spark: SparkSession, host: str, port: int, out_dir: str, checkpoint: str) -> StreamingQuery:
-    """Single-space tokens per one-second batch of arrival time; prints each batch's ten most frequent."""
-    lines = socket_lines(spark, host, port)
-    return W.start_interval_counts(lines, out_dir, checkpoint, "received_at", "1 second", "space", "line",
-                                   "batch_start", top_n=10, trigger=EVERY_SECOND, print_rows=10)
+def socket_second_counts(spark: SparkSession, host: str, port: int, out_dir: str, checkpoint: str) -> list[StreamingQuery]:
+    """Single-space tokens per one-second batch of arrival time; prints every second's ten most frequent."""
+    return [
+        W.start_interval_counts(socket_lines(spark, host, port), out_dir, checkpoint, "received_at", "1 second", "space", "line",
+                                "batch_start", trigger=EVERY_SECOND),
+        W.start_top_words(socket_lines(spark, host, port), checkpoint + "-top", "received_at", "1 second", "space", trigger=EVERY_SECOND),
+    ]
 
 
 def socket_window_counts(
     spark: SparkSession, host: str, port: int, out_dir: str, checkpoint: str, size: str = "5 seconds"
-) -> list[StreamingQuery]:
-    """Per-character white-space tokens per tumbling window of arrival time: exact partials and closed windows."""
-    return [
-        W.start_interval_counts(socket_lines(spark, host, port), out_dir, checkpoint, "received_at", size,
-                                "whitespace_char", trigger=EVERY_SECOND),
-        W.start_event_time_windows(socket_lines(spark, host, port), out_dir, checkpoint + "-closed", "received_at",
-                                   size, "10 seconds", trigger=EVERY_SECOND),
-    ]
+) -> StreamingQuery:
+    """Per-character white-space tokens per tumbling window of arrival time, each window written when it closes."""
+    return W.start_event_time_windows(socket_lines(spark, host, port), out_dir, checkpoint, "received_at", size, "10 seconds",
+                                      trigger=EVERY_SECOND)
 
 
 def socket_running_counts(spark: SparkSession, host: str, port: int, out_dir: str, checkpoint: str) -> StreamingQuery:

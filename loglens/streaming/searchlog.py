@@ -17,27 +17,25 @@ from loglens.operators import searchlog as S
 from loglens.operators import timelog as T
 from loglens.operators.ranking import top_k
 from loglens.sources.sinks import path_exists
-from loglens.streaming.batches import latest_batch, read_batches, write_batch
+from loglens.streaming.batches import latest_batch, read_batch, read_batches, write_batch
 from loglens.streaming.runner import start
 from loglens.streaming.wordcounts import latest_counts
 
 def start_ingest(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Land good lines as ``file_name, byte_offset, actor, keyword`` rows and bad lines aside.
 
-    One pass over each micro-batch writes both outputs for that ``batch_id``; a
-    replayed batch overwrites its own folders, so nothing is lost or doubled.
+    Each micro-batch writes both outputs once for its ``batch_id``, so a replay
+    neither loses nor doubles anything. Lines are parsed for each output rather
+    than held in memory.
     """
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        parsed = S.parse_search_log(batch).persist()
-        try:
-            position = position_columns(parsed)
-            good = parsed.where(F.col("status") == "good").select(*position, "actor", "keyword")
-            write_batch(good, f"{out_dir}/rows", batch_id)
-            bad = parsed.where(~F.col("status").isin("good", "empty"))
-            write_batch(bad.select(*position, "line", F.col("status").alias("reason")), f"{out_dir}/rejects", batch_id)
-        finally:
-            parsed.unpersist()
+        parsed = S.parse_search_log(batch)
+        position = position_columns(parsed)
+        good = parsed.where(F.col("status") == "good").select(*position, "actor", "keyword")
+        write_batch(good, f"{out_dir}/rows", batch_id)
+        bad = parsed.where(~F.col("status").isin("good", "empty"))
+        write_batch(bad.select(*position, "line", F.col("status").alias("reason")), f"{out_dir}/rejects", batch_id)
 
     return start(stream.writeStream.foreachBatch(emit), checkpoint, trigger)
 
@@ -100,17 +98,15 @@ def start_hot_keywords(stream: DataFrame, out_dir: str, checkpoint: str, k: int
     the list only in a batch that changed its total. Each batch therefore
     ranks just the previous list together with the totals that batch changed
     (update mode), instead of every keyword's state: the work per batch is
-    bounded by the batch, not by the vocabulary.
+    bounded by the batch, not by the vocabulary. A missing previous list is an
+    error, as unchanged keywords would silently leave the ranking.
     """
     top_path = f"{out_dir}/top"
 
     def emit(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        previous_path = f"{top_path}/batch_id={batch_id - 1}"
-        if batch_id > 0 and path_exists(spark, f"{previous_path}/_SUCCESS"):
-            previous = spark.read.parquet(previous_path).select("keyword", "total")
-        else:
-            previous = spark.createDataFrame([], "keyword string, total bigint")
+        schema = "keyword string, total bigint"
+        previous = read_batch(spark, top_path, schema, batch_id - 1) if batch_id else spark.createDataFrame([], schema)
         candidates = previous.unionByName(changed.select("keyword", "total")).groupBy("keyword").agg(
             F.max("total").alias("total")
         )

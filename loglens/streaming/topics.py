@@ -26,8 +26,8 @@ def start_topic_batch_counts(
 ) -> StreamingQuery:
     """Per interval of ``ts``: single-space token counts, the token total and a short preview.
 
-    Each micro-batch tokenizes its messages once (persisted) and derives all
-    three outputs from that, written idempotently per ``batch_id``.
+    The three outputs are written once per ``batch_id``. Messages are tokenized
+    for each of them, since the tokens of a large batch outgrow memory.
     """
 
     def emit(batch: DataFrame, batch_id: int) -> None:
@@ -37,20 +37,17 @@ def start_topic_batch_counts(
             "partition",
             "offset",
             tokens_space(F.col("value")).alias("tokens"),
-        ).persist()
-        try:
-            tokens = msgs.select("batch_start", *PREVIEW_ORDER[:3], F.posexplode("tokens").alias("pos", "word"))
-            counts = tokens.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("total"))
-            write_batch(counts, f"{out_dir}/counts", batch_id)
-            totals = msgs.groupBy("batch_start").agg(
-                # A null value has no tokens (spelled out: legacy sessions size a null array as -1).
-                F.sum(F.when(F.col("tokens").isNull(), F.lit(0)).otherwise(F.size("tokens"))).cast("bigint").alias("tokens")
-            )
-            write_batch(totals, f"{out_dir}/totals", batch_id)
-            preview = top_n_per_group(tokens, ["batch_start"], [F.col(c) for c in PREVIEW_ORDER], preview_rows)
-            write_batch(preview, f"{out_dir}/preview", batch_id)
-        finally:
-            msgs.unpersist()
+        )
+        tokens = msgs.select("batch_start", *PREVIEW_ORDER[:3], F.posexplode("tokens").alias("pos", "word"))
+        counts = tokens.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("total"))
+        write_batch(counts, f"{out_dir}/counts", batch_id)
+        totals = msgs.groupBy("batch_start").agg(
+            # A null value has no tokens (spelled out: legacy sessions size a null array as -1).
+            F.sum(F.when(F.col("tokens").isNull(), F.lit(0)).otherwise(F.size("tokens"))).cast("bigint").alias("tokens")
+        )
+        write_batch(totals, f"{out_dir}/totals", batch_id)
+        preview = top_n_per_group(tokens, ["batch_start"], [F.col(c) for c in PREVIEW_ORDER], preview_rows)
+        write_batch(preview, f"{out_dir}/preview", batch_id)
 
     return start(stream.writeStream.foreachBatch(emit), checkpoint, trigger)
 

@@ -61,38 +61,51 @@ def start_interval_counts(
     kind: str,
     text_col: str = "line",
     start_name: str = "window_start",
-    top_n: int | None = None,
     trigger: dict | None = None,
-    print_rows: int = 0,
 ) -> StreamingQuery:
-    """Write each micro-batch's partial interval counts under ``out_dir/partials``.
-
-    With ``top_n`` each batch also writes its intervals' most frequent words
-    under ``out_dir/top``; with ``print_rows`` it also prints the first rows of
-    that report (a bounded preview, as a live job shows each batch).
-    """
+    """Write each micro-batch's partial interval counts under ``out_dir/partials``."""
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        counts = interval_counts(batch, time_col, size, kind, text_col, start_name).persist()
-        try:
-            write_batch(counts, f"{out_dir}/partials", batch_id)
-            if top_n:
-                top = top_per_interval(counts, start_name, top_n)
-                write_batch(top, f"{out_dir}/top", batch_id)
-                if print_rows:
-                    top.orderBy(start_name, F.desc("total"), F.desc("word")).show(print_rows, truncate=False)
-        finally:
-            counts.unpersist()
+        write_batch(interval_counts(batch, time_col, size, kind, text_col, start_name), f"{out_dir}/partials", batch_id)
 
     return start(stream.select(time_col, text_col).writeStream.foreachBatch(emit), checkpoint, trigger)
 
 
+def print_top(top: DataFrame, start_name: str) -> None:
+    """Print ``interval  word : total`` lines, interval by interval, the most frequent word first."""
+    for row in top.orderBy(start_name, F.desc("total"), F.desc("word")).toLocalIterator():
+        print(f"{row[start_name]}  {row['word']} : {row['total']}")
+
+
+def start_top_words(
+    stream: DataFrame, checkpoint: str, time_col: str, size: str, kind: str, text_col: str = "line", n: int = 10, trigger: dict | None = None
+) -> StreamingQuery:
+    """Print the n most frequent words of every interval, ranked over the whole interval once it has passed.
+
+    For times that never go back, such as arrival times. However many intervals
+    a micro-batch covers, each gets its own list.
+    """
+    closed = windowed_counts(stream, time_col, size, "0 seconds", kind, text_col).writeStream.outputMode("append")
+    return start(closed.foreachBatch(lambda batch, _: print_top(top_per_interval(batch, "window_start", n), "window_start")), checkpoint, trigger)
+
+
 def interval_counts_result(spark: SparkSession, out_dir: str, start_name: str = "window_start") -> DataFrame:
     """Final counts: partials of all batches summed per (interval, word)."""
     partials = read_batches(spark, f"{out_dir}/partials", _interval_schema(start_name))
     return partials.groupBy(start_name, "word").agg(F.sum("total").cast("bigint").alias("total"))
 
 
+def windowed_counts(stream: DataFrame, time_col: str, size: str, delay: str, kind: str, text_col: str) -> DataFrame:
+    """``window_start, word, total`` per tumbling window behind a watermark of ``delay``."""
+    return (
+        stream.select(time_col, F.explode(tokenizer(kind)(F.col(text_col))).alias("word"))
+        .withWatermark(time_col, delay)
+        .groupBy(F.window(time_col, size), "word")
+        .agg(F.count(F.lit(1)).alias("total"))
+        .select(F.col("window.start").alias("window_start"), "word", "total")
+    )
+
+
 def start_event_time_windows(
     stream: DataFrame,
     out_dir: str,
@@ -105,13 +118,7 @@ def start_event_time_windows(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Windowed counts by event time with a watermark of ``delay``, append mode, to Parquet."""
-    counts = (
-        stream.select(time_col, F.explode(tokenizer(kind)(F.col(text_col))).alias("word"))
-        .withWatermark(time_col, delay)
-        .groupBy(F.window(time_col, size), "word")
-        .agg(F.count(F.lit(1)).alias("total"))
-        .select(F.col("window.start").alias("window_start"), "word", "total")
-    )
+    counts = windowed_counts(stream, time_col, size, delay, kind, text_col)
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", f"{out_dir}/closed")
     return start(writer, checkpoint, trigger)
 
@@ -172,13 +179,18 @@ def start_count_snapshots(
     text_col: str = "line",
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Emit the complete running table on each trigger with new rows (e.g. every second)."""
-    writer = (
-        running_counts(stream, kind, text_col)
-        .writeStream.outputMode("complete")
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, f"{out_dir}/snapshots", batch_id))
-    )
-    return start(writer, checkpoint, trigger)
+    """Emit the complete running table on each trigger that changed it (e.g. every second).
+
+    Counts only grow, so the table has changed exactly if their sum has.
+    """
+    path = f"{out_dir}/snapshots"
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        total = F.coalesce(F.sum("total"), F.lit(0))
+        if batch.agg(total).first() != latest_batch(batch.sparkSession, path, COUNT_SCHEMA).agg(total).first():
+            write_batch(batch, path, batch_id)
+
+    return start(running_counts(stream, kind, text_col).writeStream.outputMode("complete").foreachBatch(emit), checkpoint, trigger)
 
 
 def last_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:

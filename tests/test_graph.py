@@ -73,15 +73,15 @@ def test_edges_are_not_reshuffled_per_round(spark):
     try:
         edges, chunks = G.link_tables(g, 8, 2)
         ranks = g.select(F.col("src").alias("node"), F.lit(1.0).alias("rank"))
-        two = G._rank_round(edges, chunks, G._rank_round(edges, chunks, ranks, 0.85), 0.85)
+        two = G.rank_step(G.rank_contributions(edges, G.rank_step(G.rank_contributions(edges, ranks, chunks)), chunks))
         assert two.count() == 4
         p = two._jdf.queryExecution().executedPlan().toString()
-        assert "SortMergeJoin" not in p and "ShuffledHashJoin" in p
-        # The cached edges are read in place: no exchange sits directly above their scan.
+        assert "SortMergeJoin" in p
+        # The cached edges are read in place: no exchange or sort sits directly above their scan.
         lines = p.split("\n")
         for i, line in enumerate(lines):
             if "InMemoryTableScan" in line and "out_degree" in line:
-                assert "Exchange" not in lines[i - 1], p
+                assert "Exchange" not in lines[i - 1] and "Sort [" not in lines[i - 1], p
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
@@ -91,3 +91,14 @@ def test_top_ranked_breaks_near_ties_by_node(spark):
         [("b", 1.0000000000000002), ("a", 1.0), ("c", 2.0), ("d", 0.5)], "node string, rank double"
     )
     assert [r["node"] for r in G.top_ranked(ranks, 3).collect()] == ["c", "a", "b"]
+
+
+def test_near_ties_are_relative_to_the_rank(spark):
+    ranks = spark.createDataFrame([("b", 1000.0000005), ("a", 1000.0), ("c", 999.9), ("d", 1.00000001), ("e", 1.0)], "node string, rank double")
+    assert [r["node"] for r in G.top_ranked(ranks, 5).collect()] == ["a", "b", "c", "d", "e"]
+    assert G.top_ranked(ranks.limit(0), 5).count() == 0
+
+
+def test_one_round_equals_the_general_job(spark):
+    g = graph(spark, {**FOUR, "E": [], "F": ["F", "F", "gone"]})
+    assert [(r["node"], round(r["rank"], 12)) for r in G.one_round(g).collect()] == [(r["node"], round(r["rank"], 12)) for r in G.pagerank(g, rounds=1).collect()]

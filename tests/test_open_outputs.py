@@ -5,13 +5,25 @@ from collections import Counter
 from loglens.plans import streams, streams_sql
 from loglens.testing import compare, duckdb_rows
 
-
-def test_event_time_windows_on_a_single_batch_replay(spark, sf001):
-    # The stored table replays as one micro-batch, so no row is behind the watermark:
-    # the result must equal the exact per-window counts by sender time.
-    got = [tuple(r) for r in streams.event_time_window_word_counts(spark, sf001).collect()]
-    _, expected = duckdb_rows(sf001, streams_sql.SENT_WINDOW_WORD_COUNTS_SQL)
-    assert compare(got, expected) is None
+# Tokens of lines that came after a line sent later than the end of their own window.
+LATE_TOKENS_SQL = """
+    WITH l AS (SELECT line, time_bucket(INTERVAL 5 SECOND, sent_at) AS window_start,
+                      max(sent_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+               FROM socket_lines WHERE sent_at IS NOT NULL)
+    SELECT window_start, unnest(regexp_split_to_array(line, '[ \\t\\n\\x0B\\f\\r]')) AS word, 1000000 AS total
+    FROM l WHERE latest >= window_start + INTERVAL 5 SECOND"""
+
+
+def test_event_time_windows_drop_only_late_rows(spark, sf001):
+    def totals(rows):
+        return Counter({(start.replace(tzinfo=None).isoformat(), word): n for start, word, n in rows})
+
+    got = totals(tuple(r) for r in streams.event_time_window_word_counts(spark, sf001).collect())
+    everything = totals(duckdb_rows(sf001, streams_sql.SENT_WINDOW_WORD_COUNTS_SQL)[1])
+    late = totals(duckdb_rows(sf001, LATE_TOKENS_SQL)[1])
+    dropped = everything - got
+    assert not got - everything and 0 < sum(dropped.values())
+    assert not dropped - late
 
 
 def test_topic_previews_hold_real_token_occurrences(spark, sf001):

@@ -20,9 +20,9 @@ def test_delimited_round_trip_and_rerun_fails(spark, tmp_path):
 def test_tuple_text_replaces(spark, tmp_path):
     path = str(tmp_path / "out")
     sinks.write_tuple_text(spark.createDataFrame([("x,y", 3)], "word string, total bigint"), path, "word", "total")
-    assert [r[0] for r in sinks.read_latest_text(spark, path).collect()] == ["(x,y,3)"]
+    assert [r[0] for r in spark.read.text(path).collect()] == ["(x,y,3)"]
     sinks.write_tuple_text(spark.createDataFrame([("z", 4)], "word string, total bigint"), path, "word", "total")
-    assert [r[0] for r in sinks.read_latest_text(spark, path).collect()] == ["(z,4)"]
+    assert [r[0] for r in spark.read.text(path).collect()] == ["(z,4)"]
 
 
 def test_batch_outputs_are_written_once(spark, tmp_path):
@@ -96,4 +96,61 @@ def test_read_lines_keeps_empty_lines(spark, tmp_path):
     pairs = sorted(tuple(r) for r in S.distinct_searches(S.good_searches(lines)).collect())
     assert pairs == [("u1", "tea"), ("u2", "milk"), ("u3", "x"), ("u4", "ne")]
     rejects = [(r["file_name"].rsplit("/", 1)[-1], r["byte_offset"], r["reason"]) for r in S.search_log_rejects(lines).collect()]
-    assert rejects == [("b.log", None, "missing_keyword")]
+    assert rejects == [("b.log", 14, "missing_keyword")]
+
+
+def test_leftovers_of_a_stopped_attempt_do_not_count(spark, tmp_path):
+    from loglens.streaming.batches import latest_batch, read_batch, read_batches, write_batch
+
+    schema, path = "word string, total bigint", str(tmp_path / "batches")
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], schema)
+    rows.limit(1).write.parquet(f"{path}/batch_id=0/attempt=stopped")
+    assert read_batches(spark, path, schema).count() == 0
+    for _ in range(2):
+        write_batch(rows, path, 0)
+    assert sorted(tuple(r) for r in read_batches(spark, path, schema).collect()) == [("a", 1, 0), ("b", 2, 0)]
+    assert latest_batch(spark, path, schema).count() == 2
+    with pytest.raises(FileNotFoundError):
+        read_batch(spark, path, schema, 1)
+
+
+def test_a_failed_version_does_not_block_the_next(spark, tmp_path):
+    root = str(tmp_path / "table")
+    rows = spark.createDataFrame([("a", 1)], "word string, total int")
+    sinks.replace_versioned_table(spark, rows, root)
+    (tmp_path / "table" / "v-00000002").mkdir()
+    assert sinks.read_versioned_table(spark, root).count() == 1
+    sinks.replace_versioned_table(spark, rows.unionAll(rows), root)
+    assert sinks.read_versioned_table(spark, root).count() == 2
+
+
+def test_every_run_appends_its_rows_again(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 1)], "word string, total int")
+    table, out = str(tmp_path / "table"), str(tmp_path / "out")
+    for _ in range(2):
+        assert sinks.append_once(rows, rows.limit(0), table, out, "word VARCHAR(9), total INT").columns == ["word", "total"]
+    assert [tuple(r) for r in spark.read.parquet(table).collect()] == [("a", 1)] * 2
+
+
+def test_database_merge_touches_only_staged_keys():
+    assert sinks.merge_statements("key_word", "staged", "word", ["word", "total"]) == [
+        "DELETE FROM key_word WHERE word IN (SELECT word FROM staged)",
+        "INSERT INTO key_word (word, total) SELECT word, total FROM staged",
+    ]
+
+
+def test_lines_have_byte_offsets_in_any_split(spark, tmp_path):
+    from loglens.sources.lines import read_lines
+
+    data = "é one\n\nthree\r\nfour\rfive\r\r\n" + "".join(f"line {i} ü\n" for i in range(400)) + "last"
+    (tmp_path / "a.log").write_bytes(data.encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        got = sorted((r.byte_offset, r.line) for r in read_lines(spark, str(tmp_path)).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want, at = [], 0
+    for line in data.encode().splitlines(keepends=True):
+        want.append((at, line.rstrip(b"\r\n").decode()))
+        at += len(line)
+    assert got == want

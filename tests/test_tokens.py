@@ -64,5 +64,5 @@ def test_display_styles(spark):
     from loglens.operators.text import render
 
     counts = spark.createDataFrame([("tea", 3)], "word string, total bigint")
-    got = {style: render(counts, style).first()[0] for style in ("tuple", "colon", "record", "log")}
-    assert got == {"tuple": "(tea,3)", "colon": "tea : 3", "record": "WordWithCount(tea,3)", "log": "Word:tea,Count:3"}
+    got = {style: render(counts, style).first()[0] for style in ("tuple", "colon")}
+    assert got == {"tuple": "(tea,3)", "colon": "tea : 3"}
