@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglens.session import stored
+
 # Words are runs of ASCII digits and letters and of any character beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # One word of text that has not been lower-cased, with what stands before it.
@@ -25,13 +27,17 @@ def words(text: Column) -> Column:
     return F.coalesce(F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
 
 
-def _windows(word_list: Column, width: int) -> Column:
-    """Hash of every run of ``width`` words, with its place from 1."""
+def _word_hashes(word_list: Column) -> Column:
+    return F.transform(word_list, lambda w: F.xxhash64(w))
+
+
+def _windows(hashes: Column, width: int) -> Column:
+    """Hash of every run of ``width`` words, made from the hashes of its words, with its place from 1."""
     hashed = F.transform(
-        F.sequence(F.lit(1), F.size(word_list) - (width - 1)),
-        lambda i: F.struct(i.alias("at"), F.lit(width).alias("width"), F.xxhash64(F.slice(word_list, i, width)).alias("hash")),
+        F.sequence(F.lit(1), F.size(hashes) - (width - 1)),
+        lambda i: F.struct(i.alias("at"), F.lit(width).alias("width"), F.xxhash64(F.slice(hashes, i, width)).alias("hash")),
     )
-    return F.when(F.size(word_list) >= width, hashed).otherwise(F.array().cast("array<struct<at:int,width:int,hash:bigint>>"))
+    return F.when(F.size(hashes) >= width, hashed).otherwise(F.array().cast("array<struct<at:int,width:int,hash:bigint>>"))
 
 
 def benchmark_windows(benchmark: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
@@ -53,13 +59,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     60 MB, and documents are scanned once for each block.
     """
     grams = benchmark_windows(benchmark, item_id_col, item_text_col, width)
-    known = grams.select("gram").distinct().select("gram", F.xxhash64("gram").alias("gram_hash"))
+    known = grams.select("gram").distinct().select("gram", F.xxhash64(_word_hashes(F.col("gram"))).alias("gram_hash"))
     sizes = known.groupBy(F.size("gram").alias("width")).count().collect()  # at most ``width`` rows
     if not sizes:
         return docs.select(F.col(id_col).alias("doc_id"), F.lit(None).cast("array<struct<at:int,width:int>>").alias("spans"),
                            F.lit(None).cast(f"array<{benchmark.schema[item_id_col].dataType.simpleString()}>").alias("item_ids")).limit(0)
     split = docs.select(F.col(id_col).alias("doc_id"), words(F.col(text_col)).alias("words"))
-    runs = [_windows(F.col("words"), r.width) for r in sizes]
+    split = split.withColumn("hashes", _word_hashes(F.col("words")))
+    runs = [_windows(F.col("hashes"), r.width) for r in sizes]
     looked_up = split.select("doc_id", "words", F.inline(runs[0] if len(runs) == 1 else F.concat(*runs)))
     blocks = -(-sum(r["count"] for r in sizes) // WINDOWS_PER_BROADCAST)
     same = (F.col("hash") == F.col("gram_hash")) & (F.slice("words", F.col("at"), F.col("width")) == F.col("gram"))
@@ -67,7 +74,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         looked_up.join(F.broadcast(known.where(F.pmod("gram_hash", F.lit(blocks)) == block)), same).select("doc_id", "at", "width", "gram")
         for block in range(blocks)
     ])
-    spans = hits.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("at", "width"))).alias("spans"), F.collect_set("gram").alias("grams"))
+    # Stored, as it is used twice and takes a scan of all documents.
+    spans = stored(
+        hits.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("at", "width"))).alias("spans"), F.collect_set("gram").alias("grams")),
+        "benchmark_hits")
     items = (
         spans.select("doc_id", F.explode("grams").alias("gram")).join(grams, "gram")
         .groupBy("doc_id").agg(F.collect_set("item_id").alias("item_ids"))
