@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.session import checkpoint_root
+from loglens.session import stored
 
 CHUNK = 1 << 16
 MULTIPLIER = 0x9E3779B97F4A7C15 | 1
@@ -212,20 +212,20 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Anchors with over ``max_group`` distinct stretches are settled by counting
     their windows across the cluster instead of in one task.
     """
-    checkpoint_root(docs.sparkSession)
     own = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.encode(F.col(text_col), "UTF-8").alias("data"))
     cut = _stretches(own, length)
     groups = cut.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high")).where("n > 1")
-    shared = cut.join(groups, "anchor").select("doc_id", "start", "windows", "anchor", "content", (F.col("low") == F.col("high")).alias("alike")).checkpoint()
+    shared = stored(
+        cut.join(groups, "anchor").select("doc_id", "start", "windows", "anchor", "content", (F.col("low") == F.col("high")).alias("alike")),
+        "repeated_stretches")
 
     mixed = shared.where("not alike")
     distinct = mixed.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "windows")).alias("at"))
     sizes = distinct.groupBy("anchor").agg(F.count("*").alias("group_size"))
-    filled = (
+    filled = stored(
         distinct.join(sizes, "anchor").withColumn("doc_id", F.col("at.doc_id")).join(own, "doc_id")
-        .select("anchor", "content", "copies", "group_size", F.substring("data", F.col("at.start") + 1, F.col("at.windows") + (length - 1)).alias("bytes"))
-        .checkpoint()
-    )
+        .select("anchor", "content", "copies", "group_size", F.substring("data", F.col("at.start") + 1, F.col("at.windows") + (length - 1)).alias("bytes")),
+        "distinct_stretches")
     small = filled.where(F.col("group_size") <= max_group).select("anchor", "content", "copies", "bytes")
     found = (
         small.repartition("anchor").sortWithinPartitions("anchor")
