@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.session import checkpoint_root
+from loglens.session import stored
 
 SEPARATORS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n\s*\n")}
 SPANS = "array<struct<start:int,end:int,kept_in:bigint>>"
@@ -46,7 +46,6 @@ def repeated_units(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     are never removed. Null and empty texts have no units. Rows that share an id
     and a text count as one document.
     """
-    checkpoint_root(docs.sparkSession)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -60,7 +59,7 @@ def repeated_units(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     own = docs.select(F.col(id_col).cast("long").alias("doc_id"), (F.col(id_col) if rank is None else rank).alias("rank"), F.col(text_col).alias("text"))
     schema = f"doc_id long, rank {own.schema['rank'].dataType.simpleString()}, start int, end int, high long, low long"
-    all_units = own.mapInPandas(cut, schema).checkpoint()
+    all_units = stored(own.mapInPandas(cut, schema), "text_units")
     kept = (
         all_units.groupBy("high", "low").agg(F.count("*").alias("n"), F.min(F.struct("rank", "doc_id", "start")).alias("first"))
         .where("n > 1").select("high", "low", "first")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.operators.components import connected_components
+from loglens.session import stored
 
 BLOCK = 128
 SEED = 42
@@ -154,8 +155,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     so copies cost nothing however many there are.
     """
     prints = with_fingerprint(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), "text", shingle)
-    prints = prints.select("doc_id", "fingerprint").checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    prints = stored(prints.select("doc_id", "fingerprint"), "fingerprints")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
     count = distinct.count()
     sample = distinct.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(sample_rows).collect()
     share = min(1.0, sample_rows / max(count, 1))
