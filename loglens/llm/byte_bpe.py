@@ -130,10 +130,23 @@ class BpeColumns:
             codec = _codec(*shared.value)
             return pd.Series([codec.decode(() if i is None else i.tolist()) for i in ids], dtype=object)
 
-        self._encode, self._decode = encode, decode
+        @F.pandas_udf("ids array<int>, decoded binary")
+        def both(texts: pd.Series) -> pd.DataFrame:
+            codec = _codec(*shared.value)
+            ids = [codec.encode(t or "") for t in texts]
+            return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series([codec.decode(i.tolist()) for i in ids], dtype=object)})
+
+        self._encode, self._decode, self._both = encode, decode, both
 
     def encode(self, text: Column | str) -> Column:
         return self._encode(text)
 
     def decode(self, ids: Column | str) -> Column:
         return self._decode(ids)
+
+    def encode_and_decode(self, text: Column | str) -> Column:
+        """``ids`` and the bytes ``decoded`` from them, in one pass.
+
+        ``decode(encode(text))`` beside ``encode(text)`` would encode twice.
+        """
+        return self._both(text)
