@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.decontamination import LOWER, UPPER
+from loglens.session import stored
 
 # Numbers, dates, hexadecimal ids and UUIDs, with or without a file ending.
 VARIABLE_SEGMENT = r"^([0-9][0-9_.-]*|[0-9a-fA-F]{8,}|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})(\.[A-Za-z0-9]{1,5})?$"
@@ -76,6 +77,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url_col: str = "url", de
     ).withColumn("template", F.col("host"))
     sums = [F.sum(c).alias(c) for c in ("n", "blocked", "allowed")]
     for level in range(depth):
+        tree = stored(tree, "url_tree")  # used three times below
         tree = tree.withColumn("segment", F.coalesce(F.get(F.split("__shape", "/"), F.lit(level)), F.lit("")))
         branches = tree.groupBy("template", "segment").agg(*sums)
         levels = branches.groupBy("template").agg(*[F.sum(c).alias(f"level_{c}") for c in ("n", "blocked", "allowed")])
@@ -85,6 +87,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url_col: str = "url", de
         )
         step = F.when(F.col("named") | (F.col("segment") == ""), F.col("segment")).otherwise("*")
         tree = tree.join(named, ["template", "segment"], "left").withColumn("template", F.concat_ws("/", "template", step)).drop("named", "segment")
+    tree = stored(tree, "url_tree")
     labelled = F.col("blocked") + F.col("allowed") + unlabelled_weight * (F.col("n") - F.col("blocked") - F.col("allowed"))
     purity = tree.groupBy("template").agg(*sums).select("template", ((F.col("blocked") + smoothing / 2) / (labelled + smoothing)).alias("purity"))
     judged = tree.select("host", "__shape", "template").join(purity, "template")
