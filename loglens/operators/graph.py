@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.operators.components import connected_components
 from loglens.session import checkpoint_root
 
 
@@ -145,6 +146,40 @@ def pagerank(
     return ranks.orderBy("node") if sort else ranks
 
 
+def pagerank_until_stable(graph: DataFrame, tolerance: float = 0.001, damping: float = 0.85) -> DataFrame:
+    """``node, rank, rounds``, sorted by node, after the first round that changes no rank by ``tolerance`` or more.
+
+    A node without a rank counts as 0. Every round is checkpointed, as its ranks
+    are read again to measure the next one's change.
+    """
+    spark = graph.sparkSession
+    checkpoint_root(spark)
+    edges, chunks = link_tables(graph, int(spark.conf.get("spark.sql.shuffle.partitions")), 1 << 16)
+    ranks, rounds, change = graph.select(F.col("src").alias("node"), F.lit(1.0).alias("rank")), 0, tolerance
+    try:
+        while change >= tolerance:
+            new = rank_step(rank_contributions(edges, ranks, chunks), damping).checkpoint()
+            old = ranks.withColumnRenamed("rank", "old_rank")
+            step = F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("old_rank", F.lit(0.0)))
+            change = new.join(old, "node", "full").agg(F.coalesce(F.max(step), F.lit(0.0))).first()[0]
+            ranks, rounds = new, rounds + 1
+    finally:
+        edges.unpersist()
+        chunks.unpersist()
+    return ranks.withColumn("rounds", F.lit(rounds)).orderBy("node")
+
+
+def page_components(graph: DataFrame) -> DataFrame:
+    """``node, component, size``: the smallest node that links lead to, whichever way they point, and how many share it.
+
+    Nodes are all sources and all targets; one without links is a component of its own.
+    """
+    links = graph.select("src", F.explode("dsts").alias("dst")).where(F.col("dst").isNotNull())
+    nodes = graph.select(F.col("src").alias("node")).unionAll(links.select("dst")).distinct()
+    named = nodes.join(connected_components(links, "src", "dst"), "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    return named.join(named.groupBy("component").agg(F.count("*").alias("size")), "component").select("node", "component", "size")
+
+
 def top_ranked(ranks: DataFrame, k: int = 10, tolerance: float = 1e-9) -> DataFrame:
     """The k highest ranks; ties by node ascending.
 

@@ -114,3 +114,17 @@ def daily_keyword_counts(searches: DataFrame) -> DataFrame:
         .groupBy("day", "keyword")
         .agg(F.count(F.lit(1)).alias("total"))
     )
+
+
+def keyword_reach_by_day(searches: DataFrame) -> DataFrame:
+    """``day, keyword, actors, change``: distinct actors per keyword and calendar day, and the change from the day before.
+
+    A keyword nobody searched the day before had 0 actors then; ``change`` is null
+    if that day has no search at all. Files outside a ``dt=YYYY-MM-DD`` folder are left out.
+    """
+    day = F.when(F.col("day").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.col("day").try_cast("date"))
+    reach = daily_keyword_counts(searches).select(day.alias("day"), "keyword", F.col("total").alias("actors")).where(F.col("day").isNotNull())
+    before = reach.select(F.date_add("day", 1).alias("day"), "keyword", F.col("actors").alias("earlier"))
+    logged = before.select("day", F.lit(True).alias("logged")).distinct()
+    change = F.when(F.col("logged"), F.col("actors") - F.coalesce("earlier", F.lit(0)))
+    return reach.join(before, ["day", "keyword"], "left").join(logged, "day", "left").select("day", "keyword", "actors", change.alias("change"))

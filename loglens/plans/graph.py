@@ -40,3 +40,13 @@ def link_in_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dangling_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link targets with no adjacency row of their own (where rank mass is lost), with their link counts."""
     return G.dangling_targets(_graph(spark, tables_dir))
+
+
+def pagerank_converged(spark: SparkSession, tables_dir: str, tolerance: float = 0.001) -> DataFrame:
+    """Damped rank propagation until no rank changes by the tolerance, with the number of rounds."""
+    return G.pagerank_until_stable(_graph(spark, tables_dir), tolerance)
+
+
+def page_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages hang together by links, and which islands are cut off from the rest."""
+    return G.page_components(_graph(spark, tables_dir))

@@ -162,3 +162,8 @@ def heavy_actors(spark: SparkSession, tables_dir: str, min_share: float = 0.01)
     """Actors issuing at least ``min_share`` of all good searches (bots, crawlers), with their share."""
     actors = _good(spark, tables_dir).select("actor")
     return heavy_hitters(actors, "actor", min_share=min_share, support=min_share / 2)
+
+
+def keyword_reach_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct actors per keyword and day over several days of logs, with the change from the day before."""
+    return S.keyword_reach_by_day(S.good_searches(read_table(spark, tables_dir, "daily_log")))

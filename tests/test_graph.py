@@ -102,3 +102,14 @@ def test_near_ties_are_relative_to_the_rank(spark):
 def test_one_round_equals_the_general_job(spark):
     g = graph(spark, {**FOUR, "E": [], "F": ["F", "F", "gone"]})
     assert [(r["node"], round(r["rank"], 12)) for r in G.one_round(g).collect()] == [(r["node"], round(r["rank"], 12)) for r in G.pagerank(g, rounds=1).collect()]
+
+
+def test_pagerank_until_stable(spark):
+    got = {r["node"]: (round(r["rank"], 6), r["rounds"]) for r in G.pagerank_until_stable(graph(spark, FOUR)).collect()}
+    assert got == {"A": (0.983785, 16), "B": (0.983785, 16), "C": (1.466670, 16), "D": (0.565759, 16)}
+
+
+def test_page_components(spark):
+    g = graph(spark, {"b": ["a", "a"], "c": ["b"], "x": ["x"], "alone": [], "y": ["gone", None]})
+    got = {r["node"]: (r["component"], r["size"]) for r in G.page_components(g).collect()}
+    assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "x": ("x", 1), "alone": ("alone", 1), "y": ("gone", 2), "gone": ("gone", 2)}

@@ -87,3 +87,14 @@ def test_fail_mode_stops_on_a_bad_line(spark):
     assert S.good_searches(ok, on_error="fail").count() == 1
     with pytest.raises(PySparkException, match="missing_keyword"):
         S.good_searches(lines(spark, ["u1\t[tea]", "u6"]), on_error="fail").select("actor").collect()
+
+
+def test_keyword_reach_by_day(spark):
+    from loglens.operators import searchlog as S
+
+    # Made-up searches; nothing was logged on the 4th.
+    rows = [("01", "u1", "tea"), ("01", "u1", "tea"), ("01", "u2", "tea"), ("02", "u1", "tea"), ("02", "u3", "rye"), ("05", "u1", "tea"), ("xx", "u1", "tea")]
+    lines = spark.createDataFrame([(f"log/dt=2026-03-{d}/a.log", i, f"{u}\t[{k}]\t1 1\tx") for i, (d, u, k) in enumerate(rows)],
+                                  "file_name string, byte_offset bigint, line string")
+    got = {(str(r["day"])[-2:], r["keyword"]): (r["actors"], r["change"]) for r in S.keyword_reach_by_day(S.good_searches(lines)).collect()}
+    assert got == {("01", "tea"): (2, None), ("02", "tea"): (1, -1), ("02", "rye"): (1, 1), ("05", "tea"): (1, None)}
