@@ -42,10 +42,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to the very same text."""
-    bpe = byte_bpe.BpeColumns(spark, bpe_ranks_path())
-    tokens = docs.select("doc_id", "text", bpe.encode_and_decode("text").alias("bpe"))
-    exact = F.col("bpe.decoded") == F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))
-    return tokens.select("doc_id", F.col("bpe.ids").alias("token_ids"), F.size("bpe.ids").alias("n_tokens"), exact.alias("decodes_exactly"))
+    tokens = byte_bpe.BpeColumns(spark, bpe_ranks_path()).add_tokens(docs.select("doc_id", "text"))
+    exact = F.col("decoded") == F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))
+    return tokens.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), exact.alias("decodes_exactly"))
 
 
 def _with_length(docs: DataFrame) -> DataFrame:

@@ -11,15 +11,17 @@ to their bytes, so any text comes back exactly.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import sentencepiece
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 # How the vocabularies that come as rank files split text into pre-tokens.
@@ -27,6 +29,7 @@ PRE_TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 
 # Pre-tokens whose ids a worker remembers, about 50 MB; then it starts afresh.
 CACHED_PRE_TOKENS = 1 << 18
+DOCS_AT_A_TIME = 64
 
 
 def byte_characters() -> list[str]:
@@ -130,13 +133,7 @@ class BpeColumns:
             codec = _codec(*shared.value)
             return pd.Series([codec.decode(() if i is None else i.tolist()) for i in ids], dtype=object)
 
-        @F.pandas_udf("ids array<int>, decoded binary")
-        def both(texts: pd.Series) -> pd.DataFrame:
-            codec = _codec(*shared.value)
-            ids = [codec.encode(t or "") for t in texts]
-            return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series([codec.decode(i.tolist()) for i in ids], dtype=object)})
-
-        self._encode, self._decode, self._both = encode, decode, both
+        self._shared, self._encode, self._decode = shared, encode, decode
 
     def encode(self, text: Column | str) -> Column:
         return self._encode(text)
@@ -144,9 +141,26 @@ class BpeColumns:
     def decode(self, ids: Column | str) -> Column:
         return self._decode(ids)
 
-    def encode_and_decode(self, text: Column | str) -> Column:
-        """``ids`` and the bytes ``decoded`` from them, in one pass.
+    def add_tokens(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
+        """Add ``token_ids`` and ``decoded``, the bytes they decode to, in one pass over the texts.
 
-        ``decode(encode(text))`` beside ``encode(text)`` would encode twice.
+        Columns of these names in ``docs`` are replaced. Results leave the worker
+        every few documents, so memory doesn't grow with the size of a batch.
         """
-        return self._both(text)
+        shared, own = self._shared, docs.drop("token_ids", "decoded")
+
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            codec = _codec(*shared.value)
+            for batch in batches:
+                for start in range(0, batch.num_rows, DOCS_AT_A_TIME):
+                    part = batch.slice(start, DOCS_AT_A_TIME)
+                    ids = [codec.encode(t or "") for t in part.column(text_col).to_pylist()]
+                    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                    added = {
+                        "token_ids": pa.ListArray.from_arrays(ends, np.concatenate(ids)),
+                        "decoded": pa.array([codec.decode(i.tolist()) for i in ids], pa.binary()),
+                    }
+                    yield pa.RecordBatch.from_arrays([*part.columns, *added.values()], [*part.schema.names, *added])
+
+        columns = [StructField(f.name, f.dataType) for f in own.schema]
+        return own.mapInArrow(encode, StructType([*columns, StructField("token_ids", ArrayType(IntegerType())), StructField("decoded", BinaryType())]))

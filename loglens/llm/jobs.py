@@ -108,6 +108,7 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with checksums of its token ids and of the text decoded from them."""
     bpe = byte_bpe.BpeColumns(spark, bpe_ranks_path())
-    tokens = read_table(spark, tables_dir, "documents").select("doc_id", bpe.encode_and_decode("text").alias("bpe"))
-    return tokens.select("doc_id", "bpe.*").select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+    tokens = bpe.add_tokens(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return tokens.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
                          F.sha2("decoded", 256).alias("decoded_sha256"))

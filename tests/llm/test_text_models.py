@@ -65,8 +65,10 @@ def test_bpe_equals_tiktoken_and_decodes(spark):
     texts = ["", None, "a", "  two  spaces \n\n\t x", "<|endoftext|> <unk>", "日本語 テスト 😀👩‍👩‍👧", "naïve café's 123,456", "x" * 3000, "\x00\x01 \u2581", "the " * 5000]
     bpe = byte_bpe.BpeColumns(spark, path)
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string").withColumn("ids", bpe.encode("text"))
-    for r in docs.withColumn("back", bpe.decode("ids")).withColumn("both", bpe.encode_and_decode("text")).collect():
-        assert (r.both.ids, r.both.decoded) == (r.ids, r.back)
+    back = docs.withColumn("back", bpe.decode("ids")).withColumn("decoded", F.lit("old"))
+    assert bpe.add_tokens(back.limit(0)).count() == 0
+    for r in bpe.add_tokens(back).collect():
+        assert (r.token_ids, r.decoded) == (r.ids, r.back)
         assert r.ids == reference.encode_ordinary(r.text or "")
         assert bytes(r.back).decode() == (r.text or "")
 
