@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.fields import leading_fields, position_columns, unwrap
 from loglens.functions.strings import utf16_length
+from loglens.session import stored
 
 NO_FIELDS, MISSING_KEYWORD, SHORT_KEYWORD = "no_fields", "missing_keyword", "short_keyword"
 
@@ -128,3 +129,32 @@ def keyword_reach_by_day(searches: DataFrame) -> DataFrame:
     logged = before.select("day", F.lit(True).alias("logged")).distinct()
     change = F.when(F.col("logged"), F.col("actors") - F.coalesce("earlier", F.lit(0)))
     return reach.join(before, ["day", "keyword"], "left").join(logged, "day", "left").select("day", "keyword", "actors", change.alias("change"))
+
+
+def related_keywords(searches: DataFrame, one_in: int = 1000) -> DataFrame:
+    """``keyword, related, actors, confidence, lift``: keywords that the same actors search, in both directions.
+
+    A pair counts if at least one in ``one_in`` of all actors searched both.
+    ``confidence`` is the share of the keyword's actors who also searched the
+    related one; ``lift`` compares that with the related keyword's share of all actors.
+
+    Both keywords of such a pair have that many actors themselves, so rarer ones
+    go before any are paired. That leaves at most ``one_in`` times the average
+    number of keywords per actor, which also bounds the pairs of a bot that
+    searches for everything, however long the log is.
+    """
+    pairs = stored(distinct_searches(searches), "distinct_searches")
+    everyone = pairs.agg(F.count_distinct("actor")).first()[0]
+    frequent = pairs.groupBy("keyword").agg(F.count("*").alias("total")).where(F.col("total") * one_in >= everyone)
+    own = pairs.join(frequent, "keyword").select("actor", "keyword", "total")
+    other = own.select("actor", F.col("keyword").alias("related"), F.col("total").alias("related_total"))
+    both = (
+        own.join(other, "actor").where("keyword < related")
+        .groupBy("keyword", "related", "total", "related_total").agg(F.count("*").alias("actors"))
+        .where(F.col("actors") * one_in >= everyone)
+    )
+    swapped = [F.col(c).alias(name) for c, name in (("related", "keyword"), ("keyword", "related"), ("related_total", "total"), ("total", "related_total"))]
+    directed = both.select("actors", F.inline(F.array(F.struct("keyword", "related", "total", "related_total"), F.struct(*swapped))))
+    confidence = F.col("actors") / F.col("total")
+    return directed.select("keyword", "related", "actors", confidence.alias("confidence"),
+                           (confidence / (F.col("related_total") / F.lit(everyone))).alias("lift"))

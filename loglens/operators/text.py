@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from loglens.functions.render import STYLES, colon_line, tuple_line
 from loglens.functions.tokens import TOKENIZERS, tokenizer
+from loglens.operators.ranking import top_n_per_group
+from loglens.session import stored
 
 
 def token_rows(lines: DataFrame, kind: str, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
@@ -74,3 +76,18 @@ def render(counts: DataFrame, style: str = "tuple", word: str = "word", total: s
     if style not in STYLES:
         raise ValueError(f"unknown style {style!r}; choose one of {sorted(STYLES)}")
     return counts.select(STYLES[style](F.col(word), F.col(total)).alias("line"))
+
+
+def key_terms(lines: DataFrame, n: int = 10, kind: str = "word") -> DataFrame:
+    """``file_name, word, score``: the n words that set each document apart from the others.
+
+    A word scores its occurrences in the document times ln(documents / documents
+    with the word). Ties go by word. Scores are compared by their logarithm to ten
+    places, as equal ones can differ in their last bits.
+    """
+    counts = stored(word_counts_per_file(lines, kind), "words_per_document")
+    documents = lines.select("file_name").distinct().count()
+    spread = counts.groupBy("word").agg(F.count("*").alias("documents"))
+    score = F.col("total") * F.log(F.lit(float(documents)) / F.col("documents"))
+    scored = counts.join(spread, "word").select("file_name", "word", score.alias("score"))
+    return top_n_per_group(scored, ["file_name"], [F.desc(F.round(F.log("score"), 10)), F.col("word")], n)

@@ -7,10 +7,11 @@ with no field is bad.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.fields import leading_fields, position_columns
+from loglens.operators.searchlog import log_day
 
 
 def parse_time_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -56,3 +57,30 @@ def hourly_volume(timed: DataFrame) -> DataFrame:
         .groupBy("hour")
         .agg(F.count(F.lit(1)).alias("searches"), F.count_distinct("time").alias("labels"))
     )
+
+
+SEARCH_TIME = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?\z"
+
+
+def timed_searches(lines: DataFrame) -> DataFrame:
+    """``actor, at`` (UTC) of each line with a clock time and an actor in a file of a ``dt=YYYY-MM-DD`` folder."""
+    fields = lines.select(log_day().alias("day"), leading_fields(F.col("line"))).where("_f2 != ''")
+    dated = F.col("day").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.col("_f1").rlike(SEARCH_TIME)
+    at = F.when(dated, F.concat("day", F.lit(" "), "_f1", F.lit("Z")).try_cast("timestamp"))
+    return fields.select(F.col("_f2").alias("actor"), at.alias("at")).where("at is not null")
+
+
+def search_sessions(searches: DataFrame, minutes: int = 30) -> DataFrame:
+    """``actor, session_start, session_end, searches``: runs of an actor's searches at most ``minutes`` apart.
+
+    Searches within one clock interval of that length always share a session.
+    They are reduced to one row before the shuffle, so an actor with a huge
+    number of searches brings only as many rows as there are intervals.
+    """
+    blocks = searches.groupBy("actor", F.window("at", f"{minutes} minutes").alias("block")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("n"))
+    by_time = Window.partitionBy("actor").orderBy("first")
+    opens = F.coalesce(F.col("first") > F.lag("last").over(by_time) + F.expr(f"INTERVAL {minutes} MINUTES"), F.lit(True))
+    numbered = blocks.withColumn("opens", opens.cast("int")).withColumn("session", F.sum("opens").over(by_time))
+    return numbered.groupBy("actor", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("searches")).drop("session")

@@ -167,3 +167,8 @@ def heavy_actors(spark: SparkSession, tables_dir: str, min_share: float = 0.01)
 def keyword_reach_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct actors per keyword and day over several days of logs, with the change from the day before."""
     return S.keyword_reach_by_day(S.good_searches(read_table(spark, tables_dir, "daily_log")))
+
+
+def related_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keywords that the same actors search, with how strongly each points to the other."""
+    return S.related_keywords(_good(spark, tables_dir))

@@ -68,3 +68,13 @@ per_actor AS (SELECT actor, count(*) AS n FROM good GROUP BY actor)
 SELECT actor, n / (SELECT count(*) FROM good) AS share FROM per_actor
 WHERE n * 100 >= (SELECT count(*) FROM good)
 """
+
+RELATED_KEYWORDS_SQL = "WITH " + SEARCH_FIELDS + """,
+everyone AS (SELECT count(DISTINCT actor) AS n FROM pairs),
+shared AS (
+  SELECT a.keyword AS keyword, b.keyword AS related, count(*) AS actors
+  FROM pairs a JOIN pairs b ON a.actor = b.actor AND a.keyword <> b.keyword GROUP BY 1, 2)
+SELECT shared.keyword, related, actors, actors / k.total AS confidence, (actors / k.total) / (r.total / n) AS lift
+FROM shared JOIN counts k ON k.keyword = shared.keyword JOIN counts r ON r.keyword = related, everyone
+WHERE actors * 1000 >= n
+"""

@@ -185,3 +185,10 @@ def publish_messages(spark: SparkSession, tables_dir: str, brokers: str | None =
     if brokers and topic:
         write_topic(messages, brokers, topic)
     return messages
+
+
+def component_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly share of errors among each component's log messages."""
+    out, ck = _dirs(spark, "component_error_rates")
+    run_to_end(TP.start_error_rates(stream_table(spark, tables_dir, "topic_messages"), out, ck))
+    return TP.error_rates_result(spark, out)

@@ -55,3 +55,13 @@ PUBLISHED_MESSAGES_SQL = "SELECT CAST(seq AS VARCHAR) AS key, line AS value FROM
 STREAM_DISTINCT_SEARCHES_SQL = "WITH " + SEARCH_FIELDS + "SELECT actor, keyword FROM pairs"
 STREAM_KEYWORD_COUNTS_SQL = "WITH " + SEARCH_FIELDS + "SELECT keyword, total FROM counts"
 STREAM_HOT_KEYWORDS_SQL = "WITH " + SEARCH_FIELDS + "SELECT keyword, total FROM counts ORDER BY total DESC, keyword DESC LIMIT 100"
+
+COMPONENT_ERROR_RATES_SQL = """
+WITH parts AS (
+  SELECT regexp_extract(value, '^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}) ([A-Z]+) ([A-Za-z0-9]+): ', ['logged', 'level', 'component']) AS p
+  FROM topic_messages),
+readable AS (SELECT TRY_CAST(p.logged AS TIMESTAMP) AS logged, p.level AS level, p.component AS component FROM parts)
+SELECT date_trunc('hour', logged) AS hour_start, component, count(*) AS messages, count(*) FILTER (level = 'ERROR') AS errors,
+       count(*) FILTER (level = 'ERROR') / count(*) AS error_share
+FROM readable WHERE logged IS NOT NULL GROUP BY 1, 2
+"""

@@ -128,3 +128,8 @@ def tokens_word(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tokens_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per trimmed, lower-cased, non-blank white-space token, with its position."""
     return X.token_rows(_lines(spark, tables_dir), "normalized")
+
+
+def document_key_terms(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k words that set each document apart from the others."""
+    return X.key_terms(_lines(spark, tables_dir), k)

@@ -90,3 +90,15 @@ RENDERED_WORD_COUNTS_SQL = (
     "SELECT word, '(' || word || ',' || total || ')' AS tuple_line, word || ' : ' || total AS colon_line "
     f"FROM ({ASCII_WORD_COUNTS_SQL})"
 )
+
+DOCUMENT_KEY_TERMS_SQL = f"""
+WITH counts AS ({ASCII_WORD_COUNTS_PER_FILE_SQL}),
+spread AS (SELECT word, count(*) AS documents FROM counts GROUP BY word),
+scored AS (
+  SELECT file_name, word, total * ln((SELECT count(DISTINCT file_name) FROM text_lines) / documents) AS score
+  FROM counts JOIN spread USING (word))
+SELECT file_name, word, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY CASE WHEN score > 0 THEN round(ln(score), 10) END DESC NULLS LAST, word) AS rn
+  FROM scored)
+WHERE rn <= 10
+"""

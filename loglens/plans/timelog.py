@@ -69,3 +69,8 @@ def upsert_time_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_search_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Searches and distinct time labels per hour of day, labels read as clock times."""
     return T.hourly_volume(T.good_time_lines(_log(spark, tables_dir)))
+
+
+def search_sessions(spark: SparkSession, tables_dir: str, minutes: int = 30) -> DataFrame:
+    """Each actor's searches in sessions that end after 30 minutes without one."""
+    return T.search_sessions(T.timed_searches(_log(spark, tables_dir)), minutes)

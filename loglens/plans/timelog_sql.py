@@ -29,3 +29,19 @@ clock AS (
   FROM labels WHERE regexp_matches(time, {_CLOCK}))
 SELECT hour, count(*) AS searches, count(DISTINCT time) AS labels FROM clock GROUP BY hour
 """
+
+SEARCH_SESSIONS_SQL = """
+WITH fields AS (
+  SELECT regexp_extract(line, '^[ \\t\\n\\r\\f]*([^ \\t\\n\\r\\f]*)', 1) AS time,
+         regexp_extract(line, '^[ \\t\\n\\r\\f]*[^ \\t\\n\\r\\f]*[ \\t\\n\\r\\f]*([^ \\t\\n\\r\\f]*)', 1) AS actor,
+         regexp_extract(file_name, '(?:^|/)dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS day
+  FROM time_log),
+searches AS (
+  SELECT actor, TRY_CAST(day AS DATE) + CAST(CASE WHEN time[2] = ':' THEN '0' || time ELSE time END AS TIME) AS searched
+  FROM fields WHERE actor <> '' AND regexp_full_match(time, '([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\\.[0-9]{1,6})?')),
+marked AS (
+  SELECT actor, searched, CASE WHEN searched <= lag(searched) OVER (PARTITION BY actor ORDER BY searched) + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+  FROM searches WHERE searched IS NOT NULL),
+numbered AS (SELECT actor, searched, sum(opens) OVER (PARTITION BY actor ORDER BY searched) AS session FROM marked)
+SELECT actor, min(searched) AS session_start, max(searched) AS session_end, count(*) AS searches FROM numbered GROUP BY actor, session
+"""

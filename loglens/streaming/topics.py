@@ -83,3 +83,39 @@ def replay_result(spark: SparkSession, out_dir: str) -> DataFrame:
 def messages_for_publish(lines: DataFrame) -> DataFrame:
     """One message per line: key is ``seq`` in decimal digits, value the line unchanged."""
     return lines.select(F.col("seq").cast("string").alias("key"), F.col("line").alias("value"))
+
+
+# How a readable message begins: date and time, level, component.
+LOG_MESSAGE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}) ([A-Z]+) ([A-Za-z0-9]+): "
+
+
+def parse_log_messages(messages: DataFrame) -> DataFrame:
+    """Add ``logged_at`` (UTC), ``level`` and ``component``; ``logged_at`` is null for unreadable messages."""
+    at, level, component = (F.regexp_extract("value", LOG_MESSAGE, i) for i in (1, 2, 3))
+    return messages.withColumns({"logged_at": F.concat(at, F.lit("Z")).try_cast("timestamp"), "level": level, "component": component})
+
+
+def start_error_rates(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Messages and errors per hour and component; unreadable messages go aside with their position.
+
+    Each micro-batch writes its partial counts once, so late messages count too.
+    """
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_log_messages(batch)
+        readable = parsed.where("logged_at is not null").select(F.window("logged_at", "1 hour").start.alias("hour_start"), "component", "level")
+        counts = readable.groupBy("hour_start", "component").agg(F.count("*").alias("messages"), F.count_if(F.col("level") == "ERROR").alias("errors"))
+        write_batch(counts, f"{out_dir}/counts", batch_id)
+        write_batch(parsed.where("logged_at is null").select("topic", "partition", "offset", "value"), f"{out_dir}/unreadable", batch_id)
+
+    return start(stream.writeStream.foreachBatch(emit), checkpoint, trigger)
+
+
+def error_rates_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    parts = read_batches(spark, f"{out_dir}/counts", "hour_start timestamp, component string, messages bigint, errors bigint")
+    sums = parts.groupBy("hour_start", "component").agg(F.sum("messages").alias("messages"), F.sum("errors").alias("errors"))
+    return sums.withColumn("error_share", F.col("errors") / F.col("messages"))
+
+
+def unreadable_messages(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_batches(spark, f"{out_dir}/unreadable", "topic string, partition int, offset bigint, value string").drop("batch_id")

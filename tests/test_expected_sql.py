@@ -28,6 +28,7 @@ CASES = {
     "upsert_hot_keywords": (searchlog.upsert_hot_keywords, searchlog_sql.KEY_WORD_AFTER_UPSERT_SQL, False),
     "daily_hot_keywords": (searchlog.daily_hot_keywords, searchlog_sql.DAILY_HOT_KEYWORDS_SQL, False),
     "heavy_actors": (searchlog.heavy_actors, searchlog_sql.HEAVY_ACTORS_SQL, False),
+    "related_keywords": (searchlog.related_keywords, searchlog_sql.RELATED_KEYWORDS_SQL, False),
     "ingest_search_log": (streams.ingest_search_log, searchlog_sql.INGESTED_SEARCHES_SQL, False),
     "stream_distinct_searches": (streams.stream_distinct_searches, streams_sql.STREAM_DISTINCT_SEARCHES_SQL, False),
     "stream_keyword_counts": (streams.stream_keyword_counts, streams_sql.STREAM_KEYWORD_COUNTS_SQL, False),
@@ -49,6 +50,7 @@ CASES = {
     "topic_running_word_counts": (streams.topic_running_word_counts, streams_sql.TOPIC_RUNNING_WORD_COUNTS_SQL, False),
     "topic_window_word_counts": (streams.topic_window_word_counts, streams_sql.TOPIC_WINDOW_WORD_COUNTS_SQL, False),
     "dedupe_topic_retries": (messages.dedupe_topic_retries, messages_sql.MESSAGES_WITHOUT_RETRIES_SQL, False),
+    "component_error_rates": (streams.component_error_rates, streams_sql.COMPONENT_ERROR_RATES_SQL, False),
     "word_count_space": (text.word_count_space, text_sql.SPACE_WORD_COUNTS_SQL, False),
     "top_words_whitespace": (text.top_words_whitespace, text_sql.TOP_WHITESPACE_WORDS_SQL, True),
     "word_count_word": (text.word_count_word, text_sql.ASCII_WORD_COUNTS_SQL, False),
@@ -58,6 +60,7 @@ CASES = {
     "top_words_word": (text.top_words_word, text_sql.TOP_ASCII_WORDS_SQL, True),
     "text_token_totals": (text.text_token_totals, text_sql.TOKENS_PER_TOKENIZER_SQL, False),
     "word_count_per_file": (text.word_count_per_file, text_sql.ASCII_WORD_COUNTS_PER_FILE_SQL, False),
+    "document_key_terms": (text.document_key_terms, text_sql.DOCUMENT_KEY_TERMS_SQL, False),
     "render_word_counts": (text.render_word_counts, text_sql.RENDERED_WORD_COUNTS_SQL, False),
     "tokens_space": (text.tokens_space, text_sql.SPACE_TOKEN_ROWS_SQL, False),
     "tokens_whitespace": (text.tokens_whitespace, text_sql.WHITESPACE_TOKEN_ROWS_SQL, False),
@@ -67,6 +70,7 @@ CASES = {
     "time_counts": (timelog.time_counts, timelog_sql.TIME_LABEL_COUNTS_SQL, False),
     "time_report": (timelog.time_report, timelog_sql.TIME_LABEL_COUNTS_SQL, False),
     "busiest_times": (timelog.busiest_times, timelog_sql.BUSIEST_TIME_LABELS_SQL, True),
+    "search_sessions": (timelog.search_sessions, timelog_sql.SEARCH_SESSIONS_SQL, False),
     "upsert_time_counts": (timelog.upsert_time_counts, timelog_sql.COUNT_TIME_AFTER_UPSERT_SQL, False),
     "hourly_search_volume": (timelog.hourly_search_volume, timelog_sql.HOURLY_SEARCH_VOLUME_SQL, False),
     "hot_keywords_from_counts": (countfiles.hot_keywords_from_counts, cf_sql.STRICT_TOP_COUNTS_SQL, True),
