@@ -30,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut lines that an earlier document has; a document with no text left goes."""
-    cut = line_dedup.remove_spans(docs, line_dedup.repeated_units(docs)).where("text != ''")
+    cut = line_dedup.remove_spans(docs, line_dedup.repeated_units(docs)).where(F.col("text").rlike(r"(?U)\S"))
     return _with_length(cut).select(*docs.columns)
 
 

@@ -37,14 +37,15 @@ def units(text: str, kind: str, min_words: int) -> Iterator[tuple[int, int, byte
 
 
 def repeated_units(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rank: Column | None = None, kind: str = "line",
-                   min_words: int = 8) -> DataFrame:
+                   min_words: int = 1) -> DataFrame:
     """Per document with units to remove: ``doc_id`` and ``spans`` of (start, end, kept_in), in order.
 
     Offsets count characters of the original text; ``kept_in`` is the document
     that keeps the unit. The smallest ``rank`` keeps it (default: the id), ties go
     to the smaller id, then to the earlier place. Units below ``min_words`` words
-    are never removed. Null and empty texts have no units. Rows that share an id
-    and a text count as one document.
+    are never removed; by default that spares only blank ones, since a line in a
+    script without spaces is a single word. Null and empty texts have no units.
+    Rows that share an id and a text count as one document.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

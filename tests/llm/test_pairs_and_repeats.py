@@ -9,6 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from loglens.llm import decontamination, line_dedup, simhash, substring_dedup, vector_search
 
 DOCS = "doc_id long, text string, spans int, fingerprint string"
@@ -83,6 +84,14 @@ def test_repeated_units_keep_the_first_and_lose_nothing_else(spark, kind):
     assert line_dedup.repeated_units(docs.limit(0)).count() == 0
 
 
+def test_short_lines_and_lines_without_spaces_are_removed_too(spark):
+    texts = ["All rights reserved.\n\n版权所有，未经许可不得转载本网站的任何内容。\nfirst", "second\nall rights  reserved.\n\n", "版权所有，未经许可不得转载本网站的任何内容。\n\nFirst"]
+    docs = spark.createDataFrame([(i, t, 0, "k") for i, t in enumerate(texts)], DOCS)
+    cut = line_dedup.remove_spans(docs, line_dedup.repeated_units(docs))
+    assert [r.text for r in cut.orderBy("doc_id").collect()] == [texts[0], "second\n\n", "\n"]
+    assert [r.doc_id for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").orderBy("doc_id").collect()] == [0, 1]
+
+
 def test_byte_strings_removed_exactly(spark):
     rows = make_texts(3)
     docs = spark.createDataFrame(rows, DOCS)
