@@ -24,21 +24,42 @@ BLOCK_TAGS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 UNSEEN_TAGS = frozenset("head title script style noscript template iframe object svg math canvas select textarea button audio video datalist".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-BOILERPLATE_TAGS = frozenset("nav header footer aside form menu dialog".split())
+BOILERPLATE_TAGS = frozenset("nav header footer aside menu dialog".split())
+ARTICLE_TAGS = frozenset(("article", "main"))
 # Words in a class, id or role that mark what surrounds an article.
-BOILERPLATE_NAMES = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disqus|footer|header|login|masthead|menu|modal|nav\w*|"
-    r"newsletter|notices?|pagination|popup|promo\w*|related|replies|reply|respond|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|"
-    r"toolbar|widget)(?![a-z])")
+NAMES = (
+    "(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disqus|footer|header|login|masthead|menu|modal|nav[a-z]*|"
+    "newsletter|notices?|pagination|popup|promo[a-z]*|related|replies|reply|respond|search|share|sharing|sidebar|signup|social|sponsor[a-z]*|subscribe|"
+    "toolbar|widget)")
+PART_NAME = re.compile(rf"(?<![a-z]){NAMES}(?![a-z])")
+# The element is such a thing itself, as in "ad-slot"; "has-sidebar" and "entry-header" only mention one.
+WHOLE_NAME = re.compile(
+    rf"(?:site[-_]+)?{NAMES}(?:[-_]+(?:{NAMES}|area|bar|block|body|box|buttons?|container|form|icons?|items?|links?|list|posts?|section|slot|unit|wrap|"
+    r"wrapper|\d+))*")
+
+
+@dataclass
+class Element:
+    tag: str
+    parent: int  # its place in the list of elements
+    by_tag: bool = False  # inside an element whose tag marks boilerplate
+    whole_name: bool = False  # named as boilerplate itself
+    part_name: bool = False  # its name mentions boilerplate
+    in_named: bool = False  # inside an element named as boilerplate
+    article: bool = False  # inside <article> or <main>, with no name of boilerplate in between
+    around_article: bool = False
+    held: int = 0  # characters of text outside links and boilerplate tags
+    mark: float = 0.0  # what tags and names add to the cost of calling its text content
 
 
 @dataclass
 class Block:
     text: str
     linked: int  # characters inside links
+    element: int
     container: int  # number of the element that holds the block
-    boilerplate: bool  # inside an element that marks boilerplate
-    article: bool  # inside <article> or <main>
+    article: bool
+    mark: float = 0.0
 
 
 class _Blocks(HTMLParser):
@@ -47,17 +68,18 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open: list[tuple[str, int, bool, bool]] = []  # tag, number, boilerplate, article
-        self._count = self._linked = self._links = 0
+        self.elements = [Element("", 0)]
+        self._open: list[int] = []
+        self._linked = self._links = 0
         self._unseen: list[str] = []
         self._parts: list[str] = []
 
     def flush(self) -> None:
         text = " ".join("".join(self._parts).split())
         if text:
-            _, _, boilerplate, article = self._open[-1] if self._open else ("", 0, False, False)
-            container = self._open[-2][1] if len(self._open) > 1 else 0
-            self.blocks.append(Block(text, self._linked, container, boilerplate, article))
+            element = self._open[-1] if self._open else 0
+            container = self._open[-2] if len(self._open) > 1 else 0
+            self.blocks.append(Block(text, self._linked, element, container, self.elements[element].article))
         self._parts, self._linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -71,14 +93,26 @@ class _Blocks(HTMLParser):
             self._links += 1
         elif tag in BLOCK_TAGS:
             self.flush()
-            if tag == "p" and self._open and self._open[-1][0] == "p":
+            if tag == "p" and self._open and self.elements[self._open[-1]].tag == "p":
                 self._open.pop()
             if tag not in VOID_TAGS:
-                _, _, boilerplate, article = self._open[-1] if self._open else ("", 0, False, False)
-                names = " ".join(value.lower() for name, value in attrs if value and name in ("class", "id", "role"))
-                marked = tag in BOILERPLATE_TAGS and not (tag == "header" and article) or bool(BOILERPLATE_NAMES.search(names))
-                self._count += 1
-                self._open.append((tag, self._count, boilerplate or marked and tag not in ("body", "html"), article or tag in ("article", "main")))
+                self._open.append(len(self.elements))
+                self.elements.append(self._element(tag, attrs, self._open[-2] if len(self._open) > 1 else 0))
+
+    def _element(self, tag: str, attrs: list[tuple[str, str | None]], parent: int) -> Element:
+        if tag == "main":  # never part of boilerplate: what is around it wraps the whole page
+            return Element(tag, parent, article=True)
+        outer = self.elements[parent]
+        names = [n for key, value in attrs if value and key in ("class", "id", "role") for n in value.lower().split()]
+        if tag in ("body", "html"):
+            names = []
+        elif outer.article:  # the header of an article holds its headline
+            names = [n for n in names if not n.startswith("header")]
+        whole = tag == "form" or any(WHOLE_NAME.fullmatch(n) for n in names)
+        in_named = outer.in_named or whole
+        return Element(
+            tag, parent, outer.by_tag or tag in BOILERPLATE_TAGS and not (tag == "header" and outer.article), whole,
+            any(PART_NAME.search(n) for n in names) and not outer.article, in_named, (outer.article or tag == "article") and not in_named)
 
     def handle_startendtag(self, tag, attrs):
         if tag in VOID_TAGS or tag not in UNSEEN_TAGS:
@@ -92,7 +126,7 @@ class _Blocks(HTMLParser):
         elif tag in BLOCK_TAGS:
             self.flush()
             for i in range(len(self._open) - 1, -1, -1):
-                if self._open[i][0] == tag:
+                if self.elements[self._open[i]].tag == tag:
                     del self._open[i:]
                     break
 
@@ -108,13 +142,42 @@ def read_blocks(html: str) -> list[Block]:
     parser.feed(html)
     parser.close()
     parser.flush()
+    _mark(parser.elements, parser.blocks)
     return parser.blocks
 
 
+def _mark(elements: list[Element], blocks: list[Block]) -> None:
+    """Set what tags and names add to the cost of content.
+
+    A name counts for less the more of the page's text its element holds, as
+    boilerplate is a part of a page and what holds nearly everything is a wrapper.
+    A name that only mentions boilerplate counts for nothing around or inside an
+    article.
+    """
+    for block in blocks:
+        if not elements[block.element].by_tag:
+            elements[block.element].held += len(block.text) - min(block.linked, len(block.text))
+    for element in reversed(elements[1:]):
+        outer = elements[element.parent]
+        outer.held += element.held
+        outer.around_article |= element.around_article or element.tag in ARTICLE_TAGS
+    for element in elements[1:]:
+        rest = 1 - element.held / max(elements[0].held, 1)
+        if element.by_tag:
+            element.mark = 40.0
+        elif element.tag != "main":
+            own = min(2.0 + 100.0 * rest, 40.0) if element.whole_name else 0.0
+            if element.part_name and not element.around_article and element.tag != "article":
+                own = max(own, 20.0 * rest)
+            element.mark = max(elements[element.parent].mark, own)
+    for block in blocks:
+        block.mark = elements[block.element].mark
+
+
 def costs(block: Block) -> tuple[float, float]:
     """Cost of calling the block boilerplate, and of calling it content."""
     content = 2.0 + min(len(block.text) / 50, 4.0) + 12.0 * block.article
-    boilerplate = 1.0 + 6.0 * min(block.linked / len(block.text), 1.0) * (not block.article) + 40.0 * block.boilerplate
+    boilerplate = 1.0 + 6.0 * min(block.linked / len(block.text), 1.0) * (not block.article) + block.mark
     return content, boilerplate
 
 

@@ -87,6 +87,29 @@ def test_main_text_of_a_page(spark, tag):
     assert [r.text for r in got.orderBy("page_id").collect()] == ["A & B\n\nFirst part of it.\n\nYes.", "", "", "", "unclosed & bold"]
 
 
+STORY = "<h1>Headline</h1><p>%s</p><p>Short end.</p>" % ("A long sentence of the story. " * 8)
+STORY_TEXT = "Headline\n\n%s\n\nShort end." % ("A long sentence of the story. " * 8).strip()
+ASIDE = "<div class='sidebar'><p>Ten more posts that you may like to read today</p></div>"
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='site has-sidebar'><article>%s</article>" + ASIDE + "</div>",
+    "<div class='site has-sidebar'><div class='post'>%s</div>" + ASIDE + "</div><div class='site-footer'>All rights reserved</div>",
+    "<form id='form1'><div class='search'><main>%s</main></div>" + ASIDE + "</form>",
+    "<div class='widget'><div>%s</div></div><footer>All rights reserved</footer>",
+    "<article>%s<div class='ad-slot'>Buy this now, it is cheap</div></article><div id='comments'><article class='comment-body'>"
+    + "I think so too, and more than that. " * 40 + "</article></div>",
+])
+def test_names_on_wrappers_do_not_lose_the_text(page):
+    assert html_text.main_text(page % STORY) == STORY_TEXT
+
+
+@pytest.mark.parametrize("header", ["<header class='entry-header'>%s</header>", "<div class='entry-header'>%s</div>", "<header class='header'>%s</header>"])
+def test_header_of_an_article_keeps_the_headline(header):
+    page = "<header class='header'>Site</header><article>" + header % "<h1>Headline</h1>" + "<p>Text.</p></article>"
+    assert html_text.main_text(page) == "Headline\n\nText."
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(3)
     for _ in range(60):
