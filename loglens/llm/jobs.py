@@ -19,12 +19,14 @@ from loglens.llm import (
     html_text,
     language_id,
     line_dedup,
+    packing,
     simhash,
     substring_dedup,
     toxicity,
     url_filter,
     vector_search,
 )
+from loglens.session import stored
 from loglens.sources.tables import read_table
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -36,6 +38,11 @@ def bpe_ranks_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
+def word_vocabulary_path() -> str:
+    """The tokenizer file of whole lower-cased words in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def held_out(doc_id: Column) -> Column:
     """A quarter of all documents that no classifier learns from, told by a checksum of the id."""
     return F.crc32(doc_id.cast("string")) % 4 == 2
@@ -112,3 +119,9 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return tokens.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document goes when all are packed into as few sequences of 4,096 tokens as possible."""
+    pieces = packing.token_pieces(spark, read_table(spark, tables_dir, "documents"), word_vocabulary_path())
+    return packing.pack(stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "token_pieces"), ["doc_id", "piece"])
