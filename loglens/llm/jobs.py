@@ -18,6 +18,7 @@ from loglens.llm import (
     decontamination,
     html_text,
     language_id,
+    lexical_search,
     line_dedup,
     packing,
     simhash,
@@ -121,6 +122,11 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that fit each benchmark item best by the words they share."""
+    return lexical_search.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document goes when all are packed into as few sequences of 4,096 tokens as possible."""
     pieces = packing.token_pieces(spark, read_table(spark, tables_dir, "documents"), word_vocabulary_path())

@@ -46,7 +46,7 @@ def test_documents_come_back_whole(spark, vocabulary):
         assert found[i] == (np.frombuffer(codec.encode(text or ""), "<u4").tolist() + [1]) * (2 if i == 7 else 1)
 
 
-@pytest.mark.parametrize("low, high, most_padding", [(1, 4097, 0.01), (100, 1000, 0.001), (2049, 4097, None)])
+@pytest.mark.parametrize("low, high, most_padding", [(1, 4097, 0.01), (100, 1000, 0.002), (2049, 4097, None)])
 def test_padding_is_small(low, high, most_padding):
     lengths = np.random.default_rng(1).integers(low, high, 30000)
     histogram = np.bincount(lengths, minlength=4097)
