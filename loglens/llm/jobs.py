@@ -101,8 +101,8 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely every document is toxic, judged by its text alone."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
-    labelled = docs.where(~held_out(F.col("doc_id"))).join(read_table(spark, tables_dir, "labels").select("doc_id", "toxic"), "doc_id")
-    scored = toxicity.score(docs, toxicity.train(labelled), lang=F.col("lang"))
+    labels = read_table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id")))
+    scored = toxicity.score(docs, toxicity.train(docs, labels), lang=F.col("lang"))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
                          "toxic_for_lang")
 

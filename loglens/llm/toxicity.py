@@ -19,7 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16
@@ -28,6 +28,8 @@ STEM = 5
 WIDTHS = (1, 2, 3)
 FILTERS = 12
 CHUNK_WORDS = 1 << 14
+LEAST_STEPS = 4000
+LEAST_TEXTS, LEAST_SHARE = 5, 0.01  # texts that a bucket needs for an embedding of its own; the others share one
 
 _words = re.compile(r"\w+").findall
 
@@ -63,8 +65,16 @@ class ToxicityModel:
         rng = np.random.default_rng(seed)
         shapes = [(BUCKETS, SIZE), *((w * SIZE, FILTERS) for w in WIDTHS), (len(WIDTHS) * FILTERS,)]
         embeddings, *filters, output = (rng.normal(0, 0.2, shape).astype(np.float32) for shape in shapes)
+        embeddings *= 0.1
         return cls(embeddings, filters, output)
 
+    def start_from_odds(self, other: np.ndarray, toxic: np.ndarray) -> None:
+        """Let the first filter of each width begin with how much more often toxic texts hold a word than others do."""
+        self.embeddings[:, 0] = np.log(toxic / other) / 4
+        for i, weights in enumerate(self.filters):
+            weights[::SIZE, 0] = 1
+            self.output[i * FILTERS] = 1
+
     def pool(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Strongest response of each filter and the place it came from."""
         best, places = [], []
@@ -84,21 +94,37 @@ class ToxicityModel:
     def logit(self, ids: np.ndarray) -> float:
         return float(np.maximum(self.pool(ids)[0], 0) @ self.output + self.bias)
 
-    def learn(self, ids: np.ndarray, toxic: int, weight: float, rate: float) -> None:
-        """One step of gradient descent; it reaches only the places that won the pooling."""
+    def learn(self, ids: np.ndarray, toxic: int, rate: float, past: list[np.ndarray]) -> None:
+        """One step down the gradient, which reaches only the places that won the pooling.
+
+        ``past`` sums the squared gradients of every weight. Steps are divided by
+        its root (AdaGrad), so none is longer than ``rate`` and rare words learn
+        as much as frequent ones.
+        """
         response, places = self.pool(ids)
         active = np.maximum(response, 0)
-        error = weight * (1 / (1 + np.exp(-np.clip(active @ self.output + self.bias, -30, 30))) - toxic)
+        error = 1 / (1 + np.exp(-np.clip(active @ self.output + self.bias, -30, 30))) - toxic
         back = np.where(response > 0, error * self.output, 0).astype(np.float32)
-        self.output -= rate * (error * active + 1e-4 * self.output)
-        self.bias -= rate * error
+
+        def step(weights: np.ndarray, gradient: np.ndarray, squares: np.ndarray) -> None:
+            squares += gradient**2
+            weights -= rate * gradient / np.sqrt(squares + 1e-8)
+
+        touched, change = [], []
         for i, (width, weights) in enumerate(zip(WIDTHS, self.filters, strict=True)):
-            own = slice(i * FILTERS, (i + 1) * FILTERS)
-            windows = ids[places[own, None] + np.arange(width)]  # filters x width x 2
+            own = back[i * FILTERS : (i + 1) * FILTERS, None]
+            windows = ids[places[i * FILTERS : (i + 1) * FILTERS, None] + np.arange(width)]  # filters x width x 2
             seen = self.embeddings[windows].sum(axis=2).reshape(FILTERS, -1)
-            change = rate * (back[own, None] * weights.T).reshape(FILTERS, width, 1, SIZE)
-            np.subtract.at(self.embeddings, windows, np.broadcast_to(change, (*windows.shape, SIZE)))
-            weights -= rate * (seen * back[own, None]).T
+            touched.append(windows.ravel())
+            change.append(np.repeat((own * weights.T).reshape(-1, SIZE), windows.shape[2], axis=0))
+            step(weights, (own * seen).T, past[i + 2])
+        step(self.output, error * active, past[1])
+        self.bias -= rate * error * 0.1
+        buckets, place = np.unique(np.concatenate(touched), return_inverse=True)
+        gradient = np.zeros((len(buckets), SIZE), np.float32)
+        np.add.at(gradient, place, np.concatenate(change))
+        past[0][buckets] += gradient**2
+        self.embeddings[buckets] -= rate * gradient / np.sqrt(past[0][buckets] + 1e-8)
 
     def score(self, text: str | None) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.logit(word_ids(text or "")) + self.shift, -30, 30))))
@@ -126,8 +152,8 @@ def best_threshold(scores: np.ndarray, toxic: np.ndarray, weight: np.ndarray) ->
     return float((s[best] + s[best + 1]) / 2) if best + 1 < len(s) else float(s[best])
 
 
-def fit(texts: list[str], toxic: list[int], langs: list[str | None], weights: list[float], epochs: int = 8,
-        rate: float = 0.1, min_labels: int = 20) -> ToxicityModel:
+def fit(texts: list[str], toxic: list[int], langs: list[str | None], weights: list[float], epochs: int = 2,
+        rate: float = 0.05, min_labels: int = 20) -> ToxicityModel:
     """Train on four fifths of the texts; calibrate scores and thresholds on the rest.
 
     ``weights`` say how many labelled texts each one stands for. A language
@@ -148,10 +174,17 @@ def fit(texts: list[str], toxic: list[int], langs: list[str | None], weights: li
         learning = np.arange(len(y))
     else:
         learning = np.flatnonzero(~held)
-    even = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
-    for epoch in range(epochs):
-        for i in rng.permutation(learning):
-            model.learn(ids[i], y[i], even[i], rate * (1 - epoch / epochs))
+    in_texts = [np.bincount(np.concatenate([np.unique(ids[i]) for i in learning[y[learning] == label]]), minlength=BUCKETS) for label in (0, 1)]
+    common = np.where(sum(in_texts) >= max(LEAST_TEXTS, LEAST_SHARE * len(learning)), np.arange(BUCKETS), 0)
+    model.start_from_odds(*((found + 1) / ((y[learning] == label).sum() + 2) for label, found in enumerate(in_texts)))
+    kinds = [rng.permutation(learning[y[learning] == label]) for label in (0, 1)]
+    most = max(map(len, kinds))
+    steps = max(epochs * most, LEAST_STEPS)
+    past = [np.zeros_like(weights) for weights in (model.embeddings, model.output, *model.filters)]
+    for step in range(steps):
+        for label, own in enumerate(kinds):
+            model.learn(common[ids[own[step % len(own)]]], label, rate * (1 - step / steps), past)
+    model.embeddings = model.embeddings[common]
     out = np.flatnonzero(held)
     _calibrate(model, np.array([model.logit(ids[i]) for i in out]), y[out], w[out] / w[out].mean())
     scores = np.array([model.score(texts[i]) for i in out])
@@ -163,21 +196,28 @@ def fit(texts: list[str], toxic: list[int], langs: list[str | None], weights: li
     return model
 
 
-def train(labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic", lang_col: str = "lang",
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", toxic_col: str = "toxic", lang_col: str = "lang",
           rows_per_label: int = 4000) -> ToxicityModel:
-    """Train on at most ``rows_per_label`` toxic and as many other texts, picked by a hash of the text.
+    """Train on at most ``rows_per_label`` toxic and as many other texts, picked by a hash of the id.
 
-    That bound is what reaches Spark's driver. Each text is weighted by the
-    number of labelled texts it stands for. Rows without text or label are left
-    out. Languages only set thresholds.
+    Ids are picked from ``labels``, then only their texts are fetched, so no
+    other text moves. That bound is what reaches Spark's driver. Copies of a
+    text count as one that weighs more; so does a text that stands for several
+    labelled ones. Rows without text or label are left out. Languages only set
+    thresholds.
     """
-    rows = labelled.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(toxic_col).cast("int").alias("toxic"),
-                           F.col(lang_col).alias("lang")).where("toxic in (0, 1) and text != ''").withColumn("pick", F.xxhash64("text"))
-    totals = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    first = Window.partitionBy("toxic").orderBy("pick", "text")
-    picked = rows.withColumn("place", F.row_number().over(first)).where(F.col("place") <= rows_per_label).orderBy("place", "toxic").collect()
-    weight = {label: total / min(total, rows_per_label) for label, total in totals.items()}
-    return fit([r.text for r in picked], [r.toxic for r in picked], [r.lang for r in picked], [weight[r.toxic] for r in picked])
+    marked = labels.select(F.col(id_col).alias("id"), F.col(toxic_col).cast("int").alias("toxic")).where("toxic in (0, 1) and id is not null")
+    totals = {r.toxic: r["count"] for r in marked.groupBy("toxic").count().collect()}
+    pick = F.xxhash64("id")
+    toxic, other = (marked.where(F.col("toxic") == label).orderBy(pick, "id").limit(rows_per_label) for label in (1, 0))
+    own = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text != ''")
+    picked = own.join(F.broadcast(toxic.unionByName(other)), "id").limit(2 * rows_per_label).collect()
+    found: dict[tuple[str, int], list] = {}
+    for r in sorted(picked, key=lambda r: (r.id, r.text)):
+        found.setdefault((r.text, r.toxic), [r.lang, 0.0])[1] += totals[r.toxic] / min(totals[r.toxic], rows_per_label)
+    order = np.random.default_rng(0).permutation(len(found))
+    texts = [(*key, *value) for key, value in found.items()]
+    return fit(*([texts[i][column] for i in order] for column in range(4)))
 
 
 def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", lang: Column | None = None) -> DataFrame:

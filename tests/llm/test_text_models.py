@@ -2,12 +2,13 @@
 
 import os
 import random
+import zlib
 
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from loglens.llm import byte_bpe, html_text, language_id, toxicity, url_filter
+from loglens.llm import byte_bpe, html_text, jobs, language_id, toxicity, url_filter
 
 SYLLABLES = {"aa": "ka lo mi tu re", "bb": "schn erf ung ost ich", "cc": "éau oui que ment", "dd": "щи ва ро ст ен", "ee": "zzo qir pax"}
 
@@ -49,13 +50,35 @@ def test_toxicity_on_held_out_texts(spark):
         rows.append((i, " ".join(words), toxic, None if i % 7 == 0 else "aa"))
     rows += [(-1, None, 1, "aa"), (-2, "", 0, "aa"), (-3, "word", None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, lang string")
-    model = toxicity.train(docs.where("doc_id % 3 != 0"))
+    model = toxicity.train(docs, docs.where("doc_id % 3 != 0"))
     got = {r.doc_id: r for r in toxicity.score(docs, model, lang=F.col("lang")).collect()}
     held = [r for r in rows if r[0] >= 0 and r[0] % 3 == 0]
     assert sum((got[i].score >= 0.3) == bool(toxic) for i, _, toxic, _ in held) >= 0.95 * len(held)
     assert all(0 <= r.score <= 1 for r in got.values())
     for labels in (docs.limit(0), docs.where("toxic = 0")):
-        assert toxicity.score(docs, toxicity.train(labels)).where("score > 0.01").count() == 0
+        assert toxicity.score(docs, toxicity.train(docs, labels)).where("score > 0.01").count() == 0
+
+
+def test_toxicity_training_stays_finite_in_any_order():
+    rng = random.Random(2)
+    texts = [sentence(rng, "aa", 300) + (" blorg snarf" if i % 9 == 0 else "") for i in range(300)]  # invented insults
+    for seed in range(4):
+        order = random.Random(seed).sample(range(300), 300)
+        model = toxicity.fit([texts[i] for i in order], [int(i % 9 == 0) for i in order], [None] * 300, [1.0] * 300)
+        scores = [model.score(t) for t in texts]
+        assert all(0 <= s <= 1 for s in scores)
+        assert sum((s >= 0.3) == (i % 9 == 0) for i, s in enumerate(scores)) >= 295
+
+
+def test_document_toxicity_job_scores_every_document(spark, data_root):
+    tables = os.path.join(data_root, "sf0.1")
+    got = jobs.document_toxicity(spark, tables).join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id", "left").collect()
+    assert len(got) == spark.read.parquet(f"{tables}/documents.parquet").count()
+    assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 4 == 2) and 0 <= r.score <= 1 and r.predicted == (r.score >= 0.3) for r in got)
+    held = [r for r in got if r.held_out and r.toxic is not None]
+    toxic = [r.predicted for r in held if r.toxic]
+    assert sum(toxic) >= 0.8 * len(toxic)
+    assert sum(r.predicted for r in held if not r.toxic) <= 0.02 * (len(held) - len(toxic))
 
 
 def test_bpe_equals_tiktoken_and_decodes(spark):
