@@ -50,3 +50,8 @@ def position_columns(df) -> list[Column]:
     (e.g. lines read straight from text files have a file name but no offset)."""
     wanted = (("file_name", "string"), ("byte_offset", "bigint"))
     return [F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c) for c, t in wanted]
+
+
+def last_field(line: Column) -> Column:
+    """The last field of the line, or '' when it has none. Only starts of fields are tried, so long lines take no longer."""
+    return F.regexp_extract(line, r"(?<![^ \t\n\r\f])([^ \t\n\r\f]++)[ \t\n\r\f]*+\z", 1)

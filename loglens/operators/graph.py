@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.operators.components import connected_components
-from loglens.session import checkpoint_root
+from loglens.operators.ordered import join_hot
+from loglens.session import checkpoint_root, stored
 
 
 def adjacency_edges(graph: DataFrame) -> DataFrame:
@@ -195,3 +196,34 @@ def top_ranked(ranks: DataFrame, k: int = 10, tolerance: float = 1e-9) -> DataFr
     lower = F.coalesce(F.col("rank") < F.lag("rank").over(downwards) * (1 - tolerance), F.lit(False))
     placed = values.withColumn("lower", lower.cast("int")).withColumn("place", F.sum("lower").over(downwards))
     return ranks.join(placed, "rank").orderBy("place", "node").limit(k).select("node", "rank")
+
+
+def neighbour_links(graph: DataFrame) -> DataFrame:
+    """``a, b``: every two different nodes that a link joins, once, with ``a < b``."""
+    links = graph.select("src", F.explode("dsts").alias("dst")).where("src != dst")
+    return links.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+
+
+def page_clustering(graph: DataFrame) -> DataFrame:
+    """``node, neighbours, triangles, clustering``: how closely the neighbours of each node are linked with one another.
+
+    Every link is pointed from the node with fewer neighbours to the one with
+    more. Then no node has more than the root of twice the number of links
+    leaving it, hubs least of all, and only links that leave the same node are
+    paired to look for the third side of a triangle.
+    """
+    links = stored(neighbour_links(graph), "neighbour_links")
+    degrees = stored(links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("neighbours")), "neighbours")
+    ranked = links
+    for end in ("a", "b"):
+        ranked = stored(join_hot(ranked, degrees.select(F.col("node").alias(end), F.struct("neighbours", "node").alias(f"{end}_rank")), [end]), "ranked_links")
+    pointed = stored(ranked.select(F.least("a_rank", "b_rank")["node"].alias("low"), F.greatest("a_rank", "b_rank").alias("high")), "pointed_links")
+    pairs = pointed.join(pointed.withColumnRenamed("high", "higher"), "low").where("high < higher")
+    sides = pointed.select(F.col("low").alias("second"), F.col("high.node").alias("third"))
+    corners = pairs.select("low", F.col("high.node").alias("second"), F.col("higher.node").alias("third")).join(sides, ["second", "third"])
+    triangles = corners.select(F.explode(F.array("low", "second", "third")).alias("node")).groupBy("node").agg(F.count("*").alias("triangles"))
+    nodes = graph.select(F.col("src").alias("node")).unionAll(graph.select(F.explode("dsts"))).where("node is not null").distinct()
+    count, found = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("neighbours", "triangles"))
+    share = F.when(count > 1, found / (count * (count - 1) / 2)).otherwise(0.0)
+    return nodes.join(degrees, "node", "left").join(triangles, "node", "left").select(
+        "node", count.alias("neighbours"), found.alias("triangles"), share.alias("clustering"))

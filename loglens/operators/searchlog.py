@@ -14,10 +14,10 @@ the log (or a bot actor) is reduced to one row per task before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.fields import leading_fields, position_columns, unwrap
+from loglens.functions.fields import last_field, leading_fields, position_columns, unwrap
 from loglens.functions.strings import utf16_length
 from loglens.session import stored
 
@@ -158,3 +158,24 @@ def related_keywords(searches: DataFrame, one_in: int = 1000) -> DataFrame:
     confidence = F.col("actors") / F.col("total")
     return directed.select("keyword", "related", "actors", confidence.alias("confidence"),
                            (confidence / (F.col("related_total") / F.lit(everyone))).alias("lift"))
+
+
+def log_date() -> Column:
+    """``log_day`` as a date, null unless it is a valid ``YYYY-MM-DD``."""
+    return F.when(log_day().rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), log_day().try_cast("date"))
+
+
+def reach_cube(searches: DataFrame) -> DataFrame:
+    """``day, site, keyword, searches, actors`` for every combination, every subtotal and the grand total; null stands for all.
+
+    ``site`` is the host of the URL in a line's last field. Searches are reduced
+    to one row per actor and combination first. Each subtotal then meets an
+    actor once, and only counts go on, so the grand total is as even as the rest.
+    """
+    site = F.regexp_extract(last_field(F.col("line")), r"^https?://([^/?#:]+)", 1)
+    own = searches.select(log_date().alias("day"), site.alias("site"), "keyword", "actor").where("day is not null and site != ''")
+    each = own.groupBy("day", "site", "keyword", "actor").agg(F.count("*").alias("searches"))
+    levels = ["day", "site", "keyword"]
+    sets = [[c for i, c in enumerate(levels) if kept >> i & 1] for kept in range(8)]
+    sums = each.groupingSets([[F.col(c) for c in (*s, "actor")] for s in sets], *levels, "actor").agg(F.sum("searches").alias("searches"))
+    return sums.groupBy(*levels).agg(F.sum("searches").alias("searches"), F.count("*").alias("actors"))

@@ -84,3 +84,18 @@ def search_sessions(searches: DataFrame, minutes: int = 30) -> DataFrame:
     numbered = blocks.withColumn("opens", opens.cast("int")).withColumn("session", F.sum("opens").over(by_time))
     return numbered.groupBy("actor", "session").agg(
         F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("searches")).drop("session")
+
+
+def audit_time_counts(timed: DataFrame, loaded: DataFrame) -> DataFrame:
+    """``time, log_total, table_rows, table_total, status``: a loaded count table against the log it should reflect.
+
+    One row per label of either. Both are counted in one aggregation, without a join.
+    """
+    logged = timed.select("time", F.lit(1).alias("lines"), F.lit(0).alias("rows"), F.lit(0).cast("bigint").alias("total"))
+    table = loaded.select("time", F.lit(0).alias("lines"), F.lit(1).alias("rows"), F.coalesce("total", F.lit(0)).cast("bigint").alias("total"))
+    sums = logged.unionByName(table).groupBy("time").agg(F.sum("lines").alias("log_total"), F.sum("rows").alias("table_rows"), F.sum("total").alias("table_total"))
+    status = (
+        F.when(F.col("table_rows") == 0, "missing").when(F.col("log_total") == 0, "unknown").when(F.col("table_rows") > 1, "repeated")
+        .when(F.col("table_total") != F.col("log_total"), "wrong").otherwise("ok")
+    )
+    return sums.withColumn("status", status)

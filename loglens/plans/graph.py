@@ -50,3 +50,8 @@ def pagerank_converged(spark: SparkSession, tables_dir: str, tolerance: float =
 def page_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pages hang together by links, and which islands are cut off from the rest."""
     return G.page_components(_graph(spark, tables_dir))
+
+
+def page_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely the neighbours of each page are linked with one another, as in link farms."""
+    return G.page_clustering(_graph(spark, tables_dir))

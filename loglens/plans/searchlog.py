@@ -9,6 +9,7 @@ from loglens.operators import searchlog as S
 from loglens.operators.ranking import top_k_distinct_counts, top_n_per_group, top_words
 from loglens.operators.sketches import approx_distinct, approx_distinct_per_group, heavy_hitters
 from loglens.session import new_work_dir, stored
+from loglens.sources.lines import import_lines
 from loglens.sources.sinks import append_once, merge_rows, read_delimited, write_delimited, read_versioned_table, replace_versioned_table
 from loglens.sources.tables import read_table
 
@@ -172,3 +173,13 @@ def keyword_reach_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def related_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keywords that the same actors search, with how strongly each points to the other."""
     return S.related_keywords(_good(spark, tables_dir))
+
+
+def search_reach_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searches and distinct actors by day, site and keyword, with every subtotal and the grand total."""
+    return S.reach_cube(S.good_searches(read_table(spark, tables_dir, "daily_log")))
+
+
+def run_import_log_files(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
+    """Log files below ``path`` as a table of lines with file and byte position, which every log job can read."""
+    return import_lines(spark, path, table or f"{new_work_dir(spark, 'import_log_files')}/lines.parquet")

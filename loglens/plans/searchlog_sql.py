@@ -78,3 +78,14 @@ SELECT shared.keyword, related, actors, actors / k.total AS confidence, (actors
 FROM shared JOIN counts k ON k.keyword = shared.keyword JOIN counts r ON r.keyword = related, everyone
 WHERE actors * 1000 >= n
 """
+
+_CUBE_LOG = SEARCH_FIELDS.replace("FROM search_log", "FROM daily_log")
+
+SEARCH_REACH_CUBE_SQL = "WITH " + _CUBE_LOG + """,
+sited AS (
+  SELECT actor, keyword, TRY_CAST(nullif(regexp_extract(g.file_name, '(?:^|/)dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1), '') AS DATE) AS day,
+    regexp_extract(regexp_extract(p.line, '(?:^|[ \\t\\n\\r\\f])([^ \\t\\n\\r\\f]+)[ \\t\\n\\r\\f]*$', 1), '^https?://([^/?#:]+)', 1) AS site
+  FROM good g JOIN (SELECT DISTINCT file_name, byte_offset, line FROM daily_log) p USING (file_name, byte_offset))
+SELECT day, site, keyword, count(*) AS searches, count(DISTINCT actor) AS actors
+FROM sited WHERE day IS NOT NULL AND site <> '' GROUP BY CUBE (day, site, keyword)
+"""

@@ -192,3 +192,10 @@ def component_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _dirs(spark, "component_error_rates")
     run_to_end(TP.start_error_rates(stream_table(spark, tables_dir, "topic_messages"), out, ck))
     return TP.error_rates_result(spark, out)
+
+
+def error_followups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each application error, the first job event with the same key in the 15 minutes after it."""
+    out, ck = _dirs(spark, "error_followups")
+    run_to_end(TP.start_followups(stream_table(spark, tables_dir, "topic_messages"), out, ck))
+    return TP.followups_result(spark, out)

@@ -74,3 +74,8 @@ def hourly_search_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_sessions(spark: SparkSession, tables_dir: str, minutes: int = 30) -> DataFrame:
     """Each actor's searches in sessions that end after 30 minutes without one."""
     return T.search_sessions(T.timed_searches(_log(spark, tables_dir)), minutes)
+
+
+def time_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the loaded time count table with the log, label by label."""
+    return T.audit_time_counts(T.good_time_lines(_log(spark, tables_dir)), read_table(spark, tables_dir, "count_time"))

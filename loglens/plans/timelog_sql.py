@@ -45,3 +45,10 @@ marked AS (
 numbered AS (SELECT actor, searched, sum(opens) OVER (PARTITION BY actor ORDER BY searched) AS session FROM marked)
 SELECT actor, min(searched) AS session_start, max(searched) AS session_end, count(*) AS searches FROM numbered GROUP BY actor, session
 """
+
+TIME_COUNT_AUDIT_SQL = "WITH " + TIME_LABELS + """,
+loaded AS (SELECT time, count(*) AS n, coalesce(sum(total), 0) AS total FROM count_time GROUP BY time)
+SELECT coalesce(c.time, t.time) AS time, coalesce(c.total, 0) AS log_total, coalesce(t.n, 0) AS table_rows, CAST(coalesce(t.total, 0) AS BIGINT) AS table_total,
+  CASE WHEN t.n IS NULL THEN 'missing' WHEN c.total IS NULL THEN 'unknown' WHEN t.n > 1 THEN 'repeated' WHEN t.total <> c.total THEN 'wrong' ELSE 'ok' END AS status
+FROM counts c FULL JOIN loaded t ON c.time = t.time
+"""

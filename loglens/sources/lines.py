@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
     """One row per line of the text files under ``path``: ``file_name, byte_offset, line``.
 
     Lines end at LF, CR or CR LF; empty lines are kept. ``byte_offset`` is where
@@ -14,8 +14,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     within its split comes from the lengths of the lines before it, the split's
     own place from the total lengths of earlier splits, so no task handles more
     than a split. (A file that ends its lines with CR alone is one split.)
+    ``recursive`` also reads folders below, whatever their names.
     """
-    raw = spark.read.option("lineSep", "\n").text(path).select(
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", recursive).text(path).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("split"), "value",
         F.monotonically_increasing_id().alias("row"), (F.octet_length("value") + 1).cast("bigint").alias("size"))
     earlier_splits = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
@@ -27,3 +28,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = placed.select("file_name", (F.col("base") + F.col("before")).alias("start"), parts.alias("parts"), F.posexplode(parts).alias("part", "line"))
     inside = F.when(F.col("part") > 0, F.octet_length(F.array_join(F.slice("parts", 1, F.col("part")), "\r")) + 1).otherwise(0)
     return lines.select("file_name", (F.col("start") + inside).alias("byte_offset"), "line")
+
+
+def import_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read all text files in the folder ``path`` and below into a new Parquet table of lines, and return the table.
+
+    ``file_name`` is each file's path below the folder.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    root = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toUri().getPath()
+    below = F.substring_index("file_name", root.rstrip("/") + "/", -1)
+    read_lines(spark, path, recursive=True).withColumn("file_name", below).write.parquet(table)
+    return spark.read.parquet(table)

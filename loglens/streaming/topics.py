@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglens.functions.tokens import tokens_space
+from loglens.operators.messages import ERROR_START, first_followups
 from loglens.operators.ranking import top_n_per_group
 from loglens.sources.sinks import path_exists
 from loglens.streaming.batches import read_batches, write_batch
@@ -119,3 +120,27 @@ def error_rates_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def unreadable_messages(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, f"{out_dir}/unreadable", "topic string, partition int, offset bigint, value string").drop("batch_id")
+
+
+FOLLOWUP_SCHEMA = "partition int, offset bigint, key string, ts timestamp"
+
+
+def start_followups(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Land the positions of application errors and of job events, once each, from a stream of both topics.
+
+    What follows an error may arrive before it, or much later, so they are
+    matched when the result is read; no message is too late for that.
+    """
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        own = ["partition", "offset", "key", "ts"]
+        write_batch(batch.where((F.col("topic") == "app-log") & F.col("value").rlike(ERROR_START)).select(*own), f"{out_dir}/errors", batch_id)
+        write_batch(batch.where("topic = 'job-events'").select(*own), f"{out_dir}/events", batch_id)
+
+    return start(stream.writeStream.foreachBatch(emit), checkpoint, trigger)
+
+
+def followups_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each error landed so far with its first follow-up."""
+    errors, events = (read_batches(spark, f"{out_dir}/{kind}", FOLLOWUP_SCHEMA) for kind in ("errors", "events"))
+    return first_followups(errors, events)
