@@ -55,3 +55,8 @@ def position_columns(df) -> list[Column]:
 def last_field(line: Column) -> Column:
     """The last field of the line, or '' when it has none. Only starts of fields are tried, so long lines take no longer."""
     return F.regexp_extract(line, r"(?<![^ \t\n\r\f])([^ \t\n\r\f]++)[ \t\n\r\f]*+\z", 1)
+
+
+def third_field(line: Column) -> Column:
+    """Field 3 of the line, or '' when the line has fewer than three fields."""
+    return F.regexp_extract(line, LEADING_TWO_FIELDS + r"[ \t\n\r\f]*([^ \t\n\r\f]*)", 3)

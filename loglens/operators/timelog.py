@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.fields import leading_fields, position_columns
+from loglens.functions.fields import leading_fields, position_columns, third_field, unwrap
 from loglens.operators.searchlog import log_day
 
 
@@ -62,12 +62,17 @@ def hourly_volume(timed: DataFrame) -> DataFrame:
 SEARCH_TIME = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?\z"
 
 
-def timed_searches(lines: DataFrame) -> DataFrame:
-    """``actor, at`` (UTC) of each line with a clock time and an actor in a file of a ``dt=YYYY-MM-DD`` folder."""
-    fields = lines.select(log_day().alias("day"), leading_fields(F.col("line"))).where("_f2 != ''")
+def timed_searches(lines: DataFrame, keywords: bool = False) -> DataFrame:
+    """``actor, at`` (UTC) of each line with a clock time and an actor in a file of a ``dt=YYYY-MM-DD`` folder.
+
+    With ``keywords`` also ``keyword``, for lines that have one.
+    """
+    fields = lines.select(log_day().alias("day"), leading_fields(F.col("line")), third_field(F.col("line")).alias("_f3")).where("_f2 != ''")
+    keyword = [unwrap(F.col("_f3")).alias("keyword")] if keywords else []
+    fields = fields.where(F.length("_f3") >= 3) if keywords else fields
     dated = F.col("day").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.col("_f1").rlike(SEARCH_TIME)
     at = F.when(dated, F.concat("day", F.lit(" "), "_f1", F.lit("Z")).try_cast("timestamp"))
-    return fields.select(F.col("_f2").alias("actor"), at.alias("at")).where("at is not null")
+    return fields.select(F.col("_f2").alias("actor"), at.alias("at"), *keyword).where("at is not null")
 
 
 def search_sessions(searches: DataFrame, minutes: int = 30) -> DataFrame:

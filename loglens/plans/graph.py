@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loglens.operators import graph as G
+from loglens.operators import reach
 from loglens.sources.tables import read_table
 
 
@@ -55,3 +57,10 @@ def page_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How closely the neighbours of each page are linked with one another, as in link farms."""
     return G.page_clustering(_graph(spark, tables_dir))
+
+
+def page_bow_tie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages can all reach each other, and which lead into that core or out of it."""
+    links = G.adjacency_edges(_graph(spark, tables_dir)).select("src", "dst")
+    nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).unionAll(_graph(spark, tables_dir).select("src"))
+    return reach.bow_tie(nodes.where("node is not null").distinct(), links)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators import searchlog as S
+from loglens.operators import spelling
 from loglens.operators.ranking import top_k_distinct_counts, top_n_per_group, top_words
 from loglens.operators.sketches import approx_distinct, approx_distinct_per_group, heavy_hitters
 from loglens.session import new_work_dir, stored
@@ -183,3 +184,8 @@ def search_reach_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_import_log_files(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
     """Log files below ``path`` as a table of lines with file and byte position, which every log job can read."""
     return import_lines(spark, path, table or f"{new_work_dir(spark, 'import_log_files')}/lines.parquet")
+
+
+def keyword_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each misspelt keyword, the better-known keyword that the searcher probably meant."""
+    return spelling.keyword_corrections(S.keyword_counts(_good(spark, tables_dir)))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loglens.session import new_work_dir, stored
 from loglens.sources.sinks import write_topic
 from loglens.sources.tables import read_table, stage_by_time, stream_table
+from loglens.streaming import runs as RN
 from loglens.streaming import searchlog as SS
 from loglens.streaming import topics as TP
 from loglens.streaming import wordcounts as W
@@ -199,3 +200,10 @@ def error_followups(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _dirs(spark, "error_followups")
     run_to_end(TP.start_followups(stream_table(spark, tables_dir, "topic_messages"), out, ck))
     return TP.followups_result(spark, out)
+
+
+def job_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each key's messages in runs that end after an hour without one, with their errors."""
+    out, ck = _dirs(spark, "job_runs")
+    run_to_end(RN.start_runs(stream_table(spark, tables_dir, "topic_messages"), out, ck))
+    return RN.known_runs(spark, out).select(*RN.RUN)

@@ -65,3 +65,12 @@ SELECT date_trunc('hour', logged) AS hour_start, component, count(*) AS messages
        count(*) FILTER (level = 'ERROR') / count(*) AS error_share
 FROM readable WHERE logged IS NOT NULL GROUP BY 1, 2
 """
+
+JOB_RUNS_SQL = """
+WITH placed AS (
+  SELECT key, ts, regexp_matches(coalesce(value, ''), '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} ERROR ') AS failed,
+    coalesce(ts > lag(ts) OVER w + INTERVAL 60 MINUTES, true) AS opens
+  FROM topic_messages WHERE key IS NOT NULL WINDOW w AS (PARTITION BY key ORDER BY ts)),
+numbered AS (SELECT *, sum(CAST(opens AS INTEGER)) OVER (PARTITION BY key ORDER BY ts) AS run FROM placed)
+SELECT key, min(ts) AS run_start, max(ts) AS run_end, count(*) AS messages, count(*) FILTER (failed) AS errors FROM numbered GROUP BY key, run
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.operators import paths
 from loglens.operators import timelog as T
 from loglens.operators.ranking import top_k
 from loglens.session import new_work_dir, stored
@@ -79,3 +80,8 @@ def search_sessions(spark: SparkSession, tables_dir: str, minutes: int = 30) ->
 def time_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare the loaded time count table with the log, label by label."""
     return T.audit_time_counts(T.good_time_lines(_log(spark, tables_dir)), read_table(spark, tables_dir, "count_time"))
+
+
+def search_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series of keywords that many actors search in the same order."""
+    return paths.search_paths(T.timed_searches(_log(spark, tables_dir), keywords=True))

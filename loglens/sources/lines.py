@@ -36,7 +36,8 @@ def import_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
     ``file_name`` is each file's path below the folder.
     """
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    root = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toUri().getPath()
-    below = F.substring_index("file_name", root.rstrip("/") + "/", -1)
+    root = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toUri().getPath().rstrip("/") + "/"
+    name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))  # Spark gives the path as part of a URL
+    below = F.substring(name, F.locate(root, name) + len(root), F.length(name))
     read_lines(spark, path, recursive=True).withColumn("file_name", below).write.parquet(table)
     return spark.read.parquet(table)

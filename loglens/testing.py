@@ -7,7 +7,7 @@ import math
 from collections import Counter
 
 TABLES = (
-    "search_log", "time_log", "count_lines", "text_lines", "link_graph",
+    "search_log", "time_log", "count_lines", "text_lines", "link_graph", "daily_log",
     "topic_messages", "socket_lines", "key_word", "count_time",
 )
 

@@ -67,6 +67,13 @@ CASES = {
     "tokens_whitespace_char": (text.tokens_whitespace_char, text_sql.WHITESPACE_CHAR_TOKEN_ROWS_SQL, False),
     "tokens_word": (text.tokens_word, text_sql.WORD_TOKEN_ROWS_SQL, False),
     "tokens_normalized": (text.tokens_normalized, text_sql.NORMALIZED_TOKEN_ROWS_SQL, False),
+    "error_last_warnings": (messages.error_last_warnings, messages_sql.LAST_WARNINGS_SQL, False),
+    "component_latency": (messages.component_latency, messages_sql.COMPONENT_LATENCY_SQL, False),
+    "error_followups": (streams.error_followups, messages_sql.ERROR_FOLLOWUPS_SQL, False),
+    "job_runs": (streams.job_runs, streams_sql.JOB_RUNS_SQL, False),
+    "search_reach_cube": (searchlog.search_reach_cube, searchlog_sql.SEARCH_REACH_CUBE_SQL, False),
+    "page_clustering": (graph.page_clustering, graph_sql.PAGE_CLUSTERING_SQL, False),
+    "time_count_audit": (timelog.time_count_audit, timelog_sql.TIME_COUNT_AUDIT_SQL, False),
     "time_counts": (timelog.time_counts, timelog_sql.TIME_LABEL_COUNTS_SQL, False),
     "time_report": (timelog.time_report, timelog_sql.TIME_LABEL_COUNTS_SQL, False),
     "busiest_times": (timelog.busiest_times, timelog_sql.BUSIEST_TIME_LABELS_SQL, True),
