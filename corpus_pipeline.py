@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loglens.llm import byte_bpe, decontamination, language_id, line_dedup, simhash
 from loglens.llm.jobs import bpe_ranks_path
-from loglens.session import new_work_dir
+from loglens.session import new_work_dir, stored
 from loglens.sources.tables import read_table
 
 
@@ -29,8 +29,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut lines that an earlier document has; a document with no text left goes."""
-    cut = line_dedup.remove_spans(docs, line_dedup.repeated_units(docs)).where(F.col("text").rlike(r"(?U)\S"))
+    """Cut lines that an earlier document has, then such sentences of eight words or more, which catches passages
+    inside longer lines. A document with no text left goes."""
+    lines = stored(line_dedup.remove_spans(docs, line_dedup.repeated_units(docs)).select(*docs.columns), "without_repeated_lines")
+    cut = line_dedup.remove_spans(lines, line_dedup.repeated_units(lines, kind="sentence", min_words=8)).where(F.col("text").rlike(r"(?U)\S"))
     return _with_length(cut).select(*docs.columns)
 
 

@@ -1,6 +1,6 @@
-"""Removal of lines and paragraphs that repeat within or across documents.
+"""Removal of lines, paragraphs and sentences that repeat within or across documents.
 
-Each text is cut into units, lines or paragraphs. Units are normalised and
+Each text is cut into units, such as lines. Units are normalised and
 hashed, digests are grouped over all documents, and of equal units only the one
 in the best ranked document stays. What is removed is reported by its offsets in
 the original text.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from loglens.session import stored
 
-SEPARATORS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n\s*\n")}
+SEPARATORS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n\s*\n"), "sentence": re.compile(r"(?<=[.!?。！？])\s+|\n")}
 SPANS = "array<struct<start:int,end:int,kept_in:bigint>>"
 
 
