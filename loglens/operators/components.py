@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.operators.ordered import join_hot
 from loglens.session import checkpoint_root
 
 
 def _to_smallest(pairs: DataFrame) -> DataFrame:
     """Each pair's ``high`` with the smallest ``low`` it is paired with, beside the pair's own ``low``."""
     smallest = pairs.groupBy("high").agg(F.min("low").alias("root"))
-    return pairs.join(smallest, "high")
+    return join_hot(pairs, smallest, ["high"])
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -21,7 +22,8 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     Every round hangs each node's neighbours under the smallest of them, first
     the larger neighbours, then the smaller ones, until only stars are left.
     That takes about log(n) rounds even on long chains, and a node's links are
-    never brought together beyond their minimum. Each round is checkpointed.
+    never brought together beyond their minimum, not even those of a node with a
+    third of all links. Each round is checkpointed.
     """
     checkpoint_root(links.sparkSession)
     edges = (
@@ -37,7 +39,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
             return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).unionAll(roots)
         before = state
         larger = _to_smallest(edges.unionAll(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))).where(F.col("low") > F.col("high"))
-        larger = larger.select(F.col("low").alias("high"), F.least("root", "high").alias("low")).distinct()
+        larger = larger.select(F.col("low").alias("high"), F.least("root", "high").alias("low")).distinct().checkpoint()
         smaller = _to_smallest(larger)
         edges = (
             smaller.select("high", F.col("root").alias("low"))

@@ -178,7 +178,8 @@ def page_components(graph: DataFrame) -> DataFrame:
     links = graph.select("src", F.explode("dsts").alias("dst")).where(F.col("dst").isNotNull())
     nodes = graph.select(F.col("src").alias("node")).unionAll(links.select("dst")).distinct()
     named = nodes.join(connected_components(links, "src", "dst"), "node", "left").select("node", F.coalesce("component", "node").alias("component"))
-    return named.join(named.groupBy("component").agg(F.count("*").alias("size")), "component").select("node", "component", "size")
+    named = stored(named, "page_components")
+    return join_hot(named, named.groupBy("component").agg(F.count("*").alias("size")), ["component"]).select("node", "component", "size")
 
 
 def top_ranked(ranks: DataFrame, k: int = 10, tolerance: float = 1e-9) -> DataFrame:

@@ -1,6 +1,6 @@
 """The stream jobs wired to live sources with their operational triggers.
 
-Each starter returns the running query (or queries); stop them with
+Each starter returns the running query; stop it with
 ``query.stop()`` and start again with the same folders to resume. Folders must
 be on shared storage on a cluster.
 """
@@ -18,13 +18,10 @@ EVERY_SECOND = {"processingTime": "1 second"}
 EVERY_3_SECONDS = {"processingTime": "3 seconds"}
 
 
-def socket_second_counts(spark: SparkSession, host: str, port: int, out_dir: str, checkpoint: str) -> list[StreamingQuery]:
-    """Single-space tokens per one-second batch of arrival time; prints every second's ten most frequent."""
-    return [
-        W.start_interval_counts(socket_lines(spark, host, port), out_dir, checkpoint, "received_at", "1 second", "space", "line",
-                                "batch_start", trigger=EVERY_SECOND),
-        W.start_top_words(socket_lines(spark, host, port), checkpoint + "-top", "received_at", "1 second", "space", trigger=EVERY_SECOND),
-    ]
+def socket_second_counts(spark: SparkSession, host: str, port: int, out_dir: str, checkpoint: str) -> StreamingQuery:
+    """Single-space tokens per one-second batch of arrival time, written and their ten most frequent printed once the second has passed."""
+    return W.start_top_words(socket_lines(spark, host, port), checkpoint, "received_at", "1 second", "space", trigger=EVERY_SECOND, out_dir=out_dir,
+                             start_name="batch_start")
 
 
 def socket_window_counts(

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loglens.functions.tokens import tokens_space
 from loglens.operators.messages import ERROR_START, first_followups
 from loglens.operators.ranking import top_n_per_group
+from loglens.session import stored
 from loglens.sources.sinks import path_exists
 from loglens.streaming.batches import read_batches, write_batch
 from loglens.streaming.runner import start
@@ -28,17 +29,17 @@ def start_topic_batch_counts(
     """Per interval of ``ts``: single-space token counts, the token total and a short preview.
 
     The three outputs are written once per ``batch_id``. Messages are tokenized
-    for each of them, since the tokens of a large batch outgrow memory.
+    once; the tokens are stored, since those of a large batch outgrow memory.
     """
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        msgs = batch.select(
+        msgs = stored(batch.select(
             F.window("ts", size).start.alias("batch_start"),
             "topic",
             "partition",
             "offset",
             tokens_space(F.col("value")).alias("tokens"),
-        )
+        ), "batch_tokens")
         tokens = msgs.select("batch_start", *PREVIEW_ORDER[:3], F.posexplode("tokens").alias("pos", "word"))
         counts = tokens.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("total"))
         write_batch(counts, f"{out_dir}/counts", batch_id)

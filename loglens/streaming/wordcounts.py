@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglens.functions.tokens import tokenizer
 from loglens.operators.ranking import top_n_per_group
+from loglens.session import stored
 from loglens.sources.sinks import path_exists
 from loglens.streaming.batches import latest_batch, read_batches, write_batch
 from loglens.streaming.runner import start
@@ -78,15 +79,24 @@ def print_top(top: DataFrame, start_name: str) -> None:
 
 
 def start_top_words(
-    stream: DataFrame, checkpoint: str, time_col: str, size: str, kind: str, text_col: str = "line", n: int = 10, trigger: dict | None = None
+    stream: DataFrame, checkpoint: str, time_col: str, size: str, kind: str, text_col: str = "line", n: int = 10, trigger: dict | None = None,
+    out_dir: str | None = None, start_name: str = "window_start",
 ) -> StreamingQuery:
     """Print the n most frequent words of every interval, ranked over the whole interval once it has passed.
 
     For times that never go back, such as arrival times. However many intervals
-    a micro-batch covers, each gets its own list.
+    a micro-batch covers, each gets its own list. With ``out_dir`` all counts of
+    closed intervals are also written there, for ``interval_counts_result``.
     """
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        counts = stored(batch.withColumnRenamed("window_start", start_name), "closed_intervals")
+        if out_dir:
+            write_batch(counts, f"{out_dir}/partials", batch_id)
+        print_top(top_per_interval(counts, start_name, n), start_name)
+
     closed = windowed_counts(stream, time_col, size, "0 seconds", kind, text_col).writeStream.outputMode("append")
-    return start(closed.foreachBatch(lambda batch, _: print_top(top_per_interval(batch, "window_start", n), "window_start")), checkpoint, trigger)
+    return start(closed.foreachBatch(emit), checkpoint, trigger)
 
 
 def interval_counts_result(spark: SparkSession, out_dir: str, start_name: str = "window_start") -> DataFrame:
