@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.session import stored
+
 QUERY_BLOCK = 2048
 CELLS = 256
 FOUND = "query_id long, vec_id long, score long"
@@ -108,6 +110,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_
     a 64-bit integer.
 
     Query blocks hold about 2,048 vectors each; they are what the tasks receive.
+    Each block's results are stored before the next one is read.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), scaled_integers(F.col(vector_col), scale).alias("vector"),
                           is_query.alias("is_query")).where("vec_id is not null and vector is not null")
@@ -118,7 +121,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_
         own = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).collect()
         if own:
             search = _block_search([(q.vec_id, q.vector) for q in own], k)
-            found.append(rows.select("vec_id", "vector").mapInPandas(search, FOUND))
+            found.append(stored(rows.select("vec_id", "vector").mapInPandas(search, FOUND), "nearest_vectors"))
     if not found:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
