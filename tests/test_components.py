@@ -29,7 +29,7 @@ def test_no_links(spark):
     assert connected_components(spark.createDataFrame([], "a string, b string"), "a", "b").count() == 0
 
 
-def test_a_hub_with_most_links_does_not_fill_one_task(spark):
+def test_a_hub_with_most_links(spark):
     links = spark.createDataFrame([(0, i) for i in range(1, 20001)] + [(i, i + 1) for i in range(30000, 30100)], "a long, b long")
     got = {r.component: r["count"] for r in connected_components(links, "a", "b").groupBy("component").count().collect()}
     assert got == {0: 20001, 30000: 101}
