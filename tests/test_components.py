@@ -33,3 +33,10 @@ def test_a_hub_with_most_links(spark):
     links = spark.createDataFrame([(0, i) for i in range(1, 20001)] + [(i, i + 1) for i in range(30000, 30100)], "a long, b long")
     got = {r.component: r["count"] for r in connected_components(links, "a", "b").groupBy("component").count().collect()}
     assert got == {0: 20001, 30000: 101}
+
+
+def test_hubs_of_small_and_large_ids(spark):
+    links = [(0, i) for i in range(1, 12001)] + [(99999, i) for i in range(12000, 24001)] + [(99999, 50000), (50001, 50000), (60000, 60001)]
+    got = connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()
+    assert len(got) == len({r.node for r in got})
+    assert {r.node: r.component for r in got} == smallest_reachable(links)
