@@ -195,23 +195,26 @@ def content_side(to_content: list[float], to_boilerplate: list[float], edges: li
         room[a][b] = room[a].get(b, 0.0) + capacity
         room[b][a] = room[b].get(a, 0.0) + capacity
 
-    def reach(starts: list[int], stop: bool) -> tuple[dict[int, int], int]:
-        came = dict.fromkeys(starts, -1)
-        queue = deque(starts)
+    settled = [False] * len(source)  # blocks from which no more can flow anywhere: the content side
+
+    def search(start: int) -> tuple[dict[int, int], int]:
+        came, queue = {start: -1}, deque([start])
         while queue:
             node = queue.popleft()
-            if stop and sink[node] > 1e-9:
+            if sink[node] > 1e-9:
                 return came, node
             for other, capacity in room[node].items():
-                if capacity > 1e-9 and other not in came:
+                if capacity > 1e-9 and other not in came and not settled[other]:
                     came[other] = node
                     queue.append(other)
         return came, -1
 
     for start in range(len(source)):
-        while source[start] > 1e-9:
-            came, end = reach([start], True)
-            if end < 0:
+        while source[start] > 1e-9 and not settled[start]:
+            came, end = search(start)
+            if end < 0:  # no later path can lead out of what was reached either
+                for node in came:
+                    settled[node] = True
                 break
             path = [end]
             while came[path[-1]] >= 0:
@@ -222,8 +225,7 @@ def content_side(to_content: list[float], to_boilerplate: list[float], edges: li
             for b, a in zip(path, path[1:], strict=False):
                 room[a][b] -= flow
                 room[b][a] += flow
-    reached, _ = reach([i for i, left in enumerate(source) if left > 1e-9], False)
-    return [i in reached for i in range(len(source))]
+    return settled
 
 
 def main_text(html: str | None, adjacent: float = 0.5, same_container: float = 1.5) -> str:
