@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from loglens.session import stored
 
 SEPARATORS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n\s*\n"), "sentence": re.compile(r"(?<=[.!?。！？])\s+|\n")}
+FREQUENT_UNITS = 1000  # the most frequent units are joined by broadcast, so none of them fills a task
 SPANS = "array<struct<start:int,end:int,kept_in:bigint>>"
 
 
@@ -61,12 +62,14 @@ def repeated_units(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     own = docs.select(F.col(id_col).cast("long").alias("doc_id"), (F.col(id_col) if rank is None else rank).alias("rank"), F.col(text_col).alias("text"))
     schema = f"doc_id long, rank {own.schema['rank'].dataType.simpleString()}, start int, end int, high long, low long"
     all_units = stored(own.mapInPandas(cut, schema), "text_units")
-    kept = (
-        all_units.groupBy("high", "low").agg(F.count("*").alias("n"), F.min(F.struct("rank", "doc_id", "start")).alias("first"))
-        .where("n > 1").select("high", "low", "first")
-    )
+    kept = stored(
+        all_units.groupBy("high", "low").agg(F.count("*").alias("n"), F.min(F.struct("rank", "doc_id", "start")).alias("first")).where("n > 1"),
+        "repeated_units")
+    frequent = F.broadcast(kept.orderBy(F.desc("n"), "high", "low").limit(FREQUENT_UNITS))
+    keys = ["high", "low"]
+    matched = all_units.join(frequent, keys).unionByName(all_units.join(frequent.select(*keys), keys, "left_anti").join(kept, keys))
     return (
-        all_units.join(kept, ["high", "low"]).where("doc_id != first.doc_id or start != first.start")
+        matched.where("doc_id != first.doc_id or start != first.start")
         .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end", F.col("first.doc_id").alias("kept_in")))).alias("spans"))
     )
 
