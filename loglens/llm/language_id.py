@@ -110,24 +110,33 @@ def _features(texts: pd.Series) -> pd.Series:
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", rows_per_language: int = 400) -> LanguageModel | None:
-    """Train on at most ``rows_per_language`` texts of each language, picked by a hash of the text.
+    """Train on at most ``rows_per_language`` different texts of each language, picked by a hash of the text.
 
-    The bound keeps what reaches Spark's driver at 16 KB a row. Rows without a
-    language or without a letter are left out; None if nothing is left.
+    The bound keeps what reaches Spark's driver at 16 KB a row. A first pass
+    counts the different texts of each language; the second one keeps texts
+    whose hash is below a limit that leaves about twice the bound, so hardly any
+    text moves. Rows without a language or without a letter are left out; None
+    if nothing is left.
     """
-    order = Window.partitionBy("lang").orderBy("pick", "text")
-    picked = (
+    texts = (
         labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
         .where(F.col("lang").isNotNull() & has_letter(F.col("text")))
         .withColumn("pick", F.xxhash64("text"))
+    )
+    counts = {r.lang: r.n for r in texts.groupBy("lang").agg(F.approx_count_distinct("pick").alias("n")).collect()}
+    if not counts:
+        return None
+    shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, 2.0 * rows_per_language / max(n, 1))])
+    order = Window.partitionBy("lang").orderBy("pick", "text")
+    picked = (
+        texts.where(F.col("pick") / 2.0**64 + 0.5 <= shares[F.col("lang")])
+        .dropDuplicates(["lang", "pick"])
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= rows_per_language)
         .select("lang", _features(letters_only(F.col("text"))).alias("features"))
         .orderBy("lang")
         .collect()
     )
-    if not picked:
-        return None
     return fit(np.array([r.features for r in picked], np.float32), [r.lang for r in picked])
 
 
