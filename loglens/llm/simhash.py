@@ -26,6 +26,7 @@ from loglens.operators.components import connected_components
 from loglens.session import stored
 
 BLOCK = 128
+SAMPLED_PER_SHARD = 16
 SEED = 42
 
 
@@ -146,21 +147,24 @@ def link_close(points: np.ndarray, own: np.ndarray, shown: np.ndarray, radius: i
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, radius: int = 2,
-                          shard_rows: int = 20000, sample_rows: int = 20000) -> DataFrame:
+                          shard_rows: int = 20000, least_sample: int = 20000) -> DataFrame:
     """Each row's id, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest id its links reach.
 
     Fingerprints link at ``radius`` or fewer differing bits. Null and blank texts
     have fingerprint zero and link like any other. Rows that share an id each
     get a result. Equal fingerprints are reduced to one before any comparison,
     so copies cost nothing however many there are.
+
+    Shards hold about ``shard_rows`` fingerprints whatever the input. Their
+    borders are learned from a sample of ``SAMPLED_PER_SHARD`` fingerprints a
+    shard, under a thousandth of all, and ``least_sample`` at least.
     """
     prints = with_fingerprint(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), "text", shingle)
     prints = stored(prints.select("doc_id", "fingerprint"), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
-    count = distinct.count()
-    sample = distinct.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(sample_rows).collect()
-    share = min(1.0, sample_rows / max(count, 1))
-    tree = ShardTree(np.array([r.fingerprint for r in sample], np.int64).view(np.uint64), max(16, int(shard_rows * share)))
+    share = min(1.0, max(SAMPLED_PER_SHARD / shard_rows, least_sample / max(distinct.count(), 1)))
+    sample = distinct.select("fingerprint").where(F.xxhash64("fingerprint") / 2.0**64 + 0.5 <= share).toPandas()
+    tree = ShardTree(sample["fingerprint"].to_numpy(np.int64).view(np.uint64), max(SAMPLED_PER_SHARD, int(shard_rows * share)))
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

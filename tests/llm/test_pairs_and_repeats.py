@@ -147,7 +147,7 @@ def test_near_duplicate_groups_match_brute_force(spark):
     docs = spark.createDataFrame(rows, DOCS)
     prints = {i: plain_fingerprint(t) for i, t, *_ in rows}
     want = components(prints, [(a, b) for a in prints for b in prints if a < b and (prints[a] ^ prints[b]).bit_count() <= 2])
-    got = {r.doc_id: r for r in simhash.near_duplicate_groups(docs, shard_rows=16, sample_rows=40).collect()}
+    got = {r.doc_id: r for r in simhash.near_duplicate_groups(docs, shard_rows=16, least_sample=40).collect()}
     assert {i: int(r.fingerprint, 16) for i, r in got.items()} == prints
     assert {i: r.component_id for i, r in got.items()} == want
     kept = simhash.drop_near_duplicates(docs.unionAll(docs.limit(5)))
