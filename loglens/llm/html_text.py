@@ -1,17 +1,22 @@
 """Main text of web pages by minimum-cut labelling.
 
-A page is cut into blocks of text. A small classifier gives each block a cost
-for being called content and one for being called boilerplate; these are the
-capacities of its edges to the two terminals. Blocks that follow each other, and
-more so blocks that share a container, are joined by smoothness edges. The
-minimum cut is the labelling with the least total cost: blocks that are hard to
-tell alone go with their surroundings.
+A page is cut into blocks of text. A classifier gives each block its odds of
+being content; they are the capacities of its edges to the two terminals. Blocks
+that follow each other, and more so blocks that share a container, are joined by
+smoothness edges. The minimum cut is the labelling with the least total cost:
+blocks that are hard to tell alone go with their surroundings.
+
+The classifier learns how content and boilerplate look, by length, links and
+punctuation, from pages whose markup tells them apart. Where a page has such
+markup, that counts as well.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections import deque
+from collections import Counter, deque
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -174,11 +179,42 @@ def _mark(elements: list[Element], blocks: list[Block]) -> None:
         block.mark = elements[block.element].mark
 
 
-def costs(block: Block) -> tuple[float, float]:
+# Blocks of one look, (length, links, sentence), counted as boilerplate and as content.
+Looks = dict[tuple[int, int, int], tuple[int, int]]
+PRIOR_BLOCKS = 20  # how many counted blocks the first guess is worth
+MOST_ODDS = 6.0
+
+
+def look(block: Block) -> tuple[int, int, int]:
+    """Doublings of length, quarters inside links, and whether the block ends like a sentence."""
+    linked = min(block.linked / len(block.text), 1.0)
+    return min(len(block.text).bit_length(), 12), int(4 * linked), int(block.text[-1] in ".!?。！？…”\"»")
+
+
+def told_by_markup(block: Block) -> bool | None:
+    """Whether tags and names show the block to be content; None if they don't tell."""
+    if block.mark >= 20:
+        return False
+    return True if block.article and not block.mark else None
+
+
+def log_odds(block: Block, looks: Looks) -> float:
+    """Log odds that a block is content, by its look alone.
+
+    The first guess, that long blocks are content and linked ones are not,
+    gives way to what was counted.
+    """
+    guess = 1.0 + min(len(block.text) / 50, 4.0) - 6.0 * min(block.linked / len(block.text), 1.0)
+    share = 1 / (1 + math.exp(-guess))
+    boilerplate, content = looks.get(look(block), (0, 0))
+    odds = math.log((content + PRIOR_BLOCKS * share) / (boilerplate + PRIOR_BLOCKS * (1 - share)))
+    return max(-MOST_ODDS, min(odds, MOST_ODDS))
+
+
+def costs(block: Block, looks: Looks) -> tuple[float, float]:
     """Cost of calling the block boilerplate, and of calling it content."""
-    content = 2.0 + min(len(block.text) / 50, 4.0) + 12.0 * block.article
-    boilerplate = 1.0 + 6.0 * min(block.linked / len(block.text), 1.0) * (not block.article) + block.mark
-    return content, boilerplate
+    odds = max(log_odds(block, looks), 1.0) if block.article else log_odds(block, looks)
+    return max(odds, 0.0) + 12.0 * block.article, max(-odds, 0.0) + block.mark
 
 
 def content_side(to_content: list[float], to_boilerplate: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -228,7 +264,7 @@ def content_side(to_content: list[float], to_boilerplate: list[float], edges: li
     return settled
 
 
-def main_text(html: str | None, adjacent: float = 0.5, same_container: float = 1.5) -> str:
+def main_text(html: str | None, looks: Looks | None = None, adjacent: float = 0.5, same_container: float = 1.5) -> str:
     """The page's content blocks in order, separated by empty lines; white space in a block is one space."""
     blocks = read_blocks(html or "")
     edges, last_in = [], {}
@@ -238,19 +274,41 @@ def main_text(html: str | None, adjacent: float = 0.5, same_container: float = 1
         if block.container in last_in:
             edges.append((last_in[block.container], i, same_container))
         last_in[block.container] = i
-    priced = [costs(b) for b in blocks]
+    priced = [costs(b, looks or {}) for b in blocks]
     kept = content_side([c for c, _ in priced], [b for _, b in priced], edges)
     return "\n\n".join(block.text for block, keep in zip(blocks, kept, strict=True) if keep)
 
 
-def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
+def learn_looks(pages: DataFrame, html_col: str = "html", sample_pages: int = 2000) -> Looks:
+    """Count how blocks look that markup shows to be content or boilerplate, on about ``sample_pages`` random pages.
+
+    Only the counts reach Spark's driver, at most one row for each look and kind.
+    Pages without such markup, or without HTML, add nothing.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = Counter((*look(b), told) for html in batch["html"] for b in read_blocks(html or "") if (told := told_by_markup(b)) is not None)
+            yield pd.DataFrame([(*key, n) for key, n in found.items()], columns=["length", "links", "sentence", "content", "n"])
+
+    share = min(1.0, sample_pages / max(pages.count(), 1))
+    counted = (
+        pages.select(F.col(html_col).alias("html")).sample(share, seed=0)
+        .mapInPandas(count, "length int, links int, sentence int, content boolean, n long")
+        .groupBy("length", "links", "sentence").pivot("content", [False, True]).agg(F.sum("n")).na.fill(0)
+    )
+    return {tuple(r[:3]): tuple(r[3:]) for r in counted.collect()}
+
+
+def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text", looks: Looks | None = None) -> DataFrame:
     """Add the main text of every page, from its whole HTML; empty if there is none or the HTML is null.
 
-    A column named ``text_col`` in ``pages`` is replaced.
+    ``looks`` comes from ``learn_looks``; without it blocks are judged by the
+    first guess. A column named ``text_col`` in ``pages`` is replaced.
     """
 
     @F.pandas_udf("string")
     def extract(pages_html: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h) for h in pages_html], dtype=object)
+        return pd.Series([main_text(h, looks) for h in pages_html], dtype=object)
 
     return pages.withColumn(text_col, extract(F.col(html_col)))

@@ -109,8 +109,9 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
-    pages = html_text.extract_text(read_table(spark, tables_dir, "pages"))
-    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    pages = read_table(spark, tables_dir, "pages")
+    texts = html_text.extract_text(pages, looks=html_text.learn_looks(pages))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 
 import pytest
@@ -133,6 +134,35 @@ def test_header_of_an_article_keeps_the_headline(header):
     assert html_text.main_text(page) == "Headline\n\nText."
 
 
+def test_neighbours_overrule_a_block_of_unclear_look():
+    linked = "<p>See <a href=x>the other story</a> for more</p>"
+    (block,) = html_text.read_blocks(linked)
+    assert html_text.log_odds(block, {}) < 0 and html_text.main_text(linked) == ""
+    long = "<p>%s</p>" % ("A long sentence of the story. " * 8)
+    assert "See the other story for more" in html_text.main_text(f"<div>{long}{linked}{long}</div>")
+
+
+def test_looks_learned_from_marked_pages_judge_others(spark):
+    terms = "Terms | Privacy | Imprint | Contact | Careers | Press | Partners | Status %d"
+    story = "<p>The story goes on with number %d, as all stories do in the end.</p>"
+    marked = [(i, f"<article>{story % i}{story % (i + 1)}</article><footer>{terms % i}</footer>", "old") for i in range(200)]
+    pages = spark.createDataFrame([*marked, (-1, None, "old"), (-2, "", "old")], "page_id int, html string, text string")
+    looks = html_text.learn_looks(pages)
+    assert sum(boilerplate for boilerplate, _ in looks.values()) == 200 and sum(content for _, content in looks.values()) == 400
+    plain = f"<div><div>{story % 1}{story % 2}</div><div><div>{terms % 3}</div></div></div>"
+    assert "Terms" in html_text.main_text(plain) and "Terms" not in html_text.main_text(plain, looks)
+    assert html_text.main_text(plain, looks).count("The story goes on") == 2
+    assert [r.text for r in html_text.extract_text(pages, looks=looks).where("page_id < 0").collect()] == ["", ""]
+    assert html_text.learn_looks(pages.limit(0)) == {}
+
+
+def test_very_long_pages_take_seconds():
+    page = "<div>%s</div>" % ("<p>A paragraph of the story, long enough.</p>" * 20000)
+    start = time.monotonic()
+    assert html_text.main_text(page).count("A paragraph") == 20000
+    assert time.monotonic() - start < 5
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(3)
     for _ in range(60):
