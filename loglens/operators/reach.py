@@ -11,6 +11,7 @@ from loglens.operators.ordered import join_hot
 from loglens.session import stored
 
 TRIMS = 3
+FEW_NODES = 10_000  # so many at most are broadcast; a broadcast passes through the driver, and there is one in every round
 
 
 def reachable(links: DataFrame, start: DataFrame) -> DataFrame:
@@ -21,9 +22,10 @@ def reachable(links: DataFrame, start: DataFrame) -> DataFrame:
     """
     found = latest = stored(start.select("node").distinct(), "reached")
     levels = [found]
-    while not latest.isEmpty():
+    while count := latest.count():
+        latest = F.broadcast(latest) if count <= FEW_NODES else latest.hint("merge")
         ahead = links.join(latest, F.col("src") == F.col("node"), "left_semi").select(F.col("dst").alias("node")).distinct()
-        latest = stored(ahead.join(reduce(DataFrame.unionByName, levels), "node", "left_anti"), "reached")
+        latest = stored(ahead.join(reduce(DataFrame.unionByName, levels).hint("merge"), "node", "left_anti"), "reached")
         levels.append(latest)
     return reduce(DataFrame.unionByName, levels)
 
@@ -40,7 +42,7 @@ def _leaders(links: DataFrame) -> DataFrame:
     before = None
     while (state := best.agg(F.sum(F.xxhash64("node", "leader").cast("decimal(38,0)"))).first()[0]) != before:
         before = state
-        passed = links.join(best, F.col("src") == F.col("node")).select(F.col("dst").alias("node"), "leader")
+        passed = links.join(best.hint("merge"), F.col("src") == F.col("node")).select(F.col("dst").alias("node"), "leader")
         best = stored(best.unionByName(passed).groupBy("node").agg(F.max("leader").alias("leader")), "leaders")
     return best.select("node", F.col("leader.node").alias("leader"))
 
@@ -56,18 +58,18 @@ def strong_components(links: DataFrame) -> DataFrame:
     links, found = stored(links.where("src != dst").distinct(), "live_links"), []
     while True:
         for _ in range(TRIMS):
-            links = links.join(links.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
-            links = stored(links.join(links.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi").select("src", "dst"), "live_links")
+            links = links.join(links.select(F.col("dst").alias("src")).distinct().hint("merge"), "src", "left_semi")
+            links = stored(links.join(links.select(F.col("src").alias("dst")).distinct().hint("merge"), "dst", "left_semi").select("src", "dst"), "live_links")
         leaders = stored(_leaders(links), "leaders")
-        ends = [leaders.select(F.col("node").alias(end), F.col("leader").alias(f"{end}_leader")) for end in ("src", "dst")]
+        ends = [leaders.select(F.col("node").alias(end), F.col("leader").alias(f"{end}_leader")).hint("merge") for end in ("src", "dst")]
         inside = stored(links.join(ends[0], "src").join(ends[1], "dst").where("src_leader = dst_leader").select("src", "dst"), "live_links")
         back = reachable(_turned(inside), leaders.where("node = leader"))
-        found.append(stored(leaders.join(back, "node", "left_semi"), "components"))
+        found.append(stored(leaders.join(back.hint("merge"), "node", "left_semi"), "components"))
         if links.isEmpty():
             return reduce(DataFrame.unionByName, found)
         done = found[-1].select("node")
         for end in ("src", "dst"):
-            inside = inside.join(done.withColumnRenamed("node", end), end, "left_anti")
+            inside = inside.join(done.withColumnRenamed("node", end).hint("merge"), end, "left_anti")
         links = stored(inside.select("src", "dst"), "live_links")
 
 
@@ -79,7 +81,7 @@ def bow_tie(nodes: DataFrame, links: DataFrame) -> DataFrame:
     it, or neither (``other``). Links to or from null are ignored.
     """
     links = stored(links.select("src", "dst").where("src is not null and dst is not null"), "links")
-    led = nodes.select("node").join(strong_components(links), "node", "left").withColumn("leader", F.coalesce("leader", "node"))
+    led = nodes.select("node").join(strong_components(links).hint("merge"), "node", "left").withColumn("leader", F.coalesce("leader", "node"))
     led = stored(led, "led_nodes")
     names = stored(led.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size")), "component_names")
     largest = names.orderBy(F.desc("size"), "component").limit(1).select("leader")
@@ -87,4 +89,4 @@ def bow_tie(nodes: DataFrame, links: DataFrame) -> DataFrame:
     flags = core.select("node", F.lit(3).alias("side")).unionAll(reachable(links, core).select("node", F.lit(1))).unionAll(
         reachable(_turned(links), core).select("node", F.lit(2))).groupBy("node").agg(F.max("side").alias("side"))
     region = F.when(F.col("side") == 3, "core").when(F.col("side") == 2, "in").when(F.col("side") == 1, "out").otherwise("other")
-    return join_hot(led, names, ["leader"]).join(flags, "node", "left").select("node", "component", "size", region.alias("region"))
+    return join_hot(led, names.hint("merge"), ["leader"]).join(flags.hint("merge"), "node", "left").select("node", "component", "size", region.alias("region"))

@@ -6,7 +6,9 @@ from collections import defaultdict
 
 from loglens.operators.graph import page_clustering
 from loglens.operators.paths import search_paths
+from loglens.operators import reach as site_structure
 from loglens.operators.reach import bow_tie
+from loglens.session import stored
 from loglens.operators.spelling import keyword_corrections
 from loglens.plans.searchlog import run_import_log_files
 
@@ -46,6 +48,20 @@ def test_bow_tie_of_random_links(spark):
     check_bow_tie(spark, nodes, [(rng.choice(nodes), rng.choice(nodes)) for _ in range(75)])
 
 
+def test_bow_tie_broadcasts_no_table_that_grows_with_the_graph(spark, monkeypatch):
+    plans = []
+
+    def noted(df, job):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, job)
+
+    monkeypatch.setattr(site_structure, "stored", noted)
+    monkeypatch.setattr(site_structure, "FEW_NODES", 0, raising=False)
+    check_bow_tie(spark, list("abcdef"), [("a", "b"), ("b", "c"), ("c", "b"), ("c", "d"), ("e", "f")])
+    # Only the one row that names the largest component may be broadcast.
+    assert sum("BroadcastExchange" in p for p in plans) == 1
+
+
 def test_bow_tie_with_a_long_cycle_and_a_tie(spark):
     ring = [f"r{i:02}" for i in range(12)]
     links = [*zip(ring, ring[1:] + ring[:1]), ("in", "r03"), ("r05", "out"), ("out", "out"), ("x", "y"), ("y", "x")]
