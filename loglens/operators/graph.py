@@ -13,7 +13,7 @@ every src starts at 1.0; each round every ranked node with links sends
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from loglens.operators.components import connected_components
@@ -147,27 +147,60 @@ def pagerank(
     return ranks.orderBy("node") if sort else ranks
 
 
-def pagerank_until_stable(graph: DataFrame, tolerance: float = 0.001, damping: float = 0.85) -> DataFrame:
+def number_nodes(links: DataFrame, ends: tuple[str, ...] = ("src", "dst")) -> tuple[DataFrame, DataFrame]:
+    """``nodes (node, id)`` and the links with their ends replaced by these ids, both stored.
+
+    Jobs of many rounds move and compare short numbers instead of names. Ends must not be null.
+    """
+    links = stored(links, "named_links")
+    names = links.select(F.explode(F.array(*ends)).alias("node")).distinct()
+    nodes = stored(names.withColumn("id", F.monotonically_increasing_id()), "numbered_nodes")
+    for end in ends:
+        ids = nodes.select(F.col("node").alias(end), F.col("id").alias("__id"))
+        links = stored(join_hot(links, ids.hint("merge"), [end]).drop(end).withColumnRenamed("__id", end), "numbered_links")
+    return nodes, links
+
+
+def pagerank_until_stable(graph: DataFrame, tolerance: float = 0.001, damping: float = 0.85, links_per_row: int = 1 << 16) -> DataFrame:
     """``node, rank, rounds``, sorted by node, after the first round that changes no rank by ``tolerance`` or more.
 
-    A node without a rank counts as 0. Every round is checkpointed, as its ranks
-    are read again to measure the next one's change.
+    A node without a rank counts as 0. There are dozens of rounds, more on larger
+    graphs, so each is a single job with one aggregation: nodes are numbered
+    once, their links are kept as lists, and the old ranks travel with what the
+    nodes receive, which gives the change. Nodes of more than ``links_per_row``
+    links are few; their lists are cut up and spread over all tasks. Every round
+    is checkpointed. Links to null lose what is sent along them.
     """
     spark = graph.sparkSession
     checkpoint_root(spark)
-    edges, chunks = link_tables(graph, int(spark.conf.get("spark.sql.shuffle.partitions")), 1 << 16)
-    ranks, rounds, change = graph.select(F.col("src").alias("node"), F.lit(1.0).alias("rank")), 0, tolerance
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A source is linked to itself at position -1, so that those without links are numbered too.
+    links = graph.select("src", F.posexplode("dsts").alias("pos", "dst"), F.size("dsts").alias("out_degree")).where("dst is not null")
+    own = graph.select("src", F.lit(-1).alias("pos"), F.col("src").alias("dst"), F.size("dsts").alias("out_degree"))
+    nodes, links = number_nodes(links.unionByName(own).where("src is not null"))
+    row = F.floor(F.col("pos") / links_per_row).alias("row")
+    lists = links.where("pos >= 0").groupBy(F.col("src").alias("id"), "out_degree", row).agg(F.collect_list("dst").alias("dsts")).drop("row")
+    few = lists.where(F.col("out_degree") <= links_per_row).repartition(parts, "id").sortWithinPartitions("id").persist(StorageLevel.MEMORY_AND_DISK)
+    many = lists.where(F.col("out_degree") > links_per_row).repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    hubs = F.broadcast(many.select("id").distinct())
+    ranks, rounds, change = links.where("pos < 0").select(F.col("src").alias("id"), F.lit(1.0).alias("rank")), 0, tolerance
     try:
+        any_hubs = not many.isEmpty()
         while change >= tolerance:
-            new = rank_step(rank_contributions(edges, ranks, chunks), damping).checkpoint()
-            old = ranks.withColumnRenamed("rank", "old_rank")
-            step = F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("old_rank", F.lit(0.0)))
-            change = new.join(old, "node", "full").agg(F.coalesce(F.max(step), F.lit(0.0))).first()[0]
-            ranks, rounds = new, rounds + 1
+            senders = few.join(ranks.hint("merge"), "id")
+            if any_hubs:
+                senders = senders.unionByName(many.join(F.broadcast(ranks.join(hubs, "id", "left_semi")), "id"))
+            sent = senders.select(F.explode("dsts").alias("id"), (F.col("rank") / F.col("out_degree")).alias("sent"), F.lit(None).cast("double").alias("old"))
+            kept = ranks.select("id", F.lit(None).cast("double").alias("sent"), F.col("rank").alias("old"))
+            new = sent.unionAll(kept).groupBy("id").agg((F.lit(1.0 - damping) + F.lit(damping) * F.sum("sent")).alias("rank"), F.max("old").alias("old"))
+            step = Observation()
+            new = new.observe(step, F.max(F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("old", F.lit(0.0)))).alias("change"))
+            ranks, rounds = new.where("rank is not null").select("id", "rank").checkpoint(), rounds + 1
+            change = step.get["change"] or 0.0
     finally:
-        edges.unpersist()
-        chunks.unpersist()
-    return ranks.withColumn("rounds", F.lit(rounds)).orderBy("node")
+        few.unpersist()
+        many.unpersist()
+    return ranks.join(nodes, "id").select("node", "rank", F.lit(rounds).alias("rounds")).orderBy("node")
 
 
 def page_components(graph: DataFrame) -> DataFrame:

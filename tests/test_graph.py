@@ -104,6 +104,26 @@ def test_one_round_equals_the_general_job(spark):
     assert [(r["node"], round(r["rank"], 12)) for r in G.one_round(g).collect()] == [(r["node"], round(r["rank"], 12)) for r in G.pagerank(g, rounds=1).collect()]
 
 
+def test_stable_ranks_with_lists_cut_up_and_nodes_without_links(spark):
+    adjacency = {**FOUR, "E": [], "F": ["A", "A", "gone"]}
+    whole = G.pagerank_until_stable(graph(spark, adjacency)).collect()
+    cut = G.pagerank_until_stable(graph(spark, adjacency), links_per_row=1).collect()
+    ranks, rounds = dict.fromkeys(adjacency, 1.0), 0
+    while True:
+        sums = {}
+        for node, rank in ranks.items():
+            for dst in adjacency.get(node, []):
+                sums[dst] = sums.get(dst, 0.0) + rank / len(adjacency[node])
+        new = {node: 0.15 + 0.85 * total for node, total in sums.items()}
+        change = max(abs(new.get(n, 0.0) - ranks.get(n, 0.0)) for n in {*new, *ranks})
+        ranks, rounds = new, rounds + 1
+        if change < 0.001:
+            break
+    for got in (whole, cut):
+        assert [(r.node, r.rounds) for r in got] == [(n, rounds) for n in sorted(ranks)]
+        assert [r.rank for r in got] == pytest.approx([ranks[n] for n in sorted(ranks)])
+
+
 def test_pagerank_until_stable(spark):
     got = {r["node"]: (round(r["rank"], 6), r["rounds"]) for r in G.pagerank_until_stable(graph(spark, FOUR)).collect()}
     assert got == {"A": (0.983785, 16), "B": (0.983785, 16), "C": (1.466670, 16), "D": (0.565759, 16)}
