@@ -59,10 +59,10 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"))
 
 
-def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines that a document of a smaller id already has, and where they stood."""
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that a document of a smaller id already has, and where they stood."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    cut = line_dedup.remove_spans(docs, line_dedup.repeated_units(docs))
+    cut = line_dedup.remove_spans(docs, line_dedup.repeated_passages(docs), in_words=True)
     return cut.select("doc_id", "text", F.size("removed_spans").cast("long").alias("n_removed"), "removed_spans")
 
 

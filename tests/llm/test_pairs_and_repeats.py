@@ -92,6 +92,20 @@ def test_short_lines_and_lines_without_spaces_are_removed_too(spark):
     assert [r.doc_id for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").orderBy("doc_id").collect()] == [0, 1]
 
 
+def test_passages_are_removed_wherever_they_begin(spark):
+    rng = random.Random(8)
+    fresh = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(40)) for _ in range(8)]
+    shared, characters = " ".join(f"Word{i}" for i in range(12)), "".join(chr(0x4E00 + i) for i in range(15))
+    short = "All rights reserved.\n"
+    texts = [f"{short}{fresh[0]} {shared} {fresh[1]}", f"{fresh[2]} {shared.upper()}  {fresh[3]}\n{short}", f"{short}{fresh[4]}{characters}",
+             f"{fresh[5]} {characters}{fresh[6]} {characters}", None, "", shared]
+    docs = spark.createDataFrame([(i, t, 0, "k") for i, t in enumerate(texts)], DOCS)
+    cut = line_dedup.remove_spans(docs, line_dedup.repeated_passages(docs, words=10), in_words=True).orderBy("doc_id").collect()
+    assert [r.text for r in cut] == [texts[0], f"{fresh[2]} {fresh[3]}\n{short}", texts[2], f"{fresh[5]} {fresh[6]} ", None, "", ""]
+    assert [[s.kept_in for s in r.removed_spans] for r in cut] == [[], [0], [], [2, 2], [], [], [0]]
+    assert line_dedup.repeated_passages(docs.limit(0)).count() == 0
+
+
 def test_byte_strings_removed_exactly(spark):
     rows = make_texts(3)
     docs = spark.createDataFrame(rows, DOCS)
