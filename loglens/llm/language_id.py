@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
+from pyspark.sql.types import BinaryType
 
 UNDETERMINED = "und"
 FEATURES = 1 << 12
@@ -104,9 +104,10 @@ def fit(features: np.ndarray, labels: list[str], steps: int = 300, rate: float =
     return LanguageModel(languages, code, weights, bias, trust / trust.sum())
 
 
-@F.pandas_udf(ArrayType(FloatType()))
+@F.pandas_udf(BinaryType())
 def _features(texts: pd.Series) -> pd.Series:
-    return pd.Series([ngram_counts(t) for t in texts], dtype=object)
+    """The counts as bytes, since an array column reaches Python as lists of objects, eight times as large."""
+    return pd.Series([ngram_counts(t).tobytes() for t in texts], dtype=object)
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", rows_per_language: int = 400) -> LanguageModel | None:
@@ -137,7 +138,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", r
         .orderBy("lang")
         .collect()
     )
-    return fit(np.array([r.features for r in picked], np.float32), [r.lang for r in picked])
+    return fit(np.stack([np.frombuffer(r.features, np.float32) for r in picked]), [r.lang for r in picked])
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text", min_lead: float = 0.2) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 import random
 import time
+import tracemalloc
 import zlib
 
 import pytest
@@ -33,6 +34,16 @@ def test_language_id_on_held_out_texts(spark):
     assert {r.lang_pred for r in language_id.identify(docs, None).collect()} == {"und"}
 
 
+def test_language_training_holds_little_more_than_its_features(spark):
+    rng = random.Random(3)
+    docs = spark.createDataFrame([(sentence(rng, lang), lang) for lang in list(SYLLABLES) * 80], "text string, lang string")
+    tracemalloc.start()
+    language_id.train(docs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * docs.count() * 4 * language_id.FEATURES
+
+
 @pytest.mark.parametrize("languages", [1, 2, 4, 9])
 def test_codewords_differ(languages):
     code = language_id.codewords(languages)
