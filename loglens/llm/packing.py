@@ -11,6 +11,8 @@ number among documents of that length.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from loglens.llm.byte_bpe import byte_characters
 from loglens.operators.ordered import running
 from loglens.session import stored
 
@@ -29,6 +32,8 @@ PARTNERS = 24  # lengths tried beside each longest one when patterns are listed
 ROUNDS = 300  # of least squares
 CACHED_WORDS = 1 << 20
 DOCS_AT_A_TIME = 64
+LATIN_TEXT = re.compile("[\0-ÿŒœ‐-…€]*").fullmatch  # has no accents of their own, which may join a small letter only
+LATIN_WORD = re.compile("([a-zß-öø-ÿœ]+)([!-/:-@[-`{-~]*)").fullmatch  # lower-case letters, then punctuation
 PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids"]
 
 
@@ -36,8 +41,10 @@ class WordIds(dict):
     """Token ids of what stands between two spaces, as little-endian 32-bit numbers, encoded when first asked for.
 
     For vocabularies that ignore case and white space and part words from
-    punctuation. Case and a last punctuation mark are taken off first, so most
-    new strings are put together from known ones.
+    punctuation. Case and punctuation at the end are taken off first, so most
+    new strings are put together from known ones. Lower-case Latin letters need
+    no normalising or splitting, which take most of a tokenizer's time, so they
+    go straight to its model.
     """
 
     def __init__(self, vocabulary: str):
@@ -46,12 +53,22 @@ class WordIds(dict):
         self._tokenizer.encode_special_tokens = True
         if self._encode("Is it.\n") != self._encode("is") + self._encode("it") + self._encode("."):
             raise ValueError("this vocabulary keeps case or white space")
+        self._merge = self._tokenizer.model.tokenize
+        self._characters = dict(enumerate(byte_characters()))
+        self._encode_letters = self._merge_letters if self._merge_letters("ñandú") == self._encode("ñandú") else self._encode
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _merge_letters(self, word: str) -> bytes:
+        merged = self._merge(word if word.isascii() else word.encode().decode("latin-1").translate(self._characters))
+        return b"".join([token.id.to_bytes(4, "little") for token in merged])
+
     def __missing__(self, word: str) -> bytes:
-        if len(word) > 1 and word[-1] in ",.;:!?" and word[-2].isalpha():
+        if latin := LATIN_WORD(word):
+            letters, marks = latin.groups()
+            ids = self[letters] + self[marks] if marks else self._encode_letters(letters)
+        elif len(word) > 1 and word[-1] in ",.;:!?" and unicodedata.normalize("NFC", word[-2]).lower().isalpha():
             ids = self[word[:-1]] + self[word[-1]]
         elif max(word, default="") < "Ā" and word != word.lower():
             ids = self[word.lower()]
@@ -61,6 +78,8 @@ class WordIds(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if LATIN_TEXT(text):
+            text = text.lower()
         ids = b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
         if len(self) > CACHED_WORDS:
             self.clear()

@@ -62,3 +62,17 @@ def test_padding_is_small(low, high, most_padding):
 def test_no_documents(spark, vocabulary):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(spark, docs, vocabulary).collect() == []
+
+
+def test_new_latin_words_go_to_the_model_alone(vocabulary, monkeypatch):
+    codec = packing.WordIds(open(vocabulary).read())
+    codec.encode(", . ,*** !!")
+    monkeypatch.setattr(codec, "_encode", lambda text: pytest.fail(f"{text!r} went through the whole tokenizer"))
+    assert len(codec.encode("Qublin zörrap, Çamelo.\nVœrtun,*** NIRDOCK!!")) > 0
+
+
+@pytest.mark.parametrize("text", ["Tİ!", "क़.", "T̈ab – H̱", "Œuf…", "oak's!' 'S"])
+def test_letters_that_come_apart_equal_the_tokenizer(vocabulary, text):
+    tokenizer = Tokenizer.from_file(vocabulary)
+    ids = np.frombuffer(packing.WordIds(open(vocabulary).read()).encode(text), "<u4").tolist()
+    assert ids == tokenizer.encode(text, add_special_tokens=False).ids
